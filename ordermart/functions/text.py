@@ -7,13 +7,20 @@ expressions."""
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Python functions here run on executors; ship them by value so workers need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @F.pandas_udf(StringType())
 def nfkd(text: pd.Series) -> pd.Series:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import clean, facts, marts, reports
+from ordermart.operators import buyers, changes, clean, facts, logistics, marts, quality, reports, sales
+from ordermart.operators import reviews as reviews_ops
 from ordermart.sources.raw import RawTables
 
 
@@ -130,3 +131,197 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
         marts.product_summary(fact),
         marts.seller_summary(fact, raw.reviews),
     )
+
+
+# ------------------------------------------------------------------ sales
+
+def _clean(raw: RawTables) -> DataFrame:
+    return clean.clean_orders(raw.shop_orders)
+
+
+def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders, lines and buyers per purchase month."""
+    return sales.monthly_revenue(_fact(RawTables(spark, folder)))
+
+
+def state_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders by state and month with subtotals."""
+    return sales.state_month_rollup(_fact(RawTables(spark, folder)))
+
+
+def category_state_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue over every category and state combination."""
+    return sales.category_state_cube(_fact(RawTables(spark, folder)))
+
+
+def category_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month revenue growth per category."""
+    return sales.category_monthly_growth(_fact(RawTables(spark, folder)))
+
+
+def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How customers pay, per payment type."""
+    return sales.payment_type_mix(RawTables(spark, folder).payments)
+
+
+def payment_item_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept orders whose payments and lines disagree."""
+    raw = RawTables(spark, folder)
+    return sales.payment_item_reconciliation(_clean(raw), raw.order_items, raw.payments)
+
+
+def seller_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue share, rank and cumulative share per seller."""
+    return sales.seller_revenue_share(_fact(RawTables(spark, folder)))
+
+
+def seller_rank_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five sellers by revenue within each seller state."""
+    return sales.seller_rank_by_state(_fact(RawTables(spark, folder)))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three products by units within each category."""
+    return sales.top_products_per_category(_fact(RawTables(spark, folder)))
+
+
+def state_to_state_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue between seller and customer states."""
+    return sales.state_to_state_flows(_fact(RawTables(spark, folder)))
+
+
+# ------------------------------------------------------------------ logistics
+
+def delivery_delay_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery punctuality per customer state."""
+    raw = RawTables(spark, folder)
+    return logistics.delivery_delay_by_state(_clean(raw), raw.customers)
+
+
+def fulfilment_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Median fulfilment lead times per purchase month."""
+    return logistics.fulfilment_lead_times(_clean(RawTables(spark, folder)))
+
+
+def seller_shipping_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, lines handed to the carrier after the shipping limit."""
+    raw = RawTables(spark, folder)
+    return logistics.seller_shipping_sla(_clean(raw), raw.order_items)
+
+
+def late_delivery_review_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Review scores of late versus on-time deliveries."""
+    raw = RawTables(spark, folder)
+    return logistics.late_delivery_review_impact(_clean(raw), raw.reviews)
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue, order score and late share per seller."""
+    raw = RawTables(spark, folder)
+    return logistics.seller_scorecard(_fact(raw), raw.reviews)
+
+
+# ------------------------------------------------------------------ buyers
+
+def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts per normalised status of the raw snapshot."""
+    return buyers.order_status_funnel(RawTables(spark, folder).shop_orders)
+
+
+def repeat_buyer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of buyers with more than one kept order."""
+    raw = RawTables(spark, folder)
+    return buyers.repeat_buyer_rate(_clean(raw), raw.customers)
+
+
+def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of first-purchase cohorts by months since."""
+    raw = RawTables(spark, folder)
+    return buyers.monthly_cohort_retention(_clean(raw), raw.customers)
+
+
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores per buyer."""
+    return buyers.rfm_segments(_fact(RawTables(spark, folder)))
+
+
+def buyer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and purchase span per buyer."""
+    return buyers.buyer_lifetime_value(_fact(RawTables(spark, folder)))
+
+
+def canonical_customer_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """City spellings folded into canonical names per state."""
+    return buyers.canonical_customer_cities(RawTables(spark, folder).customers)
+
+
+def buyer_multi_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers whose accounts show several locations."""
+    return buyers.buyer_multi_location(RawTables(spark, folder).customers)
+
+
+# ------------------------------------------------------------------ quality
+
+def _quality_report(raw: RawTables) -> DataFrame:
+    return quality.data_quality_report(raw.shop_orders, raw.payments, raw.reviews)
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking each data-quality rule."""
+    return _quality_report(RawTables(spark, folder))
+
+
+def data_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass or fail verdict of each data-quality rule."""
+    return quality.data_quality_gate(_quality_report(RawTables(spark, folder)))
+
+
+def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose foreign keys match nothing."""
+    raw = RawTables(spark, folder)
+    return quality.orphan_key_report(
+        raw.shop_orders, raw.order_updates, raw.order_items, raw.customers, raw.products, raw.sellers,
+        raw.payments, raw.reviews,
+    )
+
+
+def reviews_without_kept_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews whose order is not among the cleaned orders."""
+    raw = RawTables(spark, folder)
+    return quality.reviews_without_kept_orders(raw.reviews, _clean(raw), raw.shop_orders)
+
+
+def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned orders that have no lines."""
+    raw = RawTables(spark, folder)
+    return quality.orders_without_items(_clean(raw), raw.order_items)
+
+
+def duplicate_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids repeated in the raw snapshot."""
+    return quality.duplicate_order_audit(RawTables(spark, folder).shop_orders)
+
+
+# ------------------------------------------------------------------ reviews
+
+def review_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of low- and high-score review messages."""
+    return reviews_ops.review_keyword_counts(RawTables(spark, folder).reviews)
+
+
+def review_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered reviews and median answer hours per score."""
+    return reviews_ops.review_response_times(RawTables(spark, folder).reviews)
+
+
+# ------------------------------------------------------------------ change feed
+
+def latest_order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest version of every order in the change feed."""
+    return changes.latest_order_versions(RawTables(spark, folder).order_updates)
+
+
+def upsert_order_updates_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned orders merged with the change feed, computed without storing."""
+    raw = RawTables(spark, folder)
+    return changes.upsert_order_updates(raw.shop_orders, raw.order_updates)
