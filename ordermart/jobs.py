@@ -9,11 +9,19 @@ the session's shared ``spark.checkpoint.dir`` and return their report.
 
 from __future__ import annotations
 
+import datetime
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.operators import buyers, changes, clean, facts, logistics, marts, quality, reports, sales
 from ordermart.operators import reviews as reviews_ops
+from ordermart.plans import incremental, refresh
 from ordermart.sources.raw import RawTables
+from ordermart.sources.tables import Warehouse, row_counts, shared_root, table_scan
+from ordermart.streaming import feeds
 
 
 def _fact(raw: RawTables) -> DataFrame:
@@ -325,3 +333,132 @@ def upsert_order_updates_view(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders merged with the change feed, computed without storing."""
     raw = RawTables(spark, folder)
     return changes.upsert_order_updates(raw.shop_orders, raw.order_updates)
+
+
+# ------------------------------------------------------------------ stored tables and streams
+
+def workspace(spark: SparkSession, folder: str, job: str) -> str:
+    """Stable folder for a job's stored tables and progress over one set of raw
+    tables, under the session's shared checkpoint folder. Rerunning a job in the
+    same workspace resumes it: every stage is idempotent."""
+    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/ordermart/{job}/{tag}"
+
+
+def _warehouse(spark: SparkSession, folder: str, job: str) -> Warehouse:
+    return Warehouse(workspace(spark, folder, job))
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the seven raw sources as stamped bronze tables; rows per table."""
+    wh = _warehouse(spark, folder, "layers")
+    return row_counts(spark, refresh.bronze_ingest(refresh.raw_sources(spark, folder), wh))
+
+
+def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Land bronze, then rebuild and store the silver tables; rows per table."""
+    wh = _warehouse(spark, folder, "layers")
+    refresh.bronze_ingest(refresh.raw_sources(spark, folder), wh)
+    return row_counts(spark, refresh.silver_refresh(spark, wh))
+
+
+def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Land bronze, rebuild silver, then rebuild and store the marts; rows per mart."""
+    wh = _warehouse(spark, folder, "layers")
+    refresh.bronze_ingest(refresh.raw_sources(spark, folder), wh)
+    refresh.silver_refresh(spark, wh)
+    return row_counts(spark, refresh.gold_refresh(spark, wh))
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze, silver and gold in order; rows per layer and table."""
+    return refresh.full_refresh(spark, refresh.raw_sources(spark, folder), _warehouse(spark, folder, "layers"))
+
+
+def export_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the layers and export each mart as one headed CSV file."""
+    wh = _warehouse(spark, folder, "layers")
+    refresh.full_refresh(spark, refresh.raw_sources(spark, folder), wh)
+    return refresh.export_marts(spark, wh, f"{wh.root}/exports")
+
+
+def quarantine_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Store valid and quarantined payments; returns the stored quarantine."""
+    wh = _warehouse(spark, folder, "quarantine")
+    refresh.store_quarantine(RawTables(spark, folder).payments, wh)
+    return table_scan(spark, wh.path("silver", "payments_quarantine"))
+
+
+def clustered_fact_rewrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact table by purchase month, clustered by state; read it back."""
+    path = f"{workspace(spark, folder, 'clustered')}/orders_consolidated"
+    refresh.clustered_fact_rewrite(_fact(RawTables(spark, folder)), path)
+    return refresh.read_clustered_fact(spark, path)
+
+
+def upsert_order_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the change feed into the stored order state; the kept orders."""
+    raw = RawTables(spark, folder)
+    path = f"{workspace(spark, folder, 'upsert')}/order_state"
+    return incremental.store_upserted_orders(spark, raw.shop_orders, raw.order_updates, path)
+
+
+def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a fact table from the snapshot and keep it current from the change
+    feed in three runs, each taking only rows landed since the last."""
+    raw = RawTables(spark, folder)
+    job = incremental.IncrementalFact(
+        spark, workspace(spark, folder, "incremental"), raw.order_items, raw.customers, raw.products, raw.sellers
+    )
+    job.start(raw.shop_orders)
+    landed = raw.order_updates.select(F.unix_micros("landed_at").alias("t")).where(F.col("t").isNotNull())
+    for q in landed.approxQuantile("t", [0.3, 0.7], 0.01):
+        job.refresh(raw.order_updates, until=datetime.datetime.fromtimestamp(q / 1e6, datetime.timezone.utc))
+    job.refresh(raw.order_updates)
+    return job.read()
+
+
+def _stream_root(spark: SparkSession, folder: str, job: str) -> str:
+    return workspace(spark, folder, job)
+
+
+def stream_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the change feed into a stamped bronze table, exactly once."""
+    root = _stream_root(spark, folder, "stream_bronze_append")
+    feeds.bronze_append(feeds.feed_stream(spark, folder, "order_updates"), root)
+    return feeds.read_bronze_append(spark, root)
+
+
+def stream_latest_order_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the change feed into a current-state table per order."""
+    root = _stream_root(spark, folder, "stream_latest_order_status")
+    feeds.latest_order_status(feeds.feed_stream(spark, folder, "order_updates"), root)
+    return feeds.read_latest_order_status(spark, root)
+
+
+def stream_status_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream hourly status-change counts, setting late rows aside."""
+    root = _stream_root(spark, folder, "stream_status_counts_hourly")
+    feeds.status_counts_hourly(feeds.feed_stream(spark, folder, "order_updates"), root)
+    return feeds.read_status_counts_hourly(spark, root)
+
+
+def stream_payments_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream payments into an incrementally kept payment summary."""
+    root = _stream_root(spark, folder, "stream_payments_summary")
+    feeds.payments_summary_stream(feeds.feed_stream(spark, folder, "payments"), root)
+    return feeds.read_payments_summary_stream(spark, root)
+
+
+def stream_dedup_order_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the change feed, passing each distinct row once."""
+    root = _stream_root(spark, folder, "stream_dedup_order_updates")
+    feeds.dedup_updates(feeds.feed_stream(spark, folder, "order_updates"), root)
+    return table_scan(spark, f"{root}/table")
+
+
+def stream_seller_line_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream order lines into running per-seller totals."""
+    root = _stream_root(spark, folder, "stream_seller_line_totals")
+    feeds.seller_line_totals(feeds.feed_stream(spark, folder, "order_items"), root)
+    return feeds.read_seller_line_totals(spark, root)

@@ -35,6 +35,13 @@ def latest_order_versions(updates: DataFrame) -> DataFrame:
     return latest_versions(updates)
 
 
+def base_state(base: DataFrame) -> DataFrame:
+    """Snapshot orders as a state with no feed version (NULL version columns)."""
+    return base.select(*ORDER_COLUMNS).withColumns(
+        {c: F.lit(None).cast("timestamp") for c in VERSION_COLUMNS}
+    )
+
+
 def order_state(base: DataFrame, updates: DataFrame) -> DataFrame:
     """State of every order: its newest feed version with non-NULL order and
     customer, else its base row (``updated_at`` and ``landed_at`` NULL).

@@ -56,18 +56,27 @@ def fact_from_sources(shop_orders, items, customers, products, sellers) -> DataF
     return orders_consolidated(clean_orders(shop_orders), items, customers, products, sellers)
 
 
-def payments_summary(payments: DataFrame) -> DataFrame:
-    """Per order id (NULL included): total paid, number of payment parts with a
-    sequence number, and every non-NULL payment type, repeats kept, sorted.
-
-    Rows are first combined per (order, type), so the list is built from a
-    handful of (type, count) pairs per order; an order with a huge number of
-    payment rows never holds them all in one aggregation buffer."""
-    per_type = payments.groupBy("order_id", "payment_type").agg(
+def payment_type_partials(payments: DataFrame) -> DataFrame:
+    """Payments combined per (order, type): value, parts with a sequence number
+    and rows. Partials of disjoint slices of payments can be combined again,
+    which is how a stream keeps the summary current batch by batch."""
+    return payments.groupBy("order_id", "payment_type").agg(
         F.sum("payment_value").alias("value"),
         F.count("payment_sequential").alias("parts"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def summarize_payment_partials(partials: DataFrame) -> DataFrame:
+    """Per order: total value, parts and the multiset of types as a sorted list,
+    from (order, type) partials that may repeat a key across slices."""
+    per_type = partials.groupBy("order_id", "payment_type").agg(
+        F.sum("value").alias("value"), F.sum("parts").alias("parts"), F.sum("rows").alias("rows")
+    )
+    return _summarize(per_type)
+
+
+def _summarize(per_type: DataFrame) -> DataFrame:
     typed = F.when(F.col("payment_type").isNotNull(), F.struct("payment_type", "rows"))
     summary = per_type.groupBy("order_id").agg(
         F.sum("value").alias("total_payment_value"),
@@ -85,6 +94,16 @@ def payments_summary(payments: DataFrame) -> DataFrame:
     )
 
 
+def payments_summary(payments: DataFrame) -> DataFrame:
+    """Per order id (NULL included): total paid, number of payment parts with a
+    sequence number, and every non-NULL payment type, repeats kept, sorted.
+
+    Rows are first combined per (order, type), so the list is built from a
+    handful of (type, count) pairs per order; an order with a huge number of
+    payment rows never holds them all in one aggregation buffer."""
+    return _summarize(payment_type_partials(payments))
+
+
 # Columns of the fact table, in order.
 FACT_COLUMNS = (
     "seller_id", "product_id", "customer_id", "order_id", "order_status",
