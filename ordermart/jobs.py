@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import buyers, changes, clean, facts, logistics, marts, quality, reports, sales
+from ordermart.operators import approx, baskets, buyers, changes, clean, facts, logistics, marts, models, quality, reports, sales
 from ordermart.operators import reviews as reviews_ops
 from ordermart.plans import incremental, refresh
 from ordermart.sources.raw import RawTables
@@ -462,3 +462,71 @@ def stream_seller_line_totals(spark: SparkSession, folder: str) -> DataFrame:
     root = _stream_root(spark, folder, "stream_seller_line_totals")
     feeds.seller_line_totals(feeds.feed_stream(spark, folder, "order_items"), root)
     return feeds.read_seller_line_totals(spark, root)
+
+
+# ------------------------------------------------------------------ approximate answers
+
+def approx_distinct_buyers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per customer state."""
+    return approx.approx_distinct_buyers_by_state(RawTables(spark, folder).customers)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of order value per category."""
+    return approx.approx_order_value_quantiles(_fact(RawTables(spark, folder)))
+
+
+def sample_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One-percent random sample of fact rows."""
+    return approx.sample_order_lines(_fact(RawTables(spark, folder)))
+
+
+def approx_heavy_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers holding at least one percent of all lines, in bounded memory."""
+    return approx.approx_heavy_sellers(RawTables(spark, folder).order_items)
+
+
+# ------------------------------------------------------------------ baskets
+
+def category_pairs_in_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two categories are bought in the same order."""
+    return baskets.category_pairs_in_orders(_fact(RawTables(spark, folder)))
+
+
+def frequent_category_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Category sets bought together in at least 0.1% of orders."""
+    return baskets.frequent_category_sets(_fact(RawTables(spark, folder)))
+
+
+def category_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Association rules between categories with confidence and lift."""
+    return baskets.category_association_rules(_fact(RawTables(spark, folder)))
+
+
+# ------------------------------------------------------------------ models
+
+def buyer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Five buyer segments by recency, frequency and spend."""
+    return models.buyer_segments_kmeans(_fact(RawTables(spark, folder)))
+
+
+def low_review_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of a low review for delivered orders."""
+    raw = RawTables(spark, folder)
+    return models.low_review_risk_model(_clean(raw), _fact(raw), raw.customers, raw.reviews)
+
+
+def review_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative-review probability from message text."""
+    return models.review_sentiment_model(RawTables(spark, folder).reviews)
+
+
+def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted days from purchase to delivery."""
+    raw = RawTables(spark, folder)
+    return models.delivery_days_model(_clean(raw), _fact(raw), raw.customers)
+
+
+def category_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories each buyer has not bought, recommended from similar buyers."""
+    return models.category_recommendations(_fact(RawTables(spark, folder)))
