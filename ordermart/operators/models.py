@@ -9,9 +9,10 @@ fixed and repeatable."""
 from __future__ import annotations
 
 import sys
+import uuid
 
 from pyspark import cloudpickle
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
@@ -26,6 +27,7 @@ from ordermart.functions.text import fold_text
 from ordermart.operators.buyers import buyer_rfm
 from ordermart.operators.logistics import delivered_orders, distinct_accounts
 from ordermart.operators.marts import category_column
+from ordermart.sources.tables import shared_root
 
 
 # Python functions here run on executors; ship them by value so workers need
@@ -33,6 +35,15 @@ from ordermart.operators.marts import category_column
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _persisted(model: PipelineModel, spark) -> PipelineModel:
+    """Save a fitted pipeline to the shared folder and score with the reloaded
+    copy. The reloaded model carries no training summary, which holds the
+    session and cannot be shipped to executors with the scoring function."""
+    path = f"{shared_root(spark)}/ordermart/models/{uuid.uuid4().hex}"
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def holdout_flag(id_column: str) -> F.Column:
     """Rows whose id ends in hex digit 0 are held out from training."""
     return F.col(id_column).endswith("0")
@@ -150,7 +161,7 @@ def low_review_risk_model(orders_clean: DataFrame, fact: DataFrame, customers: D
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ])
-    model = pipeline.fit(data.where(~F.col("holdout")))
+    model = _persisted(pipeline.fit(data.where(~F.col("holdout"))), data.sparkSession)
     scored = model.transform(data)
     return scored.select("order_id", "holdout", vector_to_array("probability")[1].alias("p_low"))
 
@@ -176,7 +187,7 @@ def review_sentiment_model(reviews: DataFrame, num_features: int = 1 << 18) -> D
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         LogisticRegression(featuresCol="tfidf", labelCol="label", regParam=0.02, maxIter=50),
     ])
-    model = pipeline.fit(rows.where(~F.col("holdout")))
+    model = _persisted(pipeline.fit(rows.where(~F.col("holdout"))), rows.sparkSession)
     return model.transform(rows).select(
         "review_id", "order_id", "holdout", vector_to_array("probability")[1].alias("p_negative")
     )
