@@ -14,9 +14,8 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ordermart.llm.tables import text_slices
 from ordermart.llm.wordhash import mix, random_words
@@ -102,29 +101,27 @@ def contained_share(one: str, other: str) -> float:
     return float(mine["length"][shared].sum(dtype=np.int64) / mine["length"].sum(dtype=np.int64))
 
 
-def add_fingerprints(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """``df`` with a fingerprint column for every text column: ``columns`` maps the former to the latter.
+def compared(batches: Iterator[pd.DataFrame], text: str, others: Mapping[str, str]) -> Iterator[pd.DataFrame]:
+    """`compare_texts` for batches of rows inside a task."""
+    for batch in batches:
+        prints = {name: [value for part in text_slices(batch[name].tolist()) for value in fingerprints(part)] for name in (text, *others)}
+        out = batch.drop(columns=list(prints)).assign(fingerprint=prints[text])
+        for column, name in others.items():
+            out[f"{name}_fingerprint"] = prints[column]
+            out[f"near_{name}"] = [contained_share(one, other) for one, other in zip(prints[text], prints[column], strict=True)]
+        yield out
 
-    The text columns are dropped. A missing text counts as empty; whole texts are used.
-    """
-    kept = [name for name in df.columns if name not in columns.values() and name not in columns]
-    schema = StructType([df.schema[name] for name in kept] + [StructField(name, StringType()) for name in columns])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = batch[kept].reset_index(drop=True)
-            for name, text in columns.items():
-                out[name] = [value for part in text_slices(batch[text].tolist()) for value in fingerprints(part)]
-            yield out
-
-    return df.select(*kept, *dict.fromkeys(columns.values())).mapInPandas(run, schema)
 
+def compare_texts(df: DataFrame, text: str, others: Mapping[str, str]) -> DataFrame:
+    """``df`` with the ``fingerprint`` of a text column in its place, compared with other texts of the row.
 
-def containment(one: str, other: str) -> Column:
-    """`contained_share` of two fingerprint columns."""
-
-    @F.pandas_udf("double")
-    def share(ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([contained_share(a, b) for a, b in zip(ones, others, strict=True)], dtype=float)
-
-    return share(one, other)
+    ``others`` maps each other text column to a name; it is replaced by
+    ``<name>_fingerprint`` and by ``near_<name>``, the share of the text that the other
+    one contains. Missing texts count as empty; whole texts are used.
+    """
+    kept = [df.schema[name] for name in df.columns if name != text and name not in others]
+    added = [("fingerprint", "string"), *[field for name in others.values() for field in ((f"{name}_fingerprint", "string"), (f"near_{name}", "double"))]]
+    schema = StructType(kept)
+    for name, kind in added:
+        schema = schema.add(name, kind)
+    return df.mapInPandas(lambda batches: compared(batches, text, others), schema)

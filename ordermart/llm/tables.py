@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.sources.tables import shared_root
 
 #: Characters of text that a task works on at a time.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
