@@ -164,11 +164,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     schema = "vec_id long, embedding array<float>, list long"
     known = sized.where(right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
     postings = stored(known.mapInPandas(listed(False), schema))
-    lengths = postings.groupBy("list").count().select("list", F.ceil(F.col("count") / LIST_VECTORS).alias("parts"))  # one row for each centre
-    parted = postings.join(F.broadcast(lengths), "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    sizes = [(row["list"], -(-row["count"] // LIST_VECTORS)) for row in postings.groupBy("list").count().collect()]  # one for each centre
+
+    def parts() -> DataFrame:
+        return F.broadcast(spark.createDataFrame(sizes, "list long, parts long"))
+
+    parted = postings.join(parts(), "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
     asked = queries.where(usable & right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
     asked = asked.where(F.exists("embedding", lambda value: value != 0)).mapInPandas(listed(True), schema)
-    asked = asked.join(F.broadcast(lengths), "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    asked = asked.join(parts(), "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
 
     def compare(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if vectors.empty or queries.empty:

@@ -104,12 +104,12 @@ def _cut(data: bytes, phrases: list, starts: list) -> tuple[bytes, int, int]:
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Where the texts of ``documents`` (doc_id, text) have strings of 200 bytes that start more than once in them all.
 
-    One row for each document, with its ``text`` (empty if missing), ``phrases`` that
-    repeat as a whole and further ``starts`` of repeated strings, for `removed`.
-    Rows that repeat an id are documents of their own.
+    One row for each document, with its columns (a missing text is empty), ``phrases``
+    that repeat as a whole and further ``starts`` of repeated strings. Rows that repeat
+    an id are documents of their own; equal rows count as repeats of each other.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("text_id"))
+    texts = documents.withColumns({"text": text, "text_id": F.xxhash64("doc_id", text)})
     scanned = texts.where(F.octet_length("text") >= REPEAT_BYTES).select("text_id", "text")
     counted = scanned.mapInPandas(_dictionary, "core long, whole long, copies long, text_id long, first int").repartition("core")
     distinct = counted.groupBy("core", "whole").agg(F.sum("copies").alias("copies"), F.min(F.struct("text_id", "first")).alias("sample"))
@@ -129,25 +129,38 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     return texts.join(phrases, "text_id", "left").join(starts, "text_id", "left").drop("text_id")
 
 
-def _without(batches: Iterator[pd.DataFrame], digest: bool) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for key, text, phrases, starts in zip(batch["doc_id"], batch["text"], batch["phrases"], batch["starts"], strict=True):
-            data = text.encode("utf-8", "surrogatepass")
-            kept, removed, runs = _cut(data, [] if phrases is None else phrases, [] if starts is None else starts)
-            rows.append((key, len(data), removed, runs, hashlib.sha256(kept).hexdigest() if digest else kept.decode("utf-8", "ignore")))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256" if digest else "text"]).astype({"doc_id": "Int64"})
+def _left(row_phrases: list | None, row_starts: list | None, data: bytes) -> tuple[bytes, int, int]:
+    return _cut(data, [] if row_phrases is None else row_phrases, [] if row_starts is None else row_starts)
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
-    """All documents without their repeated passages: doc_id, n_bytes, n_removed, n_spans and the ``text`` left.
+    """``documents`` with their repeated passages cut from ``text``, and ``n_removed``: how many bytes went.
 
     Every copy of a passage goes. Bytes left over from a character that was cut go too.
     """
-    return repeated_passages(documents).mapInPandas(lambda rows: _without(rows, False), "doc_id long, n_bytes long, n_removed long, n_spans long, text string")
+    found = repeated_passages(documents)
+    schema = found.drop("phrases", "starts").withColumn("n_removed", F.lit(0).cast("long")).schema
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            left = [_left(phrases, starts, text.encode("utf-8", "surrogatepass")) for text, phrases, starts in zip(batch["text"], batch["phrases"], batch["starts"], strict=True)]
+            texts = [text if not removed else kept.decode("utf-8", "ignore") for text, (kept, removed, _) in zip(batch["text"], left, strict=True)]
+            yield batch.drop(columns=["phrases", "starts"]).assign(text=texts, n_removed=[removed for _, removed, _ in left])
+
+    return found.mapInPandas(cut, schema)
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages does to every document of ``folder``, with a digest of the bytes left."""
-    found = repeated_passages(read_table(spark, folder, "documents"))
-    return found.mapInPandas(lambda rows: _without(rows, True), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    found = repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text, phrases, starts in zip(batch["text"], batch["phrases"], batch["starts"], strict=True):
+                data = text.encode("utf-8", "surrogatepass")
+                kept, removed, runs = _left(phrases, starts, data)
+                rows.append((len(data), removed, runs, hashlib.sha256(kept).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"]).assign(doc_id=batch["doc_id"].to_numpy())
+
+    return found.mapInPandas(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
