@@ -24,6 +24,8 @@ from ordermart.llm.wordhash import shingle_sets
 
 #: Shingles that one task handles at a time, about.
 RANGE_SHINGLES = 3_000_000
+#: Sets whose counts one task sums up, about.
+BUCKET_SETS = 50_000
 #: Weight of a long list's length when lists are divided: the longer, the fewer are left for probing.
 LIST_WEIGHT = 0.01
 
@@ -61,19 +63,31 @@ def _ranges(parts: int):
     return run
 
 
-def _alone(rows: pd.DataFrame) -> pd.DataFrame:
-    """For one range: how many of each set's shingles no other set has."""
-    sets = np.frombuffer(b"".join(rows["sets"]), dtype="<i8")
-    counts = np.frombuffer(b"".join(rows["counts"]), dtype="<u4")
-    shingles = np.frombuffer(b"".join(rows["shingles"]), dtype="<u4")
-    ids, place = np.unique(sets, return_inverse=True)
-    owner = np.repeat(place, counts)
-    order = np.argsort(shingles, kind="stable")
-    shingles, owner = shingles[order], owner[order]
-    first = np.flatnonzero(np.diff(shingles, prepend=shingles[0] ^ np.uint32(1)))
-    single = np.minimum.reduceat(owner, first) == np.maximum.reduceat(owner, first)
-    alone = np.bincount(owner[first[single]], minlength=len(ids))
-    return pd.DataFrame({"set_id": ids[alone > 0], "alone": alone[alone > 0]})
+def _alone(buckets: int):
+    """For one range: how many of each set's shingles no other set has, packed for each bucket of sets."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = np.frombuffer(b"".join(rows["sets"]), dtype="<i8")
+        counts = np.frombuffer(b"".join(rows["counts"]), dtype="<u4")
+        shingles = np.frombuffer(b"".join(rows["shingles"]), dtype="<u4")
+        ids, place = np.unique(sets, return_inverse=True)
+        owner = np.repeat(place, counts)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], owner[order]
+        first = np.flatnonzero(np.diff(shingles, prepend=shingles[0] ^ np.uint32(1)))
+        single = np.minimum.reduceat(owner, first) == np.maximum.reduceat(owner, first)
+        alone = np.bincount(owner[first[single]], minlength=len(ids)).astype("<u4")
+        bucket = ids.view(np.uint64) % np.uint64(buckets)
+        chosen = [(alone > 0) & (bucket == one) for one in range(buckets)]
+        return pd.DataFrame({"bucket": range(buckets), "sets": [ids[one].tobytes() for one in chosen], "alone": [alone[one].tobytes() for one in chosen]})
+
+    return run
+
+
+def _total(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sums over all ranges for the sets of one bucket."""
+    ids, place = np.unique(np.frombuffer(b"".join(rows["sets"]), dtype="<i8"), return_inverse=True)
+    return pd.DataFrame({"set_id": ids, "alone": np.bincount(place, np.frombuffer(b"".join(rows["alone"]), dtype="<u4"), len(ids)).astype(np.int64)})
 
 
 def similar_pairs(ids: Sequence[int], sets: Sequence[np.ndarray]) -> list[tuple[int, int]]:
@@ -161,7 +175,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     parts = total // RANGE_SHINGLES + 1
     ranges = documents.mapInPandas(_ranges(parts), "part int, sets binary, counts binary, shingles binary")
-    alone = ranges.groupBy("part").applyInPandas(_alone, "set_id long, alone long").groupBy("set_id").agg(F.sum("alone").alias("alone"))
+    alone = ranges.groupBy("part").applyInPandas(_alone(members.count() // BUCKET_SETS + 1), "bucket int, sets binary, alone binary")
+    alone = alone.groupBy("bucket").applyInPandas(_total, "set_id long, alone long")
     open_sets = first.join(alone, "set_id", "left").where(F.col("n_shingles") - F.coalesce("alone", F.lit(0)) >= F.col("n_shingles") * 3 / 4)
     chosen = stored(open_sets.select(F.col("first_id").alias("doc_id"), "n_shingles"))
 

@@ -17,11 +17,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.llm.fitting import held_out, labelled_sample, sigmoid
-from ordermart.llm.tables import map_texts, read_table
+from ordermart.llm.tables import map_texts, read_table, text_slices
 from ordermart.llm.wordhash import NOT_WORD, word_hashes
 
 #: Texts of each label that the model is fitted on, at most, and the longest of them.
-MAX_TEXTS = 5_000
+MAX_TEXTS = 3_000
 MAX_CHARS = 20_000
 #: Word beginnings (in bytes) that count besides whole words.
 STEMS = (4, 5, 6)
@@ -53,21 +53,25 @@ def swapped(text: str) -> list[str]:
     return [_TERM.sub(lambda found, to=to: to[found[0].lower()], text) for to in (_NEXT_TERM, _NEUTRAL_TERM)]
 
 
-def text_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's distinct words and word beginnings, with the text's place."""
-    words, first_word, *stems = word_hashes([text.lower() for text in texts], NOT_WORD, STEMS)
-    owner = np.repeat(np.arange(len(texts)), np.diff(first_word))
-    return np.tile(owner, 1 + len(STEMS)), np.concatenate([words, *stems])
+def text_features(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of each text's words and word beginnings with the text's place, for some texts at a time."""
+    begin = 0
+    for part in text_slices(texts):
+        words, first_word, *stems = word_hashes([text.lower() for text in part], NOT_WORD, STEMS)
+        owner = np.repeat(np.arange(begin, begin + len(part)), np.diff(first_word))
+        yield np.tile(owner, 1 + len(STEMS)), np.concatenate([words, *stems])
+        begin += len(part)
 
 
 def _present(texts: Sequence[str], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the sorted ``features`` each text has: text places and feature places, each pair once."""
-    owner, hashes = text_features(texts)
-    place = np.searchsorted(features, hashes)
-    place[place == len(features)] = 0
-    hit = features[place] == hashes if len(features) else np.zeros(len(hashes), dtype=bool)
-    pairs = np.unique(owner[hit] * np.int64(max(1, len(features))) + place[hit])
-    return np.divmod(pairs, max(1, len(features)))
+    count, pairs = np.int64(max(1, len(features))), [np.zeros(0, dtype=np.int64)]
+    for owner, hashes in text_features(texts) if len(features) else ():
+        place = np.searchsorted(features, hashes)
+        place[place == count] = 0
+        hit = features[place] == hashes
+        pairs.append(np.unique(owner[hit] * count + place[hit]))
+    return np.divmod(np.concatenate(pairs), count)
 
 
 @dataclass(frozen=True)
@@ -86,14 +90,18 @@ class ToxicityModel:
 
 def _telling_features(texts: Sequence[str], marks: np.ndarray) -> np.ndarray:
     """Features whose share among toxic and other texts clearly differs, the clearest `MAX_FEATURES` at most."""
-    owner, hashes = text_features(texts)
-    order = np.lexsort((owner, hashes))
-    owner, hashes = owner[order], hashes[order]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    features, place = np.unique(hashes[new], return_inverse=True)
-    toxic = np.bincount(place, marks[owner[new]], minlength=len(features))
-    total = np.bincount(place, minlength=len(features))
+    once, toxic_once = [], []
+    for owner, hashes in text_features(texts):
+        order = np.lexsort((owner, hashes))
+        owner, hashes = owner[order], hashes[order]
+        new = np.ones(len(hashes), dtype=bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        once.append(hashes[new])
+        toxic_once.append(hashes[new & (marks[owner] > 0)])
+    features, total = np.unique(np.concatenate(once), return_counts=True)
+    toxic = np.zeros(len(features))
+    found, counts = np.unique(np.concatenate(toxic_once), return_counts=True)
+    toxic[np.searchsorted(features, found)] = counts
     share = marks.mean()
     surprise = np.abs(toxic - share * total) / np.sqrt(np.maximum(total * share * (1 - share), 1e-9))
     telling = np.flatnonzero((total >= 3) & (surprise >= 3.5))
