@@ -68,7 +68,8 @@ def line_revenue(price: str | Column = "price", freight: str | Column = "freight
 def review_score_value(c: str | Column = "review_score") -> Column:
     """A review score read as a number: outer white space removed, text that is
     not a number becomes NULL. No range check, so ``10`` reads as 10."""
-    return strip_ws(c).try_cast("double")
+    text = strip_ws(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), text.try_cast("double"))
 
 
 def valid_score_text(c: str | Column = "review_score") -> Column:

@@ -41,9 +41,13 @@ def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli
-    sampling per task); the same seed gives the same sample of the same input."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``. A seeded hash of
+    the row and the number of its copy decides, so the same seed gives the same
+    sample of the same rows, however they are partitioned."""
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *df.columns), F.lit(1 << 30)) / (1 << 30)
+    return numbered.where(draw < fraction).select(*df.columns)
 
 
 SAMPLE_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "customer_unique_id", "price", "freight_value")

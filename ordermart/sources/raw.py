@@ -61,7 +61,11 @@ BRONZE_NAMES: dict[str, str] = {
 
 
 def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw source ``name`` (``<folder>/<name>.<fmt>``) with its declared schema."""
+    """Read raw source ``name`` (``<folder>/<name>.<fmt>``) with its declared schema.
+
+    CSV files have a header and may hold quoted line breaks."""
+    if fmt == "csv":
+        return csv_scan(spark, f"{folder}/{name}.csv", RAW_SCHEMAS[name], {"multiLine": "true", "escape": '"'})
     return spark.read.schema(RAW_SCHEMAS[name]).format(fmt).load(f"{folder}/{name}.{fmt}")
 
 

@@ -6,7 +6,9 @@ written query itself reads, and count the rows written in the same pass."""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -75,13 +77,14 @@ def _shape(schema) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def _plain(path: str) -> str:
+    """A local path without its scheme; other addresses as they are."""
+    return re.sub(r"^file:/*", "/", path)
+
+
 def _reads_target(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/") + "/"
-    for f in df.inputFiles():
-        plain = f.replace("file://", "").replace("file:", "")
-        if f.startswith(target) or plain.startswith(target):
-            return True
-    return False
+    target = _plain(path).rstrip("/") + "/"
+    return any(_plain(unquote(f)).startswith(target) for f in df.inputFiles())
 
 
 def table_overwrite(
