@@ -9,12 +9,10 @@ the session's shared ``spark.checkpoint.dir`` and return their report.
 
 from __future__ import annotations
 
-import datetime
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.operators import approx, baskets, buyers, changes, clean, facts, logistics, marts, models, quality, reports, sales
 from ordermart.operators import reviews as reviews_ops
@@ -341,7 +339,8 @@ def workspace(spark: SparkSession, folder: str, job: str) -> str:
     """Stable folder for a job's stored tables and progress over one set of raw
     tables, under the session's shared checkpoint folder. Rerunning a job in the
     same workspace resumes it: every stage is idempotent."""
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    address = folder.rstrip("/") if "://" in folder else os.path.abspath(folder)
+    tag = hashlib.sha1(address.encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/ordermart/{job}/{tag}"
 
 
@@ -397,23 +396,18 @@ def clustered_fact_rewrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_order_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the change feed into the stored order state; the kept orders."""
+    """Merge the snapshot and the change feed into the stored order state; the kept orders."""
     raw = RawTables(spark, folder)
-    path = f"{workspace(spark, folder, 'upsert')}/order_state"
-    return incremental.store_upserted_orders(spark, raw.shop_orders, raw.order_updates, path)
+    return incremental.store_upserted_orders(spark, raw.shop_orders, raw.order_updates, workspace(spark, folder, "order_state"))
 
 
 def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Start a fact table from the snapshot and keep it current from the change
-    feed in three runs, each taking only rows landed since the last."""
+    """Bring the stored fact table up to date with feed rows landed since the last
+    run; the first run builds it from the snapshot."""
     raw = RawTables(spark, folder)
     job = incremental.IncrementalFact(
-        spark, workspace(spark, folder, "incremental"), raw.order_items, raw.customers, raw.products, raw.sellers
+        spark, workspace(spark, folder, "current_fact"), raw.shop_orders, raw.order_items, raw.customers, raw.products, raw.sellers
     )
-    job.start(raw.shop_orders)
-    landed = raw.order_updates.select(F.unix_micros("landed_at").alias("t")).where(F.col("t").isNotNull())
-    for q in landed.approxQuantile("t", [0.3, 0.7], 0.01):
-        job.refresh(raw.order_updates, until=datetime.datetime.fromtimestamp(q / 1e6, datetime.timezone.utc))
     job.refresh(raw.order_updates)
     return job.read()
 

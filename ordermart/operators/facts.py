@@ -67,13 +67,17 @@ def payment_type_partials(payments: DataFrame) -> DataFrame:
     )
 
 
+def combine_payment_partials(partials: DataFrame) -> DataFrame:
+    """Partials that may repeat an (order, type), as one row for each."""
+    return partials.groupBy("order_id", "payment_type").agg(
+        F.sum("value").alias("value"), F.sum("parts").alias("parts"), F.sum("rows").alias("rows")
+    )
+
+
 def summarize_payment_partials(partials: DataFrame) -> DataFrame:
     """Per order: total value, parts and the multiset of types as a sorted list,
     from (order, type) partials that may repeat a key across slices."""
-    per_type = partials.groupBy("order_id", "payment_type").agg(
-        F.sum("value").alias("value"), F.sum("parts").alias("parts"), F.sum("rows").alias("rows")
-    )
-    return _summarize(per_type)
+    return _summarize(combine_payment_partials(partials))
 
 
 def _summarize(per_type: DataFrame) -> DataFrame:

@@ -1,29 +1,23 @@
 """Change-feed merges into stored tables.
 
-Stored order state and fact rows are partitioned by a hash bucket of
-``order_id``. A merge recomputes only the buckets that hold changed orders and
-replaces just those folders (dynamic partition overwrite), so the cost of a
-run follows the size of the change, not of the table. The merged rows are
-checkpointed to the shared folder before the write, so a bucket is never read
-and overwritten by the same job.
-
-Incremental fact refresh remembers the last ``landed_at`` it processed in a
-small progress table written after the data; a run that stops before that
-write is simply run again, and because merging keeps the newest version per
-order, processing a row twice changes nothing."""
+Order state and fact rows are kept in tables dealt by ``order_id``
+(:class:`~ordermart.sources.keyed.KeyedTable`), so a run rewrites only the folders
+that hold changed orders and survives a stop at any point. Merging keeps the
+newest version of each order, so taking in a feed row twice changes nothing."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import changes, facts
 from ordermart.operators.clean import clean_orders, deduplicated_orders
-from ordermart.sources.tables import table_overwrite, table_scan
+from ordermart.sources.keyed import KeyedTable
 
-BUCKETS = 64
-BUCKET = "order_bucket"
+#: Orders in one folder of a new table, about.
+FOLDER_ORDERS = 1_000_000
 
 # Columns of the incrementally maintained fact table.
 INCREMENTAL_FACT_COLUMNS = (
@@ -35,135 +29,83 @@ INCREMENTAL_FACT_COLUMNS = (
 )
 
 
-def with_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Add the storage bucket of each row's order."""
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
-
-
-def _write_buckets(df: DataFrame, path: str, fmt: str, replace_all: bool) -> int:
-    options = None if replace_all else {"partitionOverwriteMode": "dynamic"}
-    return table_overwrite(df, path, fmt, allow_schema_change=replace_all, partition_by=[BUCKET], options=options)
-
-
-def _touched(df: DataFrame) -> DataFrame:
-    return df.select(BUCKET).distinct()
-
-
-def store_order_state(state: DataFrame, path: str, fmt: str = "parquet", buckets: int = BUCKETS) -> int:
-    """Replace the stored order state in full."""
-    return _write_buckets(with_bucket(state, buckets), path, fmt, replace_all=True)
-
+def _newest(updates: DataFrame) -> DataFrame:
+    """The newest usable version of each order in feed rows."""
+    usable = updates.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
+    return changes.latest_versions(usable.select(*changes.ORDER_COLUMNS, *changes.VERSION_COLUMNS))
 
-def merge_into_state(spark: SparkSession, updates: DataFrame, path: str, fmt: str = "parquet", buckets: int = BUCKETS) -> DataFrame:
-    """Merge feed rows into the stored state, rewriting touched buckets only.
-    Returns the distinct buckets touched (checkpointed, at most ``buckets`` rows)."""
-    candidates = with_bucket(
-        updates.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()).select(
-            *changes.ORDER_COLUMNS, *changes.VERSION_COLUMNS
-        ),
-        buckets,
-    )
-    touched = _touched(candidates).checkpoint()
-    stored = table_scan(spark, path, fmt).join(F.broadcast(touched), BUCKET, "left_semi")
-    merged = changes.latest_versions(stored.drop(BUCKET).unionByName(candidates.drop(BUCKET)))
-    merged = with_bucket(merged, buckets).checkpoint()
-    _write_buckets(merged, path, fmt, replace_all=False)
-    return touched
 
-
-def read_state(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return table_scan(spark, path, fmt).drop(BUCKET)
+def _versions(state: DataFrame, name: str) -> DataFrame:
+    others = [c for c in changes.ORDER_COLUMNS if c != "order_id"]
+    return state.select("order_id", F.struct(*changes.VERSION_COLUMNS, *others).alias(name))
 
 
 def store_upserted_orders(
-    spark: SparkSession, shop_orders: DataFrame, updates: DataFrame, path: str, fmt: str = "parquet"
+    spark: SparkSession, shop_orders: DataFrame, updates: DataFrame, root: str, folder_orders: int = FOLDER_ORDERS
 ) -> DataFrame:
-    """Start the stored state from the snapshot if absent, merge the feed into
-    it by key, and return the cleaned orders of the stored state. Applying the
-    same feed again leaves the state unchanged."""
-    try:
-        table_scan(spark, path, fmt).schema
-    except AnalysisException:
-        store_order_state(changes.base_state(deduplicated_orders(shop_orders)), path, fmt)
-    merge_into_state(spark, updates, path, fmt)
-    return changes.kept_orders(read_state(spark, path, fmt))
-
-
-# ------------------------------------------------------------------ incremental fact
+    """Merge a snapshot and a feed into the stored order state by key; return its cleaned orders.
+
+    Versions from earlier feeds stay until a newer one comes. Orders known from
+    snapshots only follow the snapshot given, and go when it lacks them. Only
+    folders with an order that changes are rewritten, so applying the same input
+    again writes nothing."""
+    base = changes.base_state(deduplicated_orders(shop_orders))
+    incoming = changes.latest_versions(base.unionByName(_newest(updates)))
+    table = KeyedTable(spark, root, "order_id", shop_orders.count() // folder_orders + 1)
+    if not table.step:
+        table.replace(incoming, ())
+        return changes.kept_orders(table.read())
+    state = F.when(F.col("old.updated_at").isNull(), F.col("new")).otherwise(F.greatest("old", "new"))
+    both = _versions(table.read(), "old").join(_versions(incoming, "new"), "order_id", "full").withColumn("state", state)
+    changed = both.where(~F.col("state").eqNullSafe(F.col("old"))).select("order_id", "state").checkpoint()
+    folders = table.folders_of(changed)
+    if folders:
+        same = table.read(folders).join(changed, "order_id", "left_anti")
+        table.replace(same.unionByName(changed.where("state IS NOT NULL").select("order_id", "state.*")), folders)
+    return changes.kept_orders(table.read())
 
 
 class IncrementalFact:
     """An order-line fact table kept current from the change feed.
 
-    Layout under ``root``: ``state`` (order state by bucket), ``fact`` (fact
-    rows by bucket) and ``progress`` (the last ``landed_at`` processed)."""
-
-    def __init__(self, spark: SparkSession, root: str, items, customers, products, sellers, fmt: str = "parquet", buckets: int = BUCKETS):
-        self.spark, self.root, self.fmt, self.buckets = spark, root.rstrip("/"), fmt, buckets
-        self.items, self.customers, self.products, self.sellers = items, customers, products, sellers
-
-    @property
-    def state_path(self) -> str:
-        return f"{self.root}/state"
-
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fact"
-
-    @property
-    def progress_path(self) -> str:
-        return f"{self.root}/progress"
+    ``root`` holds the order state and the fact rows. The mark of the fact table is
+    the last ``landed_at`` taken in; it moves together with the rows."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, shop_orders: DataFrame, items: DataFrame, customers: DataFrame,
+        products: DataFrame, sellers: DataFrame, folder_orders: int = FOLDER_ORDERS,
+    ):
+        """Open the table; one that isn't there yet is built from the snapshot."""
+        self.sources = items, customers, products, sellers
+        folders = shop_orders.count() // folder_orders + 1
+        self.state = KeyedTable(spark, f"{root}/state", "order_id", folders)
+        self.fact = KeyedTable(spark, f"{root}/fact", "order_id", folders)
+        if not self.fact.step:
+            self.state.replace(changes.base_state(deduplicated_orders(shop_orders)), range(self.state.folders))
+            self.fact.replace(self._fact_rows(clean_orders(shop_orders)), ())
 
     def _fact_rows(self, orders: DataFrame) -> DataFrame:
-        fact = facts.orders_consolidated(orders, self.items, self.customers, self.products, self.sellers)
-        return with_bucket(fact.select(*INCREMENTAL_FACT_COLUMNS), self.buckets)
-
-    def start(self, shop_orders: DataFrame) -> None:
-        """Build state and fact from the snapshot and clear the progress."""
-        store_order_state(changes.base_state(deduplicated_orders(shop_orders)), self.state_path, self.fmt, self.buckets)
-        _write_buckets(self._fact_rows(clean_orders(shop_orders)), self.fact_path, self.fmt, replace_all=True)
-        self._write_progress(None)
-
-    def last_processed(self):
-        """The last ``landed_at`` processed, or None before the first run."""
-        try:
-            row = table_scan(self.spark, self.progress_path, self.fmt).agg(F.max("landed_at")).first()
-        except AnalysisException:
-            return None
-        return row[0]
-
-    def _write_progress(self, landed_at) -> None:
-        df = self.spark.createDataFrame([(landed_at,)], "landed_at timestamp")
-        table_overwrite(df, self.progress_path, self.fmt)
-
-    def refresh(self, updates: DataFrame, until=None) -> int:
-        """Process feed rows landed after the last run (and not after ``until``,
-        when given): merge them into the state, rebuild the fact rows of the
-        touched buckets, then record progress. Returns feed rows processed."""
-        last = self.last_processed()
+        return facts.orders_consolidated(orders, *self.sources).select(*INCREMENTAL_FACT_COLUMNS)
+
+    def refresh(self, updates: DataFrame, until: datetime.datetime | None = None) -> int:
+        """Take in feed rows landed after the last run (and not after ``until``,
+        when given) and rebuild the fact rows of their orders. Returns feed rows
+        processed."""
         new = updates
-        if last is not None:
-            new = new.where(F.col("landed_at") > F.lit(last))
+        if self.fact.mark is not None:
+            new = new.where(F.col("landed_at") > F.timestamp_micros(F.lit(self.fact.mark)))
         if until is not None:
             new = new.where(F.col("landed_at") <= F.lit(until))
-        new = new.checkpoint()
-        bounds = new.agg(F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("last")).first()
-        if bounds["n"] == 0:
+        rows, last = new.agg(F.count(F.lit(1)), F.max(F.unix_micros("landed_at"))).first()
+        if not rows:
             return 0
-        touched = merge_into_state(self.spark, new, self.state_path, self.fmt, self.buckets)
-        state = table_scan(self.spark, self.state_path, self.fmt).join(F.broadcast(touched), BUCKET, "left_semi")
-        rebuilt = self._fact_rows(changes.kept_orders(state.drop(BUCKET)).drop("updated_at")).checkpoint()
-        emptied = touched.join(rebuilt.select(BUCKET).distinct(), BUCKET, "left_anti")
-        if emptied.isEmpty():
-            _write_buckets(rebuilt, self.fact_path, self.fmt, replace_all=False)
-        else:
-            # A touched bucket lost all its rows: a partition overwrite cannot
-            # empty it, so the table is replaced in full from kept and rebuilt rows.
-            kept = table_scan(self.spark, self.fact_path, self.fmt).join(F.broadcast(touched), BUCKET, "left_anti")
-            whole = kept.select(*INCREMENTAL_FACT_COLUMNS, BUCKET).unionByName(rebuilt).checkpoint()
-            _write_buckets(whole, self.fact_path, self.fmt, replace_all=True)
-        self._write_progress(bounds["last"])
-        return int(bounds["n"])
+        newest = _newest(new).checkpoint()
+        self.state.merge(newest, changes.latest_versions, last)
+        folders = self.fact.folders_of(newest)
+        orders = self.state.read(self.state.folders_of(newest)).join(newest, "order_id", "left_semi")
+        others = self.fact.read(folders).join(newest, "order_id", "left_anti")
+        self.fact.replace(others.unionByName(self._fact_rows(changes.kept_orders(orders).drop("updated_at"))), folders, last)
+        return rows
 
     def read(self) -> DataFrame:
-        return table_scan(self.spark, self.fact_path, self.fmt).select(*INCREMENTAL_FACT_COLUMNS)
+        return self.fact.read().select(*INCREMENTAL_FACT_COLUMNS)

@@ -1,0 +1,81 @@
+"""Stored tables of which a merge replaces only the folders that hold changed keys.
+
+Rows lie in folders by a hash of their key. A merge writes the new contents of the
+folders it touches aside, notes that they are complete, and then puts them in place. If
+it is stopped on the way, the next one to open the table finishes it or finds it never
+happened, so no rows are lost or counted twice. Each merge leaves a mark, such as the
+last change it took in, which tells where the next one goes on."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FOLDER = "_folder"
+PRESENT = "_present"
+NOTE = "step long, mark long, folders int"
+
+
+class KeyedTable:
+    """The table under ``root``, dealt by ``key`` into as many folders as it was made with.
+
+    ``folders`` counts for a new table only; by default, there are as many as the session
+    has shuffle partitions. ``step`` counts merges (0: nothing stored yet)."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, folders: int | None = None):
+        self.spark, self.root, self.key = spark, root, key
+        new = (0, None, folders or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self.step, self.mark, self.folders = self._last("placed") or new
+        written = self._last("written")
+        if written and written[0] > self.step:
+            self._place(written)
+
+    def _last(self, what: str) -> tuple | None:
+        try:
+            notes = self.spark.read.schema(NOTE).parquet(f"{self.root}/{what}/*").collect()
+        except AnalysisException:
+            return None
+        return max(map(tuple, notes), key=lambda note: note[0], default=None)
+
+    def _note(self, what: str, note: tuple) -> None:
+        # Two places in turn: while one is replaced, the other still holds the step before.
+        self.spark.createDataFrame([note], NOTE).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{what}/{note[0] % 2}")
+
+    def _place(self, note: tuple) -> None:
+        rows = self.spark.read.parquet(f"{self.root}/aside/{note[0] % 2}")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER).parquet(f"{self.root}/rows")
+        self._note("placed", note)
+        self.step, self.mark, self.folders = note
+
+    def _folder(self) -> F.Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.folders)).cast("int")
+
+    def folders_of(self, rows: DataFrame) -> list[int]:
+        """The folders that the keys of ``rows`` belong to."""
+        return [row[0] for row in rows.select(self._folder()).distinct().collect()]
+
+    def read(self, folders: Iterable[int] | None = None) -> DataFrame:
+        """All stored rows, or those in some folders."""
+        rows = self.spark.read.parquet(f"{self.root}/rows")
+        if folders is not None:
+            rows = rows.where(F.col(FOLDER).isin(list(folders)))
+        return rows.where(PRESENT).drop(FOLDER, PRESENT)
+
+    def replace(self, rows: DataFrame, folders: Iterable[int], mark: int | None = None) -> None:
+        """Put ``rows`` in the place of all that ``folders`` hold; a new table gets all its folders."""
+        # A row that stands for no data lets a folder lose all others.
+        every = self.spark.range(0, self.folders, 1, 1).select(F.col("id").cast("int").alias(FOLDER))
+        emptied = every.where(F.col(FOLDER).isin(list(folders))) if self.step else every
+        dealt = rows.withColumns({FOLDER: self._folder(), PRESENT: F.lit(True)}).unionByName(emptied, allowMissingColumns=True)
+        note = (self.step + 1, mark, self.folders)
+        dealt.repartition(FOLDER).write.mode("overwrite").parquet(f"{self.root}/aside/{note[0] % 2}")
+        self._note("written", note)
+        self._place(note)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: int | None = None) -> None:
+        """Add ``rows`` and let ``combine`` reduce them and the stored rows of the same folders."""
+        folders = self.folders_of(rows)
+        self.replace(combine(self.read(folders).unionByName(rows) if self.step else rows), folders, mark)

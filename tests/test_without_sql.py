@@ -18,6 +18,9 @@ from ordermart import jobs
 from ordermart.functions.columns import valid_score_text
 from ordermart.operators import changes, facts
 from ordermart.operators.marts import category_column
+from ordermart.plans import incremental
+from ordermart.sources.keyed import KeyedTable
+from ordermart.sources.raw import RawTables
 
 
 def _fold(s: str) -> str:
@@ -147,17 +150,57 @@ def test_hourly_status_counts_match_brute_force(spark, small):
     assert_same_rows(jobs.stream_status_counts_hourly(spark, small), small, sql)
 
 
-def test_incremental_refresh_equals_rebuild_from_merged_orders(spark, small):
-    cols = ("seller_id, product_id, customer_id, order_id, order_status, order_purchase_timestamp, order_approved_at, "
-            "order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date, order_item_id, "
-            "price, freight_value, customer_unique_id, customer_city, customer_state, product_category_name, seller_city, seller_state")
-    want = f"SELECT {cols} FROM ({facts.fact_sql(changes.UPSERT_ORDER_UPDATES_SQL)})"
-    assert_same_rows(jobs.incremental_fact_refresh(spark, small), small, want)
-
-
-def test_upsert_is_idempotent(spark, small):
-    first = rows_of(jobs.upsert_order_updates(spark, small))
-    assert same_rows(rows_of(jobs.upsert_order_updates(spark, small)), first) == []
+FACT_OF_MERGED_ORDERS = f"SELECT {', '.join(incremental.INCREMENTAL_FACT_COLUMNS)} FROM ({facts.fact_sql(changes.UPSERT_ORDER_UPDATES_SQL)})"
+
+
+def _fact_job(spark, folder, root):
+    raw = RawTables(spark, folder)
+    return incremental.IncrementalFact(spark, root, raw.shop_orders, raw.order_items, raw.customers, raw.products, raw.sellers, 50), raw.order_updates
+
+
+def test_incremental_refresh_equals_rebuild_from_merged_orders(spark, small, tmp_path, monkeypatch):
+    """In parts, with a stop while fact rows are put in place and a second one between both tables."""
+    job, updates = _fact_job(spark, small, str(tmp_path))
+    days = sorted(r.landed_at for r in updates.select("landed_at").distinct().collect())
+    assert job.refresh(updates, until=days[len(days) // 3]) > 0
+    place, replace = KeyedTable._place, KeyedTable.replace
+
+    def stop(table, note):
+        if table.root.endswith("fact"):
+            raise InterruptedError
+        place(table, note)
+
+    monkeypatch.setattr(KeyedTable, "_place", stop)
+    with pytest.raises(InterruptedError):
+        job.refresh(updates, until=days[len(days) // 2])
+    monkeypatch.undo()
+    job, _ = _fact_job(spark, small, str(tmp_path))
+    monkeypatch.setattr(KeyedTable, "replace", lambda table, *rest: stop(table, None) if table.root.endswith("fact") else replace(table, *rest))
+    with pytest.raises(InterruptedError):
+        job.refresh(updates)
+    monkeypatch.undo()
+    job, _ = _fact_job(spark, small, str(tmp_path))
+    assert 0 < job.refresh(updates) < updates.count()
+    assert job.refresh(updates) == 0
+    assert_same_rows(job.read(), small, FACT_OF_MERGED_ORDERS)
+
+
+def test_stored_fact_goes_on_from_the_last_run(spark, small):
+    assert_same_rows(jobs.incremental_fact_refresh(spark, small), small, FACT_OF_MERGED_ORDERS)
+    assert_same_rows(jobs.incremental_fact_refresh(spark, small), small, FACT_OF_MERGED_ORDERS)
+
+
+def test_upsert_follows_a_new_snapshot_and_rewrites_only_changes(spark, small, tmp_path):
+    raw = RawTables(spark, small)
+    half = raw.shop_orders.where(F.xxhash64("order_id") % 2 == 0)
+    incremental.store_upserted_orders(spark, half, raw.order_updates, str(tmp_path), 50)
+    whole = rows_of(incremental.store_upserted_orders(spark, raw.shop_orders, raw.order_updates, str(tmp_path), 50))
+    assert same_rows(whole, sql_rows(small, changes.UPSERT_ORDER_UPDATES_SQL)) == [] and len(whole) > half.count() / 2
+    step = KeyedTable(spark, str(tmp_path), "order_id").step
+    assert rows_of(incremental.store_upserted_orders(spark, raw.shop_orders, raw.order_updates, str(tmp_path))) == whole
+    assert KeyedTable(spark, str(tmp_path), "order_id").step == step
+    gone = incremental.store_upserted_orders(spark, raw.shop_orders.limit(0), raw.order_updates, str(tmp_path))
+    assert gone.where("updated_at IS NULL").count() == 0 and gone.count() > 0
 
 
 def test_clustered_rewrite_keeps_rows_and_prunes_months(spark, small):
