@@ -26,6 +26,10 @@ def _fact(raw: RawTables) -> DataFrame:
     return facts.fact_from_sources(raw.shop_orders, raw.order_items, raw.customers, raw.products, raw.sellers)
 
 
+def _sold_lines(raw: RawTables) -> DataFrame:
+    return facts.sold_lines(clean.clean_orders(raw.shop_orders), raw.order_items, raw.customers, raw.products)
+
+
 # ------------------------------------------------------------------ silver
 
 
@@ -178,12 +182,20 @@ def payment_item_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue share, rank and cumulative share per seller."""
-    return sales.seller_revenue_share(_fact(RawTables(spark, folder)))
+    raw = RawTables(spark, folder)
+    return sales.seller_revenue_share(_sold_lines(raw), raw.sellers)
+
+
+def seller_revenue_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller revenue concentration per purchase month."""
+    raw = RawTables(spark, folder)
+    return sales.seller_revenue_share_by_month(_sold_lines(raw), raw.sellers)
 
 
 def seller_rank_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Top five sellers by revenue within each seller state."""
-    return sales.seller_rank_by_state(_fact(RawTables(spark, folder)))
+    raw = RawTables(spark, folder)
+    return sales.seller_rank_by_state(_sold_lines(raw), raw.sellers)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +236,7 @@ def late_delivery_review_impact(spark: SparkSession, folder: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue, order score and late share per seller."""
     raw = RawTables(spark, folder)
-    return logistics.seller_scorecard(_fact(raw), raw.reviews)
+    return logistics.seller_scorecard(_sold_lines(raw), raw.sellers, raw.reviews)
 
 
 # ------------------------------------------------------------------ buyers
@@ -327,6 +339,11 @@ def latest_order_versions(spark: SparkSession, folder: str) -> DataFrame:
     return changes.latest_order_versions(RawTables(spark, folder).order_updates)
 
 
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The period that each status of every order held."""
+    return changes.order_status_history(RawTables(spark, folder).order_updates)
+
+
 def upsert_order_updates_view(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders merged with the change feed, computed without storing."""
     raw = RawTables(spark, folder)

@@ -3,21 +3,12 @@ and heavy hitters."""
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.columns import line_revenue
 from ordermart.operators.marts import category_column
 
-# Python functions here run on executors; ship them by value so workers need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def approx_distinct_buyers_by_state(customers: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per customer state with HyperLogLog++ sketches
     (relative standard deviation ``rsd``), merged across tasks."""
@@ -58,40 +49,15 @@ def sample_order_lines(fact: DataFrame, fraction: float = 0.01, seed: int = 17)
     return sample_rows(fact.select(*SAMPLE_COLUMNS), fraction, seed)
 
 
-def _misra_gries(counters: int):
-    """Per-task Misra-Gries summary of ``key`` with at most ``counters`` keys.
-    Each batch is counted in a vectorised way and merged into the summary; when
-    it overflows, the (counters+1)-th largest count is subtracted from all and
-    non-positive keys dropped. Every estimate undercounts by at most
-    rows_seen / (counters + 1)."""
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["key"].value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"key": summary.index.astype(object), "count": summary.values.astype("int64")})
-
-    return summarise
-
-
-def approx_heavy_sellers(items: DataFrame, threshold: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Sellers with at least ``threshold`` of all lines, found with a bounded
-    per-task summary: each task keeps at most 1/``error`` counters, summaries
-    are added per seller, and each estimate undercounts by at most
-    ``error`` of all lines. Every seller at or above the threshold is reported,
-    and none below ``threshold - error``."""
-    counters = int(1 / error)
-    n = items.agg(F.count(F.lit(1))).scalar()
-    partial = items.select(F.col("seller_id").alias("key")).mapInPandas(
-        _misra_gries(counters), "key string, count long"
-    )
-    estimates = partial.groupBy("key").agg(F.sum("count").alias("est"))
-    return estimates.where(F.col("est") >= F.lit(threshold - error) * n).select(
-        F.col("key").alias("seller_id"),
-        F.col("est").cast("double").alias("est_lines"),
-        (F.col("est") / n).alias("est_share"),
+def approx_heavy_sellers(items: DataFrame, threshold: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Sellers with at least ``threshold`` of all lines, from Spark's mergeable
+    sketch of frequent values with ``tracked`` counters. Estimates exceed the exact
+    count by at most 3.5 / ``tracked`` of all lines, so every seller at or above the
+    threshold is found."""
+    # No more sellers than this can reach the threshold, estimation error included.
+    most = int(1 / (threshold - 3.5 / tracked)) + 1
+    found = items.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(seller_id, {most}, {tracked})").alias("top"))
+    lines = F.col("seller.count")
+    return found.select("n", F.explode("top").alias("seller")).where(lines >= threshold * F.col("n")).select(
+        F.col("seller.item").alias("seller_id"), lines.cast("double").alias("est_lines"), (lines / F.col("n")).alias("est_share")
     )

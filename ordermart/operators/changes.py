@@ -6,10 +6,10 @@ feed twice, or in parts in any order, gives the same state."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.columns import KEPT_STATUSES, MILESTONES
+from ordermart.functions.columns import KEPT_STATUSES, MILESTONES, status_text
 from ordermart.operators.clean import DEDUPLICATED_ORDERS_SQL, deduplicated_orders, parse_timestamps, wall_clock_sql
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_status", *MILESTONES)
@@ -35,6 +35,20 @@ def latest_order_versions(updates: DataFrame) -> DataFrame:
     return latest_versions(updates)
 
 
+def order_status_history(updates: DataFrame) -> DataFrame:
+    """Periods in which an order had one status, from its versions by ``updated_at``.
+
+    Of versions with the same ``updated_at``, the one that landed last counts. A period
+    ends where the next begins; the last one is open (``valid_to`` NULL)."""
+    versions = updates.where(F.col("order_id").isNotNull()).groupBy("order_id", "updated_at").agg(
+        F.max(F.struct("landed_at", status_text().alias("status")))["status"].alias("status")
+    )
+    in_time = Window.partitionBy("order_id").orderBy("updated_at")
+    begins = ~F.col("status").eqNullSafe(F.col("before")) | (F.col("place") == 1)
+    periods = versions.select("*", F.lag("status").over(in_time).alias("before"), F.row_number().over(in_time).alias("place")).where(begins)
+    return periods.select("order_id", "status", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(in_time).alias("valid_to"))
+
+
 def base_state(base: DataFrame) -> DataFrame:
     """Snapshot orders as a state with no feed version (NULL version columns)."""
     return base.select(*ORDER_COLUMNS).withColumns(
@@ -104,3 +118,13 @@ s AS (
 SELECT order_id, customer_id, order_status, {", ".join(f"{wall_clock_sql(m)} AS {m}" for m in MILESTONES)}, updated_at
 FROM s WHERE order_status IN ('delivered', 'shipped')
 """
+
+# DuckDB reference: periods of each order's status.
+ORDER_STATUS_HISTORY_SQL = """
+WITH v AS (
+  SELECT order_id, updated_at, max({'landed': landed_at, 'status': lower(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g'))}).status AS status
+  FROM order_updates WHERE order_id IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY updated_at) AS before FROM v)
+SELECT order_id, status, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS valid_to
+FROM p WHERE status IS DISTINCT FROM before
+"""

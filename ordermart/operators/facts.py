@@ -29,6 +29,22 @@ def join_sellers(df: DataFrame, sellers: DataFrame) -> DataFrame:
     return df.join(sellers, "seller_id", "left")
 
 
+def sold_lines(orders_clean: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Cleaned orders with lines, buyer and product: the fact table before the
+    seller's location is added."""
+    return orders_clean.transform(join_items, items).transform(join_customers, customers).transform(join_products, products)
+
+
+def with_seller_rows(per_seller: DataFrame, sellers: DataFrame, *columns: str) -> DataFrame:
+    """Add seller ``columns`` to sums that are already combined per seller.
+
+    Joining lines to sellers first would gather all lines of a large seller in one
+    task. As in the fact table, ``revenue`` counts once for every row of its seller."""
+    rows = sellers.groupBy("seller_id", *columns).agg(F.count("*").alias("_rows"))
+    revenue = F.col("revenue") * F.coalesce("_rows", F.lit(1))
+    return per_seller.join(rows, "seller_id", "left").withColumn("revenue", revenue).drop("_rows")
+
+
 def orders_consolidated(
     orders_clean: DataFrame,
     items: DataFrame,
@@ -43,12 +59,7 @@ def orders_consolidated(
     each join's algorithm: dimension sides that turn out small at run time are
     broadcast by adaptive execution, others are sort-merge joined, with skewed
     key partitions (a seller or product holding a large share of lines) split."""
-    return (
-        orders_clean.transform(join_items, items)
-        .transform(join_customers, customers)
-        .transform(join_products, products)
-        .transform(join_sellers, sellers)
-    )
+    return sold_lines(orders_clean, items, customers, products).transform(join_sellers, sellers)
 
 
 def fact_from_sources(shop_orders, items, customers, products, sellers) -> DataFrame:

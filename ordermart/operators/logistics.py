@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import days_between, hours_between, line_revenue, month_text, parse_wall_clock, valid_score_text
 from ordermart.operators.clean import CLEAN_ORDERS_SQL, wall_clock_sql
-from ordermart.operators.facts import ORDERS_CONSOLIDATED_SQL
+from ordermart.operators.facts import ORDERS_CONSOLIDATED_SQL, with_seller_rows
 from ordermart.operators.marts import _ORDER_SCORE_SQL, order_scores
+from ordermart.operators.ranks import exact_medians
 
 
 def distinct_accounts(customers: DataFrame) -> DataFrame:
@@ -53,18 +54,14 @@ def delivery_delay_by_state(orders_clean: DataFrame, customers: DataFrame) -> Da
 def fulfilment_lead_times(orders_clean: DataFrame) -> DataFrame:
     """Per purchase month: orders and the exact median hours of purchase to
     approval, approval to carrier, carrier to customer (negative kept)."""
-    spans = orders_clean.select(
-        month_text("order_purchase_timestamp").alias("purchase_month"),
-        hours_between("order_purchase_timestamp", "order_approved_at").alias("approve"),
-        hours_between("order_approved_at", "order_delivered_carrier_date").alias("handoff"),
-        hours_between("order_delivered_carrier_date", "order_delivered_customer_date").alias("transit"),
-    )
-    return spans.groupBy("purchase_month").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.median("approve").alias("approve_hours"),
-        F.median("handoff").alias("handoff_hours"),
-        F.median("transit").alias("transit_hours"),
-    )
+    orders = orders_clean.withColumn("purchase_month", month_text("order_purchase_timestamp"))
+    counts = orders.groupBy("purchase_month").agg(F.count("*").alias("orders"))
+    medians = exact_medians(orders, "purchase_month", {
+        "approve_hours": hours_between("order_purchase_timestamp", "order_approved_at"),
+        "handoff_hours": hours_between("order_approved_at", "order_delivered_carrier_date"),
+        "transit_hours": hours_between("order_delivered_carrier_date", "order_delivered_customer_date"),
+    }).withColumnRenamed("purchase_month", "month")
+    return counts.join(medians, F.col("purchase_month").eqNullSafe(F.col("month")), "left").drop("month")
 
 
 def seller_shipping_sla(orders_clean: DataFrame, items: DataFrame) -> DataFrame:
@@ -97,7 +94,7 @@ def late_delivery_review_impact(orders_clean: DataFrame, reviews: DataFrame) ->
     )
 
 
-def seller_scorecard(fact: DataFrame, reviews: DataFrame) -> DataFrame:
+def seller_scorecard(lines: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller: distinct orders, revenue, mean order score over its distinct
     reviewed orders, and late share over its distinct delivered orders. Lines
     are first reduced to one row per (seller, order)."""
@@ -107,17 +104,19 @@ def seller_scorecard(fact: DataFrame, reviews: DataFrame) -> DataFrame:
         & F.col("order_estimated_delivery_date").isNotNull()
     )
     late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
-    per_order = fact.groupBy("seller_id", "order_id").agg(
+    per_order = lines.groupBy("seller_id", "order_id").agg(
         F.sum(line_revenue()).alias("revenue"),
         F.max(F.when(eligible, late.cast("int"))).alias("late"),
     )
+    # Dealt by order for the scores, so the orders of a large seller are combined in many tasks.
     scored = per_order.join(order_scores(reviews), "order_id", "left")
-    return scored.groupBy("seller_id").agg(
+    per_seller = scored.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
         F.avg("order_score").alias("mean_order_score"),
         F.avg("late").alias("late_share"),
     )
+    return with_seller_rows(per_seller, sellers)
 
 
 # ---------------------------------------------------------------- DuckDB references

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +12,28 @@ from ordermart.functions.columns import KNOWN_STATUSES, MILESTONES, VALID_SCORES
 from ordermart.operators.clean import CLEAN_ORDERS_SQL, wall_clock_sql
 
 
-class QualityGateFailed(RuntimeError):
-    """At least one data-quality rule failed; ``verdicts`` lists every rule."""
+def order_rules() -> dict[str, F.Column]:
+    """Orders that break a rule, by the rule's name."""
+    milestones = [F.col(m).isNotNull() & parse_wall_clock(m).isNull() for m in MILESTONES]
+    return {
+        "order_id_not_null": F.col("order_id").isNull(),
+        "customer_id_not_null": F.col("customer_id").isNull(),
+        "milestones_parse": reduce(or_, milestones),
+        "status_known": ~F.coalesce(F.col("order_status").isin(*KNOWN_STATUSES), F.lit(False)),
+    }
+
+
+def payment_rules() -> dict[str, F.Column]:
+    """Payments that break a rule, by the rule's name."""
+    return {
+        "order_id_not_null": F.col("order_id").isNull(),
+        "payment_value_non_negative": F.col("payment_value").isNull() | (F.col("payment_value") < 0),
+    }
 
-    def __init__(self, verdicts: list[tuple[str, str, bool]]):
-        failed = [f"{t}.{r}" for t, r, ok in verdicts if not ok]
-        super().__init__(f"data-quality rules failed: {', '.join(failed)}")
-        self.verdicts = verdicts
+
+def review_rules() -> dict[str, F.Column]:
+    """Reviews that break a rule, by the rule's name."""
+    return {"score_in_range": ~F.coalesce(strip_ws("review_score").isin(*VALID_SCORES), F.lit(False))}
 
 
 def _rules(df: DataFrame, table: str, rules: dict) -> DataFrame:
@@ -35,19 +53,7 @@ def data_quality_report(shop_orders: DataFrame, payments: DataFrame, reviews: Da
     """Rows breaking each rule on raw orders, payments and reviews; each table
     is scanned once for its row-level rules, plus one grouped pass for order id
     uniqueness (combined map-side, so repeated ids never pile up in one task)."""
-    milestone_broken = F.lit(False)
-    for m in MILESTONES:
-        milestone_broken = milestone_broken | (F.col(m).isNotNull() & parse_wall_clock(m).isNull())
-    orders = _rules(
-        shop_orders,
-        "shop_orders",
-        {
-            "order_id_not_null": F.col("order_id").isNull(),
-            "customer_id_not_null": F.col("customer_id").isNull(),
-            "milestones_parse": milestone_broken,
-            "status_known": ~F.coalesce(F.col("order_status").isin(*KNOWN_STATUSES), F.lit(False)),
-        },
-    )
+    orders = _rules(shop_orders, "shop_orders", order_rules())
     repeated = (
         shop_orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -59,19 +65,8 @@ def data_quality_report(shop_orders: DataFrame, payments: DataFrame, reviews: Da
             F.col("failed_rows").cast("bigint").alias("failed_rows"),
         )
     )
-    pays = _rules(
-        payments,
-        "payments",
-        {
-            "order_id_not_null": F.col("order_id").isNull(),
-            "payment_value_non_negative": F.col("payment_value").isNull() | (F.col("payment_value") < 0),
-        },
-    )
-    revs = _rules(
-        reviews,
-        "reviews",
-        {"score_in_range": ~F.coalesce(strip_ws("review_score").isin(*VALID_SCORES), F.lit(False))},
-    )
+    pays = _rules(payments, "payments", payment_rules())
+    revs = _rules(reviews, "reviews", review_rules())
     return orders.unionByName(repeated).unionByName(pays).unionByName(revs)
 
 
@@ -80,15 +75,6 @@ def data_quality_gate(report: DataFrame) -> DataFrame:
     return report.select("table_name", "rule", (F.col("failed_rows") == 0).alias("passed"))
 
 
-def enforce_gate(gate: DataFrame) -> list[tuple[str, str, bool]]:
-    """Evaluate every rule, then raise :class:`QualityGateFailed` if any failed.
-    Only the verdicts (one small row per rule) reach the driver."""
-    verdicts = [(r.table_name, r.rule, bool(r.passed)) for r in gate.collect()]
-    if not all(ok for _, _, ok in verdicts):
-        raise QualityGateFailed(verdicts)
-    return verdicts
-
-
 def split_payments(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid payments and a quarantine of rows without order id or with a NULL
     or negative value, each with the first rule it breaks. Every input row lands

@@ -90,3 +90,17 @@ def value_levels(
         (F.col("_before_weight") + F.col("_offset_weight")).alias("before_weight"),
     )
 
+
+def exact_medians(rows: DataFrame, group: str, values: dict[str, F.Column]) -> DataFrame:
+    """Exact median of each of ``values`` per ``group``, with its name as column; NULLs don't count.
+
+    Equal values are counted before the shuffle and a running total finds the middle
+    ones, so a group is never held in memory; it costs one row per distinct value.
+    Groups without any value are left out."""
+    long = rows.select(group, F.explode(F.create_map(*[part for name, value in values.items() for part in (F.lit(name), value)])).alias("name", "value"))
+    counted = long.where("value IS NOT NULL").groupBy(group, "name", "value").agg(F.count("*").alias("rows"))
+    each = Window.partitionBy(group, "name")
+    upto = counted.select("*", F.sum("rows").over(each.orderBy("value")).alias("upto"), F.sum("rows").over(each).alias("total"))
+    lower, upper = (F.min(F.when(2 * F.col("upto") >= F.col("total") + more, F.col("value"))) for more in (0, 1))
+    medians = upto.groupBy(group, "name").agg(((lower + upper) / 2).alias("median"))
+    return medians.groupBy(group).agg(*[F.max(F.when(F.col("name") == name, F.col("median"))).alias(name) for name in values])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.columns import hours_between, parse_wall_clock, valid_score_text
 from ordermart.functions.text import fold_text
 from ordermart.operators.clean import wall_clock_sql
+from ordermart.operators.ranks import exact_medians
 
 # Maximal runs of Unicode letters and decimal digits.
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -49,11 +50,8 @@ def review_response_times(reviews: DataFrame) -> DataFrame:
         parse_wall_clock("review_answer_timestamp").alias("answered_at"),
     ).where(F.col("score").isNotNull())
     answered = F.col("created").isNotNull() & F.col("answered_at").isNotNull()
-    return rows.groupBy("score").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_if(answered).alias("answered"),
-        F.median(F.when(answered, hours_between("created", "answered_at"))).alias("median_hours"),
-    )
+    counts = rows.groupBy("score").agg(F.count(F.lit(1)).alias("reviews"), F.count_if(answered).alias("answered"))
+    return counts.join(exact_medians(rows, "score", {"median_hours": hours_between("created", "answered_at")}), "score", "left")
 
 
 # DuckDB reference: answer times per score.

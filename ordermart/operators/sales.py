@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import line_revenue, month_text
 from ordermart.operators.clean import CLEAN_ORDERS_SQL
-from ordermart.operators.facts import ORDERS_CONSOLIDATED_SQL
+from ordermart.operators.facts import ORDERS_CONSOLIDATED_SQL, with_seller_rows
 from ordermart.operators.marts import category_column
 from ordermart.operators.ranks import value_levels
 
@@ -129,20 +129,17 @@ def payment_item_reconciliation(orders_clean: DataFrame, items: DataFrame, payme
     )
 
 
-def _seller_revenue(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("seller_id").agg(F.sum(line_revenue()).alias("revenue"))
-
-
-def seller_revenue_share(fact: DataFrame) -> DataFrame:
+def seller_revenue_share(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     """Revenue concentration: each seller's revenue, share of the total, rank
     (1 + sellers with strictly more) and cumulative share of sellers with at
     least its revenue, so tied sellers share one value."""
     # Materialised once: ranks join back on the computed revenue, which must not
     # change between evaluations (sums of doubles depend on addition order).
-    sellers = _seller_revenue(fact).where(F.col("revenue").isNotNull()).checkpoint()
-    total = sellers.agg(F.sum("revenue")).scalar()
-    levels = value_levels(sellers, "revenue", weight="revenue", descending=True)
-    ranked = sellers.join(levels, "revenue")
+    revenue = lines.groupBy("seller_id").agg(F.sum(line_revenue()).alias("revenue"))
+    per_seller = with_seller_rows(revenue.where(F.col("revenue").isNotNull()), sellers).checkpoint()
+    total = per_seller.agg(F.sum("revenue")).scalar()
+    levels = value_levels(per_seller, "revenue", weight="revenue", descending=True)
+    ranked = per_seller.join(levels, "revenue")
     return ranked.select(
         "seller_id",
         "revenue",
@@ -152,20 +149,38 @@ def seller_revenue_share(fact: DataFrame) -> DataFrame:
     )
 
 
-def seller_rank_by_state(fact: DataFrame, k: int = 5) -> DataFrame:
+def seller_revenue_share_by_month(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per purchase month (NULL a month): sellers with revenue, their revenue, the
+    shares of the largest one and the largest ten, and the sum of squared shares."""
+    monthly = lines.groupBy(month_text("order_purchase_timestamp").alias("purchase_month"), "seller_id").agg(F.sum(line_revenue()).alias("revenue"))
+    monthly = with_seller_rows(monthly.where(F.col("revenue").isNotNull()), sellers).checkpoint()
+    largest = Window.partitionBy("purchase_month").orderBy(F.desc("revenue"))
+    ten = monthly.withColumn("place", F.row_number().over(largest)).where("place <= 10")
+    ten = ten.groupBy(F.col("purchase_month").alias("month")).agg(F.sum("revenue").alias("ten"))
+    months = monthly.groupBy("purchase_month").agg(
+        F.count("*").alias("sellers"), F.sum("revenue").alias("revenue"), F.max("revenue").alias("most"),
+        F.sum(F.col("revenue") * F.col("revenue")).alias("squares"),
+    )
+    return months.join(ten, F.col("purchase_month").eqNullSafe(F.col("month"))).select(
+        "purchase_month", "sellers", "revenue",
+        F.try_divide("most", "revenue").alias("top_seller_share"),
+        F.try_divide("ten", "revenue").alias("top_ten_share"),
+        F.try_divide(F.col("squares"), F.col("revenue") * F.col("revenue")).alias("concentration"),
+    )
+
+
+def seller_rank_by_state(lines: DataFrame, sellers: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest-revenue sellers in each seller state, ties kept. Spark
     keeps only each state's top rows per task before the shuffle to the window."""
-    per_seller = (
-        fact.where(F.col("seller_state").isNotNull())
-        .groupBy("seller_state", "seller_id")
-        .agg(
-            F.coalesce(F.sum(line_revenue()), F.lit(0.0)).alias("revenue"),
-            F.count_distinct("order_id").alias("orders"),
-        )
+    per_seller = lines.groupBy("seller_id").agg(
+        F.coalesce(F.sum(line_revenue()), F.lit(0.0)).alias("revenue"),
+        F.count_distinct("order_id").alias("orders"),
     )
     by_state = Window.partitionBy("seller_state").orderBy(F.desc("revenue"))
     return (
-        per_seller.withColumn("state_rank", F.rank().over(by_state).cast("int"))
+        with_seller_rows(per_seller, sellers, "seller_state")
+        .where(F.col("seller_state").isNotNull())
+        .withColumn("state_rank", F.rank().over(by_state).cast("int"))
         .where(F.col("state_rank") <= k)
         .select("seller_state", "seller_id", "revenue", "orders", "state_rank")
     )
@@ -269,6 +284,16 @@ SELECT seller_id, revenue, revenue / sum(revenue) OVER () AS share,
 FROM s
 """
 
+# DuckDB reference: seller revenue concentration per purchase month.
+SELLER_REVENUE_SHARE_BY_MONTH_SQL = f"""
+WITH s AS (SELECT {_MONTH} AS purchase_month, seller_id, sum(price + freight_value) AS revenue FROM {_FACT} GROUP BY 1, 2 HAVING revenue IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY purchase_month ORDER BY revenue DESC) AS place,
+  revenue / nullif(sum(revenue) OVER (PARTITION BY purchase_month), 0) AS share FROM s)
+SELECT purchase_month, count(*) AS sellers, sum(revenue) AS revenue, max(share) AS top_seller_share,
+  sum(share) FILTER (WHERE place <= 10) AS top_ten_share, sum(share * share) AS concentration
+FROM r GROUP BY 1
+"""
+
 # DuckDB reference: top five sellers per state.
 SELLER_RANK_BY_STATE_SQL = f"""
 SELECT * FROM (

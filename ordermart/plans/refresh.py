@@ -141,21 +141,20 @@ def guarded_refresh(
     spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: Warehouse, at: str | None = None
 ) -> DataFrame:
     """Land bronze, evaluate every data-quality rule on it, and rebuild silver
-    and gold only when all pass; otherwise raise
-    :class:`~ordermart.operators.quality.QualityGateFailed` with stored silver
-    and gold tables untouched."""
-    written = [("bronze", n, r) for n, r in bronze_ingest(sources, warehouse, at)]
-    gate = quality.data_quality_gate(
-        quality.data_quality_report(
-            read_bronze(spark, warehouse, "orders"),
-            read_bronze(spark, warehouse, "payments"),
-            read_bronze(spark, warehouse, "reviews"),
-        )
-    )
-    quality.enforce_gate(gate)
-    written += [("silver", n, r) for n, r in silver_refresh(spark, warehouse)]
-    written += [("gold", n, r) for n, r in gold_refresh(spark, warehouse)]
-    return spark.createDataFrame(written, "layer string, table_name string, row_count bigint")
+    and gold only when all pass; otherwise their stored tables stay as they are.
+
+    Returns one row (stage, item, status, row_count) for each table, written or
+    skipped, and for each rule, passed or failed with its number of failed rows."""
+    report = [("bronze", name, "written", rows) for name, rows in bronze_ingest(sources, warehouse, at)]
+    landed = (read_bronze(spark, warehouse, name) for name in ("orders", "payments", "reviews"))
+    rules = quality.data_quality_report(*landed).collect()
+    report += [("rule", f"{r.table_name}.{r.rule}", "failed" if r.failed_rows else "passed", r.failed_rows) for r in rules]
+    for stage, refresh, tables in (("silver", silver_refresh, SILVER_TABLES), ("gold", gold_refresh, GOLD_TABLES)):
+        if any(r.failed_rows for r in rules):
+            report += [(stage, name, "skipped", None) for name in tables]
+        else:
+            report += [(stage, name, "written", rows) for name, rows in refresh(spark, warehouse)]
+    return spark.createDataFrame(report, "stage string, item string, status string, row_count bigint")
 
 
 def export_marts(spark: SparkSession, warehouse: Warehouse, export_dir: str) -> DataFrame:
@@ -188,14 +187,14 @@ def clustered_fact_rewrite(fact: DataFrame, path: str, files: int | None = None,
     """Rewrite fact rows partitioned by purchase month (``YYYY-MM``) and ordered
     by customer state within each month, in few large files.
 
-    Rows are range-partitioned on (month, state): a large month spreads over
-    several tasks and files while a small one stays in one, and each task sorts
-    its slice, so a reader filtering on a month prunes to that month's folder
+    Rows are range-partitioned on (month, state, order): a month or state with
+    many rows spreads over several tasks and files while a small one stays in
+    one, and each task sorts its slice, so a reader filtering on a month prunes to that month's folder
     and finds states clustered. Replaces the previous layout in full."""
     n = files or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (
         fact.select(*CLUSTERED_COLUMNS, month_text("order_purchase_timestamp").alias("purchase_month"))
-        .repartitionByRange(n, "purchase_month", "customer_state")
+        .repartitionByRange(n, "purchase_month", "customer_state", "order_id")
         .sortWithinPartitions("purchase_month", "customer_state")
     )
     return table_overwrite(laid_out, path, fmt, allow_schema_change=True, partition_by=["purchase_month"])

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck, rows_of, same_rows, sql_rows
 from ordermart import jobs
-from ordermart.functions.columns import valid_score_text
+from ordermart.functions.columns import MILESTONES, valid_score_text
 from ordermart.operators import changes, facts
 from ordermart.operators.marts import category_column
-from ordermart.plans import incremental
+from ordermart.plans import incremental, refresh
 from ordermart.sources.keyed import KeyedTable
 from ordermart.sources.raw import RawTables
+from ordermart.sources.tables import Warehouse
 
 
 def _fold(s: str) -> str:
@@ -222,6 +223,23 @@ def test_refresh_report_counts_match_queries(spark, small):
     assert exports["seller_summary"] == report[("gold", "seller_summary")]
 
 
+def test_guarded_refresh_rebuilds_only_from_rows_that_pass(spark, small, tmp_path):
+    warehouse, sources = Warehouse(str(tmp_path)), refresh.raw_sources(spark, small)
+    known = sources["orders"].where("order_status = 'delivered' AND order_id IS NOT NULL AND customer_id IS NOT NULL")
+    passing = sources | {
+        "orders": known.dropDuplicates(["order_id"]).withColumns({m: F.lit(None).cast("string") for m in MILESTONES}),
+        "payments": sources["payments"].where("order_id IS NOT NULL AND payment_value >= 0"),
+        "reviews": sources["reviews"].where("review_score IN ('1', '5')"),
+    }
+    first = refresh.guarded_refresh(spark, passing, warehouse).collect()
+    assert len(first) == 20 and {r.status for r in first} == {"written", "passed"}
+    stored = {name: rows_of(spark.read.parquet(warehouse.path("gold", name))) for name in refresh.GOLD_TABLES}
+    second = refresh.guarded_refresh(spark, sources, warehouse).collect()
+    assert len(second) == 20 and {r.status for r in second if r.stage in ("silver", "gold")} == {"skipped"}
+    assert {r.item for r in second if r.status == "failed"} >= {"shop_orders.status_known", "reviews.score_in_range"}
+    assert {name: rows_of(spark.read.parquet(warehouse.path("gold", name))) for name in refresh.GOLD_TABLES} == stored
+
+
 def test_kmeans_laws(spark, small):
     seg = jobs.buyer_segments_kmeans(spark, small)
     rows = seg.collect()
