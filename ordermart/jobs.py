@@ -2,7 +2,7 @@
 
 Each function takes a Spark session and the folder holding the raw tables
 (``<folder>/<name>.parquet``) and returns the job's result as a DataFrame.
-Read-only jobs are lazy: nothing runs until the caller acts on the result. Jobs
+Most read-only jobs are lazy; models and ranks over all rows run work at once. Jobs
 that store tables (refreshes, exports, change-feed merges, streams) write under
 the session's shared ``spark.checkpoint.dir`` and return their report.
 """
