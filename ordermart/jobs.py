@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import approx, baskets, buyers, changes, clean, facts, logistics, marts, models, quality, reports, sales
+from ordermart.operators import approx, baskets, buyers, changes, clean, facts, forecast, logistics, marts, models, quality, reports, sales
 from ordermart.operators import reviews as reviews_ops
 from ordermart.plans import incremental, refresh
 from ordermart.sources.raw import RawTables
@@ -93,9 +93,9 @@ def translated_product_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals of the fact table and the three marts, side by side."""
+    """Totals of the fact table and the three marts, side by side, from one pass over the lines."""
     raw = RawTables(spark, folder)
-    fact = _fact(raw)
+    fact = _fact(raw).select(*marts.MART_COLUMNS).checkpoint()
     return marts.mart_reconciliation(
         fact,
         marts.customer_summary(fact, raw.reviews),
@@ -391,6 +391,13 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(spark, refresh.raw_sources(spark, folder), _warehouse(spark, folder, "layers"))
 
 
+def stored_executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the layers and report the headline figures of the stored marts."""
+    wh = _warehouse(spark, folder, "layers")
+    refresh.full_refresh(spark, refresh.raw_sources(spark, folder), wh)
+    return refresh.stored_summary(spark, wh)
+
+
 def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the layers and export each mart as one headed CSV file."""
     wh = _warehouse(spark, folder, "layers")
@@ -538,6 +545,11 @@ def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.delivery_days_model(_clean(raw), _fact(raw), raw.customers)
 
 
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly units per category, with a back-test and eight weeks ahead."""
+    return forecast.category_demand_forecast(_fact(RawTables(spark, folder)))
+
+
 def category_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Categories each buyer has not bought, recommended from similar buyers."""
     return models.category_recommendations(_fact(RawTables(spark, folder)))

@@ -77,17 +77,19 @@ def monthly_cohort_retention(orders_clean: DataFrame, customers: DataFrame) -> D
 
 def buyer_rfm(fact: DataFrame) -> DataFrame:
     """Per buyer: days since last purchase (to the latest purchase overall),
-    distinct orders and revenue (lines with a NULL part skipped, 0 if none)."""
+    distinct orders and revenue (lines with a NULL part skipped, 0 if none).
+
+    Stored once per buyer: the latest purchase overall is then the maximum of these
+    rows, and sums of doubles stay the same wherever they are read again."""
     rows = fact.where(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
-    as_of = rows.agg(F.max("order_purchase_timestamp")).scalar()
     per_buyer = rows.groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("_last"),
         F.count_distinct("order_id").alias("frequency"),
         F.coalesce(F.sum(line_revenue()), F.lit(0.0)).alias("monetary"),
-    )
+    ).checkpoint()
     return per_buyer.select(
         F.col("customer_unique_id").alias("buyer_id"),
-        days_between(F.col("_last"), as_of).alias("recency_days"),
+        days_between(F.col("_last"), per_buyer.agg(F.max("_last")).scalar()).alias("recency_days"),
         "frequency",
         "monetary",
     )
@@ -100,9 +102,7 @@ def _score(levels: DataFrame, value: str, name: str, n) -> DataFrame:
 def rfm_segments(fact: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1 to 5 per buyer, by the share of
     buyers with a strictly worse value; ties get equal scores."""
-    # Materialised once: the ranks join back on the computed values, which must
-    # not change between evaluations (sums of doubles depend on addition order).
-    buyers = buyer_rfm(fact).checkpoint()
+    buyers = buyer_rfm(fact)
     n = buyers.agg(F.count(F.lit(1))).scalar()
     r = _score(value_levels(buyers, "recency_days", descending=True), "recency_days", "r_score", n)
     f = _score(value_levels(buyers, "frequency"), "frequency", "f_score", n)

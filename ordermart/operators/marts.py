@@ -12,6 +12,8 @@ order's reviews first and count every line once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ from ordermart.operators.facts import ORDERS_CONSOLIDATED_SQL
 
 UNCATEGORIZED = "uncategorized"
 
+# Columns of the fact table that the marts read.
+MART_COLUMNS = (
+    "order_id", "order_item_id", "price", "freight_value", "product_category_name",
+    "customer_unique_id", "customer_city", "customer_state", "seller_id", "seller_city", "seller_state",
+)
+
 
 def order_review_stats(reviews: DataFrame) -> DataFrame:
     """One row per reviewed order: review rows (repeats included), sum and count
@@ -196,25 +204,21 @@ def mart_reconciliation(
     """Line counts, units and revenue totals of the fact table and the marts, one
     row per metric; ``fanout_revenue`` is what review fan-out adds to revenue."""
 
-    def one(df: DataFrame, metric: str, value) -> DataFrame:
-        return df.agg(value.cast("double").alias("value")).select(F.lit(metric).alias("metric"), "value")
+    def totals(df: DataFrame, **values) -> DataFrame:
+        return df.agg(*[value.cast("double").alias(name) for name, value in values.items()])
 
-    fanout = customers_mart.select("total_revenue").unionByName(
-        products_mart.select((-F.col("total_revenue")).alias("total_revenue"))
+    revenue = F.sum("total_revenue")
+    parts = (
+        totals(fact, fact_rows=F.count(F.lit(1)), fact_revenue=F.sum(line_revenue())),
+        totals(products_mart, units_sold=F.sum("total_units_sold"), category_revenue=revenue),
+        totals(customers_mart, customer_revenue=revenue),
+        totals(sellers_mart, seller_revenue=revenue),
     )
-    parts = [
-        one(fact, "fact_rows", F.count(F.lit(1))),
-        one(products_mart, "units_sold", F.sum("total_units_sold")),
-        one(fact, "fact_revenue", F.sum(line_revenue())),
-        one(products_mart, "category_revenue", F.sum("total_revenue")),
-        one(customers_mart, "customer_revenue", F.sum("total_revenue")),
-        one(sellers_mart, "seller_revenue", F.sum("total_revenue")),
-        one(fanout, "fanout_revenue", F.sum("total_revenue")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # One row per table: the maximum of a column is its only value.
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    row = rows.agg(*[F.max(name).alias(name) for name in rows.columns])
+    row = row.withColumn("fanout_revenue", F.col("customer_revenue") - F.col("category_revenue"))
+    return row.unpivot([], row.columns, "metric", "value")
 
 
 # ---------------------------------------------------------------- DuckDB references

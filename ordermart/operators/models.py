@@ -2,12 +2,13 @@
 sentiment, delivery time and category recommendations.
 
 Training and scoring are distributed Spark ML stages. Only model parameters
-reach the driver (k centres, coefficients, tree ensembles), never the rows.
+reach the driver (centres, coefficients), never the rows.
 Held-out rows are chosen by a rule on the id (last hex digit 0), so the split is
 fixed and repeatable."""
 
 from __future__ import annotations
 
+import math
 import sys
 import uuid
 
@@ -15,10 +16,9 @@ from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +51,9 @@ def holdout_flag(id_column: str) -> F.Column:
 
 # ------------------------------------------------------------------ segments
 
+# Centres that move less than this, in standard deviations, have settled.
+SETTLED = 1e-7
+
 
 def _standardised(df: DataFrame, columns: list[str]) -> DataFrame:
     stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in columns], *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).first()
@@ -72,37 +75,38 @@ def _nearest(centres: list[list[float]], features: list[str]) -> tuple[F.Column,
     return segment, best
 
 
-def buyer_segments_kmeans(fact: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 30) -> DataFrame:
-    """Five buyer segments on standardised recency, frequency and log spend.
+def buyer_segments_kmeans(fact: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """``k`` buyer segments on standardised recency, frequency and log spend.
 
-    Spark's k-means (k-means|| start) gives the first centres; Lloyd rounds
-    then alternate "centre = mean of its buyers" and "buyer to nearest centre"
-    as distributed aggregations until no buyer moves, so the final centres are
-    exactly the means of their segments. Only the k centres reach the driver."""
+    Spark's k-means gives the first centres. Rounds of "buyer to nearest centre"
+    and "centre = mean of its buyers" follow until no centre moves; every round
+    lowers the total squared distance, so they end. A centre without buyers, or a
+    missing one, starts anew at the buyer farthest from all centres. Only the
+    centres reach the driver."""
     buyers = buyer_rfm(fact).withColumn("log_spend", F.log1p("monetary"))
     raw = ["recency_days", "frequency", "log_spend"]
     z = [f"z_{c}" for c in raw]
     data = _standardised(buyers, raw).select("buyer_id", *z).checkpoint()
+    if data.isEmpty():
+        return data.select("buyer_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     vectors = VectorAssembler(inputCols=z, outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = None
-    for _ in range(max_rounds):
+    while True:
         segment, distance = _nearest(centres, z)
-        current = data.select("buyer_id", *z, segment.alias("segment"), distance.alias("distance")).checkpoint()
-        if assigned is not None:
-            moved = current.alias("c").join(assigned.alias("p"), "buyer_id").where(
-                F.col("c.segment") != F.col("p.segment")
-            ).limit(1).count()
-            if moved == 0:
-                assigned = current
-                break
-        assigned = current
-        means = {r["segment"]: [r[f"m_{c}"] for c in z] for r in assigned.groupBy("segment").agg(
-            *[F.avg(c).alias(f"m_{c}") for c in z]
-        ).collect()}
-        centres = [means.get(i, centres[i]) for i in range(len(centres))]
-    return assigned.select("buyer_id", F.col("segment").cast("int").alias("segment"), "distance")
+        placed = data.select("buyer_id", *z, segment.alias("segment"), distance.alias("distance"))
+        found = placed.groupBy("segment").agg(
+            *[F.avg(c).alias(c) for c in z], F.max("distance").alias("reach"), F.max_by(F.array(*z), "distance").alias("farthest")
+        ).orderBy("segment").collect()
+        means = [[r[c] for c in z] for r in found]
+        outlier = max(found, key=lambda r: r["reach"])
+        if len(means) < k and outlier["reach"] > SETTLED:
+            means.append(outlier["farthest"])
+        elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= SETTLED:
+            own = F.element_at(F.array(*[F.array(*map(F.lit, m)) for m in means]), F.col("segment") + 1)
+            exact = F.sqrt(sum((F.col(c) - own[i]) ** 2 for i, c in enumerate(z)))
+            return placed.select("buyer_id", "segment", exact.alias("distance"))
+        centres = means
 
 
 # ------------------------------------------------------------------ low review risk
@@ -171,7 +175,7 @@ def low_review_risk_model(orders_clean: DataFrame, fact: DataFrame, customers: D
 
 def review_sentiment_model(reviews: DataFrame, num_features: int = 1 << 18) -> DataFrame:
     """Probability that a review message is negative (score 1-2 versus 4-5)
-    from its text alone: folded text, word and word-pair hashing, IDF weights
+    from its text alone: folded text, word hashing, IDF weights
     and logistic regression, trained on non-held-out reviews."""
     score = valid_score_text("review_score")
     rows = (
@@ -196,22 +200,46 @@ def review_sentiment_model(reviews: DataFrame, num_features: int = 1 << 18) -> D
 # ------------------------------------------------------------------ delivery days
 
 
+def _usual_days(data: DataFrame, keys: list[str], name: str, weight: float = 20.0) -> DataFrame:
+    """Add the mean delivery time of the past orders with the same ``keys``, drawn
+    towards the mean of all past orders as if ``weight`` more orders had it."""
+    past = data.where("past")
+    overall = past.agg(F.coalesce(F.avg("actual_days"), F.lit(0.0))).scalar()
+    known = past.groupBy(*keys).agg(F.sum("actual_days").alias("_days"), F.count("actual_days").alias("_orders"))
+    mean = (F.coalesce("_days", F.lit(0.0)) + weight * overall) / (F.coalesce("_orders", F.lit(0)) + weight)
+    return data.join(known, keys, "left").withColumn(name, mean).drop("_days", "_orders")
+
+
 def delivery_days_model(orders_clean: DataFrame, fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Predicted days from purchase to delivery for delivered orders, from the
-    seller, buyer location, products, freight and promised date; gradient
-    boosted regression trees trained on non-held-out orders. Returns the actual
-    days beside the prediction so error can be measured on held-out orders."""
-    orders = delivered_orders(orders_clean)
-    feats, numeric = _order_features(orders, fact, customers)
+    usual time of the seller and of the route between the two states, products,
+    freight and promised date. Returns the actual days beside the prediction so
+    error can be measured on held-out orders.
+
+    Half of the training orders give the usual times and the other half fit a
+    linear model on them, so no order explains itself. Its L1 penalty lies at the
+    level that chance reaches: an input that tells nothing gets no weight, and
+    with no telling input at all the prediction is the mean."""
+    feats, numeric = _order_features(delivered_orders(orders_clean), fact, customers)
+    sellers = fact.groupBy("order_id").agg(F.min(F.struct("seller_id", "seller_state")).alias("s")).select("order_id", "s.*")
+    data = (
+        feats.join(sellers, "order_id", "left")
+        .fillna("unknown", ["seller_id", "seller_state"])
+        .withColumn("holdout", holdout_flag("order_id"))
+        .withColumn("past", ~F.col("holdout") & (F.xxhash64("order_id") % 2 == 0))
+        .checkpoint()
+    )
+    data = _usual_days(_usual_days(data, ["seller_id"], "seller_days"), ["seller_state", "state"], "route_days")
     inputs = [c for c in numeric if c not in ("actual_days", "delay_days", "late_flag", "handoff_days")]
-    data = feats.withColumn("holdout", holdout_flag("order_id")).checkpoint()
+    inputs += ["seller_days", "route_days"]
+    fitted = data.where(~F.col("holdout") & ~F.col("past"))
+    spread, orders = fitted.agg(F.coalesce(F.stddev("actual_days"), F.lit(0.0)), F.count(F.lit(1))).first()
+    chance = spread * math.sqrt(2 * math.log(len(inputs)) / max(orders, 1))
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="state", outputCol="state_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["state_idx"], outputCols=["state_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*inputs, "state_vec"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="actual_days", maxIter=40, maxDepth=5, seed=13),
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="actual_days", elasticNetParam=1.0, regParam=chance),
     ])
-    model = pipeline.fit(data.where(~F.col("holdout")))
+    model = _persisted(pipeline.fit(fitted), data.sparkSession)
     return model.transform(data).select(
         "order_id", "holdout", "actual_days", F.col("prediction").alias("predicted_days")
     )
@@ -220,43 +248,42 @@ def delivery_days_model(orders_clean: DataFrame, fact: DataFrame, customers: Dat
 # ------------------------------------------------------------------ category recommendations
 
 
-def category_recommendations(fact: DataFrame, k: int = 5, rank: int = 10, seed: int = 5) -> DataFrame:
+def category_recommendations(fact: DataFrame, k: int = 5, weight: float = 20.0) -> DataFrame:
     """Up to ``k`` categories per buyer that the buyer has not bought, ranked by
-    implicit-feedback ALS over (buyer, category, orders) counts.
+    how likely buyers of the same categories are to buy them.
 
-    Buyers get dense integer ids with ``zipWithIndex`` (a distributed pass; no
-    buyer list is gathered on the driver); categories, bounded by the catalogue,
-    are indexed by ``StringIndexer``."""
-    spark = fact.sparkSession
-    bought = (
+    The likelihood of one category given another is drawn towards its overall
+    share as if ``weight`` more buyers had bought by it, so rare pairs do not win
+    by chance. Scores depend only on the set of categories bought: they are
+    computed once per distinct set and joined to the buyers with that set."""
+    buyers = (
         fact.where(F.col("customer_unique_id").isNotNull())
-        .select(F.col("customer_unique_id").alias("buyer_id"), category_column().alias("category"), "order_id")
-        .groupBy("buyer_id", "category")
-        .agg(F.count_distinct("order_id").cast("float").alias("orders"))
+        .groupBy(F.col("customer_unique_id").alias("buyer_id"))
+        .agg(F.sort_array(F.collect_set(category_column())).alias("bought"))
+        .checkpoint()
     )
-    buyers = bought.select("buyer_id").distinct()
-    ids = spark.createDataFrame(
-        buyers.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))), "buyer_id string, user int"
-    ).checkpoint()
-    indexer = StringIndexer(inputCol="category", outputCol="item_d").fit(bought)
-    ratings = indexer.transform(bought.join(ids, "buyer_id")).withColumn("item", F.col("item_d").cast("int"))
-    als = ALS(userCol="user", itemCol="item", ratingCol="orders", implicitPrefs=True, rank=rank, maxIter=10,
-              regParam=0.05, seed=seed, coldStartStrategy="drop", nonnegative=True)
-    model = als.fit(ratings)
-    n_items = len(indexer.labels)
-    # Every category is scored per buyer (bounded by the catalogue), so removing
-    # bought ones can never leave a buyer short of k when k are available.
-    recs = model.recommendForAllUsers(n_items).select("user", F.explode("recommendations").alias("r"))
-    labels = spark.createDataFrame(list(enumerate(indexer.labels)), "item int, category string")
-    candidates = (
-        recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-        .join(F.broadcast(labels), "item")
-        .join(ids, "user")
-        .join(bought.select("buyer_id", "category"), ["buyer_id", "category"], "left_anti")
+    sets = buyers.groupBy("bought").agg(F.count(F.lit(1)).alias("buyers"))
+    both = (
+        sets.select("bought", "buyers", F.explode("bought").alias("given"))
+        .select("given", "buyers", F.explode("bought").alias("category"))
+        .groupBy("given", "category").agg(F.sum("buyers").alias("both"))
+        .checkpoint()
+    )
+    alone = both.where("given = category")
+    total = buyers.agg(F.count(F.lit(1))).scalar()
+    likely = (
+        both.where("given != category")
+        .join(alone.select("given", F.col("both").alias("of_given")), "given")
+        .join(alone.select("category", (F.col("both") / total).alias("share")), "category")
+        .select("given", "category", ((F.col("both") + weight * F.col("share")) / (F.col("of_given") + weight)).alias("likely"))
     )
-    by_buyer = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "category")
-    return (
-        candidates.withColumn("rank", F.row_number().over(by_buyer))
+    by_set = Window.partitionBy("bought").orderBy(F.desc("score"), "category")
+    best = (
+        sets.select("bought", F.explode("bought").alias("given"))
+        .join(likely, "given")
+        .where(~F.array_contains("bought", F.col("category")))
+        .groupBy("bought", "category").agg(F.sum("likely").alias("score"))
+        .withColumn("rank", F.row_number().over(by_set))
         .where(F.col("rank") <= k)
-        .select("buyer_id", "category", F.col("score").cast("double").alias("score"), F.col("rank").cast("int"))
     )
+    return buyers.join(best, "bought").select("buyer_id", "category", "score", "rank")

@@ -6,11 +6,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.functions.columns import month_text
-from ordermart.operators import facts, marts, quality
+from ordermart.operators import facts, marts, quality, reports
 from ordermart.operators.clean import clean_orders
 from ordermart.sources.export import csv_export_file
 from ordermart.sources.raw import BRONZE_NAMES, read_raw
@@ -52,6 +54,28 @@ def bronze_ingest(sources: Mapping[str, DataFrame], warehouse: Warehouse, at: st
     return counts
 
 
+def control_totals(df: DataFrame) -> DataFrame:
+    """One row: rows, NULLs over all columns, and characters over all text columns."""
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+
+    def total(values):
+        return F.coalesce(F.sum(sum(values, F.lit(0).cast("bigint"))), F.lit(0))
+
+    return df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        total([F.col(name).isNull().cast("bigint") for name in df.columns]).alias("null_values"),
+        total([F.coalesce(F.length(name), F.lit(0)) for name in texts]).alias("text_characters"),
+    )
+
+
+def csv_bronze_ingest(spark: SparkSession, folder: str, warehouse: Warehouse, at: str | None = None) -> DataFrame:
+    """Land the seven sources from the headed CSV exports in ``folder`` and return the
+    control totals of every stored table, to hold against those of the exporting system."""
+    landed = bronze_ingest(raw_sources(spark, folder, "csv"), warehouse, at)
+    totals = [control_totals(read_bronze(spark, warehouse, name)).select(F.lit(name).alias("table_name"), "*") for name, _ in landed]
+    return reduce(DataFrame.unionByName, totals)
+
+
 def read_bronze(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:
     """A bronze table without its ingestion stamp."""
     return drop_audit_column(table_scan(spark, warehouse.path("bronze", name), warehouse.fmt))
@@ -86,6 +110,11 @@ def gold_refresh(spark: SparkSession, warehouse: Warehouse) -> list[tuple[str, i
     ]
 
 
+def stored_summary(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The headline figures of the stored marts, without computing them again."""
+    return reports.executive_summary(*[table_scan(spark, warehouse.path("gold", name), warehouse.fmt) for name in GOLD_TABLES])
+
+
 @dataclass
 class RefreshRun:
     """Outcome of a full refresh: rows written per layer and table, and the

@@ -60,12 +60,18 @@ BRONZE_NAMES: dict[str, str] = {
 }
 
 
+# How CSV exports are read. Spark takes text equal to nullValue as NULL, quoted or not,
+# so that is set to a control character that no export holds.
+EXPORT_OPTIONS = {"multiLine": "true", "escape": '"', "nullValue": "\x00", "emptyValue": ""}
+
+
 def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read raw source ``name`` (``<folder>/<name>.<fmt>``) with its declared schema.
 
-    CSV files have a header and may hold quoted line breaks."""
+    CSV files have a header and may hold quoted line breaks; an empty field is NULL
+    and a quoted empty one is empty text."""
     if fmt == "csv":
-        return csv_scan(spark, f"{folder}/{name}.csv", RAW_SCHEMAS[name], {"multiLine": "true", "escape": '"'})
+        return csv_scan(spark, f"{folder}/{name}.csv", RAW_SCHEMAS[name], EXPORT_OPTIONS)
     return spark.read.schema(RAW_SCHEMAS[name]).format(fmt).load(f"{folder}/{name}.{fmt}")
 
 

@@ -26,12 +26,12 @@ def test_streams_read_files_and_folders_alike(spark, small, tmp_path, name):
         feeds.feed_stream(spark, f"{tmp_path}/nothing", name)
 
 
-def test_csv_sources_keep_headers_out_and_line_breaks_in(spark, tmp_path):
+def test_csv_sources_keep_headers_out_and_every_value(spark, tmp_path):
     names = [field.name for field in spark.createDataFrame([], RAW_SCHEMAS["reviews"]).schema]
-    row = ["r1", "o1", "5", "title", 'two\nlines, ""quoted""', "2018-01-01 00:00:00", "2018-01-02 00:00:00"]
-    (tmp_path / "reviews.csv").write_text(",".join(names) + "\n" + ",".join(f'"{value}"' for value in row) + "\n")
+    row = '"r1",o1,"5", title \\ ,"two\r\nlines, ""quoted""","",'
+    (tmp_path / "reviews.csv").write_bytes(f"{','.join(names)}\n{row}\n".encode())
     (found,) = read_raw(spark, str(tmp_path), "reviews", "csv").collect()
-    assert found["review_id"] == "r1" and found["review_comment_message"] == 'two\nlines, "quoted"'
+    assert tuple(found) == ("r1", "o1", "5", " title \\ ", 'two\r\nlines, "quoted"', "", None)
 
 
 def test_overwriting_a_table_that_is_read_is_refused(spark, tmp_path):

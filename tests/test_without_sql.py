@@ -3,12 +3,15 @@ Python, exact round trips, stated error bounds or held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_dir, duck, rows_of, same_rows, sql_rows
 from ordermart import jobs
 from ordermart.functions.columns import MILESTONES, valid_score_text
-from ordermart.operators import changes, facts
+from ordermart.operators import changes, facts, models, reports
 from ordermart.operators.marts import category_column
 from ordermart.plans import incremental, refresh
 from ordermart.sources.keyed import KeyedTable
@@ -240,11 +243,58 @@ def test_guarded_refresh_rebuilds_only_from_rows_that_pass(spark, small, tmp_pat
     assert {name: rows_of(spark.read.parquet(warehouse.path("gold", name))) for name in refresh.GOLD_TABLES} == stored
 
 
-def test_kmeans_laws(spark, small):
-    seg = jobs.buyer_segments_kmeans(spark, small)
-    rows = seg.collect()
-    assert {r.segment for r in rows} == set(range(5))
-    assert all(r.distance >= 0 for r in rows)
+def test_segment_centres_are_means_and_nearest(spark, small):
+    found = {r.buyer_id: r for r in jobs.buyer_segments_kmeans(spark, small).collect()}
+    buyers = jobs.rfm_segments(spark, small).collect()
+    assert len(found) == len(buyers)
+    raw = np.array([[b.recency_days, b.frequency, math.log1p(b.monetary)] for b in buyers], dtype=float)
+    spread = raw.std(axis=0)
+    points = (raw - raw.mean(axis=0)) / np.where(spread > 0, spread, 1)
+    segment = np.array([found[b.buyer_id].segment for b in buyers])
+    assert set(segment) == set(range(5))
+    centres = np.array([points[segment == i].mean(axis=0) for i in range(5)])
+    distances = np.linalg.norm(points[:, None] - centres, axis=2)
+    own = distances[np.arange(len(points)), segment]
+    assert np.allclose(own, [found[b.buyer_id].distance for b in buyers], atol=1e-6)
+    assert (own <= distances.min(axis=1) + 1e-6).all()
+
+
+def _held_out_error(scored):
+    """Squared error of the predictions on held-out orders, as a share of that of the training mean."""
+    rows = scored.collect()
+    mean = np.mean([r.actual_days for r in rows if not r.holdout])
+    held = np.array([(r.actual_days, r.predicted_days) for r in rows if r.holdout])
+    return ((held[:, 0] - held[:, 1]) ** 2).sum() / ((held[:, 0] - mean) ** 2).sum()
+
+
+def test_delivery_days_follow_sellers_and_ignore_noise(spark):
+    """These orders' times depend on nothing that is known; a second set is made to depend on the seller."""
+    folder = data_dir("sf0.01")
+    assert _held_out_error(jobs.delivery_days_model(spark, folder)) < 1.02
+    raw = RawTables(spark, folder)
+    fact = jobs.orders_consolidated(spark, folder)
+    seller = fact.groupBy("order_id").agg(F.min("seller_id").alias("seller"))
+    days = F.coalesce(F.xxhash64("seller") % 10, F.lit(0)) + 15
+    orders = jobs.clean_orders(spark, folder).join(seller, "order_id", "left").withColumn(
+        "order_delivered_customer_date", F.col("order_purchase_timestamp") + F.make_dt_interval(days.cast("int"))).drop("seller")
+    assert _held_out_error(models.delivery_days_model(orders, fact, raw.customers)) < 0.6
+
+
+def test_forecast_beats_repeating_the_last_week(spark):
+    folder = data_dir("sf0.01")
+    rows = jobs.category_demand_forecast(spark, folder).collect()
+    sold = Counter()
+    for r in jobs.orders_consolidated(spark, folder).where("order_purchase_timestamp IS NOT NULL").select(
+            category_column().alias("c"), F.to_date(F.date_trunc("week", "order_purchase_timestamp")).alias("w")).collect():
+        sold[r.c, r.w] += 1
+    latest, week = max(w for _, w in sold), dt.timedelta(days=7)
+    past = [r for r in rows if r.week_start < latest]
+    assert {(r.category, r.week_start) for r in rows} == {
+        (c, latest + i * week) for c in {c for c, w in sold if w < latest - 8 * week} for i in range(-8, 8)}
+    assert all(r.actual_units == sold[r.category, r.week_start] for r in past)
+    assert all(r.actual_units is None for r in rows if r.week_start >= latest) and min(r.forecast_units for r in rows) >= 0
+    error = sum((r.forecast_units - r.actual_units) ** 2 for r in past)
+    assert error <= sum((sold[r.category, latest - 9 * week] - r.actual_units) ** 2 for r in past)
 
 
 def test_sentiment_model_separates_held_out_reviews(spark):
@@ -271,3 +321,25 @@ def test_recommendations_exclude_bought_categories(spark, small):
         F.col("customer_unique_id").alias("buyer_id"), category_column().alias("category")).distinct()
     assert recs.join(bought, ["buyer_id", "category"]).count() == 0
     assert recs.groupBy("buyer_id").count().where("count > 5").count() == 0
+
+
+def test_recommendations_beat_popularity_where_tastes_differ(spark):
+    """Made-up buyers of two tastes; one category of each buyer is hidden and asked for."""
+    draw, lines, hidden = random.Random(3), [], {}
+    for buyer in range(600):
+        taste = 0 if buyer % 3 else 10
+        bought = draw.sample(range(taste, taste + 10), 4)
+        hidden[str(buyer)] = f"c{bought.pop()}"
+        lines += [(str(buyer), f"c{category}") for category in bought]
+    fact = spark.createDataFrame(lines, "customer_unique_id string, product_category_name string")
+    hits = sum(hidden[r.buyer_id] == r.category for r in models.category_recommendations(fact).collect())
+    owned = defaultdict(set)
+    for buyer, category in lines:
+        owned[buyer].add(category)
+    popular = [category for category, _ in Counter(category for _, category in lines).most_common()]
+    plain = sum(hidden[b] in [c for c in popular if c not in owned[b]][:5] for b in owned)
+    assert hits > 1.2 * plain
+
+
+def test_stored_summary_equals_the_computed_one(spark, small):
+    assert_same_rows(jobs.stored_executive_summary(spark, small), small, reports.EXECUTIVE_SUMMARY_SQL)
