@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.llm.ngram_join import similar_groups
 from ordermart.llm.packing import pack_documents
@@ -20,16 +21,21 @@ from ordermart.llm.toxicity import score_toxicity, train_toxicity
 from ordermart.sources.tables import shared_root
 
 
+def _beside_text(docs: DataFrame) -> DataFrame:
+    """Texts to score, and whole documents in one column, where no name clashes with those of scores."""
+    return docs.select("text", F.struct("*").alias("document"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = train_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return score_quality(docs.withColumn("scored_text", docs["text"]), "scored_text", model).where("predicted = 1").select(docs.columns)
+    return score_quality(_beside_text(docs), "text", model).where("predicted = 1").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
     model = train_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs.withColumn("scored_text", docs["text"]), "scored_text", model).where("predicted = 0").select(docs.columns)
+    return score_toxicity(_beside_text(docs), "text", model).where("predicted = 0").select("document.*")
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +46,9 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages that occur more than once out of the texts; documents without any text left go."""
-    return without_repeats(docs).where("n_removed = 0 OR trim(text) != ''").select(docs.columns)
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("document")
+    left = without_repeats(docs.select("doc_id", "text", others)).where("n_removed = 0 OR trim(text) != ''")
+    return left.select("text", "document.*").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,17 +175,17 @@ def pack_pieces(pieces: DataFrame, key: str, limit: int = SEQUENCE_TOKENS) -> Da
     groups = pieces.where(F.col("length") < limit).count() // GROUP_PIECES + 1
     schema = pieces.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema
 
-    def place(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values([key, "piece"], kind="stable", ignore_index=True)
+    def place(group: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(key, "ascending"), ("piece", "ascending")])
         sizes = rows["length"].to_numpy()
-        number, offset = np.zeros(len(rows), dtype=np.int64), np.zeros(len(rows), dtype=np.int64)
+        number, offset = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
         for at, sequence in enumerate(pack(sizes, limit)):
-            number[sequence] = at * groups + group[0]
+            number[sequence] = at * groups + group[0].as_py()
             offset[sequence] = np.cumsum([0, *sizes[sequence[:-1]]])
-        return rows.assign(sequence_id=number, offset=offset).drop(columns="packing_group")
+        return rows.drop_columns("packing_group").append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
 
     short = pieces.where(F.col("length") < limit).withColumn("packing_group", F.pmod(F.xxhash64(key, "piece"), F.lit(groups)))
-    packed = short.groupBy("packing_group").applyInPandas(place, schema)
+    packed = short.groupBy("packing_group").applyInArrow(place, schema)
     whole = pieces.where(F.col("length") >= limit).withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     return packed.unionByName(whole)
 

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from ordermart.llm.phrases import REPEAT_BYTES, parse
 from ordermart.llm.tables import read_table, stored
 
 SLICE_BYTES = 1_000_000
+#: What the report tells about a document.
+REPORT = pa.schema({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string()})
 
 
 def _slices(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
@@ -137,30 +140,38 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` with their repeated passages cut from ``text``, and ``n_removed``: how many bytes went.
 
     Every copy of a passage goes. Bytes left over from a character that was cut go too.
+    A column ``n_removed`` is replaced; others, whatever their names, stay as they are.
     """
-    found = repeated_passages(documents)
-    schema = found.drop("phrases", "starts").withColumn("n_removed", F.lit(0).cast("long")).schema
+    others = [name for name in documents.columns if name not in ("text", "n_removed")]
+    found = repeated_passages(documents.select("doc_id", "text", F.struct(*others).alias("others")))
+    found = found.select("others", "phrases", "starts", "text")
+    schema = found.select("others", "text", F.lit(0).cast("long").alias("n_removed")).schema
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = [_left(phrases, starts, text.encode("utf-8", "surrogatepass")) for text, phrases, starts in zip(batch["text"], batch["phrases"], batch["starts"], strict=True)]
-            texts = [text if not removed else kept.decode("utf-8", "ignore") for text, (kept, removed, _) in zip(batch["text"], left, strict=True)]
-            yield batch.drop(columns=["phrases", "starts"]).assign(text=texts, n_removed=[removed for _, removed, _ in left])
+            texts, removed = [], []
+            for phrases, starts, text in zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True):
+                kept, size, _ = _left(phrases, starts, text.encode("utf-8", "surrogatepass"))
+                texts.append(kept.decode("utf-8", "ignore") if size else text)
+                removed.append(size)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], schema.names)
 
-    return found.mapInPandas(cut, schema)
+    return found.mapInArrow(cut, schema).select("others.*", "text", "n_removed")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages does to every document of ``folder``, with a digest of the bytes left."""
     found = repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
 
-    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, phrases, starts in zip(batch["text"], batch["phrases"], batch["starts"], strict=True):
+            for text, phrases, starts in zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True):
                 data = text.encode("utf-8", "surrogatepass")
                 kept, removed, runs = _left(phrases, starts, data)
-                rows.append((len(data), removed, runs, hashlib.sha256(kept).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"]).assign(doc_id=batch["doc_id"].to_numpy())
+                rows.append({"n_bytes": len(data), "n_removed": removed, "n_spans": runs, "kept_sha256": hashlib.sha256(kept).hexdigest()})
+            counts = pa.RecordBatch.from_pylist(rows, REPORT)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *counts.columns], ["doc_id", *REPORT.names])
 
-    return found.mapInPandas(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    fields = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return found.select("doc_id", "text", "phrases", "starts").mapInArrow(report, fields)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ordermart.sources.tables import shared_root
 
@@ -50,20 +52,17 @@ def map_texts(df: DataFrame, column: str, function: Callable[[list[str]], Iterab
 
     ``function`` gets lists of whole texts and yields one tuple per text; ``fields``
     names and types its values in Spark's schema notation. Fields replace columns of
-    the same name.
+    the same name; other columns pass through unchanged.
     """
-    from pyspark.sql.types import StructType
-
     added = StructType.fromDDL(fields)
     kept = [name for name in df.columns if name != column and name not in added.names]
     schema = StructType([df.schema[name] for name in kept] + added.fields)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = to_arrow_schema(added).types
         for batch in batches:
-            values = [value for part in text_slices(batch[column].tolist()) for value in function(part)]
-            out = batch[kept].reset_index(drop=True)
-            for place, name in enumerate(added.names):
-                out[name] = pd.Series([value[place] for value in values], dtype=object)
-            yield out
+            values = [value for part in text_slices(batch.column(len(kept)).to_pylist()) for value in function(part)]
+            new = [pa.array([value[place] for value in values], kind) for place, kind in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *new], schema.names)
 
-    return df.select(*kept, column).mapInPandas(run, schema)
+    return df.select(*kept, column).mapInArrow(run, schema)

@@ -91,8 +91,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         try:
             for batch in batches:
                 rows = []
-                numbers = batch[["page_id", "refers_to"]].astype("Int64")
-                for page, first, url, html, digest in zip(numbers["page_id"], numbers["refers_to"], batch["url"], batch["html"], batch["payload_digest"], strict=True):
+                for page, first, url, html, digest in zip(batch["page_id"], batch["refers_to"], batch["url"], batch["html"], batch["payload_digest"], strict=True):
                     if out is None or offset >= ARCHIVE_BYTES:
                         if out is not None:
                             out.close()
@@ -103,13 +102,15 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     out.write(record)
                     rows.append((page, url, digest, "response" if first is None else "revisit", first, name, offset, len(record)))
                     offset += len(record)
-                frame = pd.DataFrame(rows, columns=["page_id", "url", "payload_digest", "record_type", "refers_to", "archive", "offset", "length"])
+                frame = pd.DataFrame(rows, columns=["page_id", "url", "payload_digest", "record_type", "refers_to", "archive", "offset", "length"], dtype=object)
                 yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
         finally:
             if out is not None:
                 out.close()
 
-    return stored(marked.select("page_id", "url", "html", "payload_digest", "refers_to").mapInPandas(write, INDEX))
+    # As text, since pandas rounds large numbers in columns with missing ones.
+    numbers = [F.col(name).cast("string").alias(name) for name in ("page_id", "refers_to")]
+    return stored(marked.select("url", "html", "payload_digest", *numbers).mapInPandas(write, INDEX))
 
 
 def _parse(member: bytes) -> tuple:
@@ -151,7 +152,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 with system.open_input_file(f"{root}/{run['archive'].iloc[0]}") as file:
                     data = file.read_at(int(run["offset"].iloc[-1] + run["length"].iloc[-1]) - start, start)
                 found = [_parse(data[offset - start : offset - start + length]) for offset, length in zip(run["offset"], run["length"], strict=True)]
-                frame = pd.DataFrame(found, columns=["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
+                frame = pd.DataFrame(found, columns=["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"], dtype=object)
                 yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     places = index.select("archive", "offset", "length")

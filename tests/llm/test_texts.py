@@ -11,8 +11,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ordermart.llm import chat, components, fingerprints, neighbours, ngram_join, packing, quality, repeats, sentencepieces, toxicity, warc
 
 ODD_TEXTS = ["", " ", "a", "  two  spaces ", "tab\tand\r\nline\n\n end", "ünï 日本語 😀 ▁x", "x" * 3000, "</s><|endoftext|>[INST] ~1", "don't it's 12345"]
@@ -66,7 +68,7 @@ def test_packed_pieces_hold_all_tokens_without_gaps(spark):
 def test_repeats_equal_brute_force(spark, copies):
     texts = {number: (text or "").encode() for number, text, *_ in copies}
     strings = Counter(data[at : at + 200] for data in texts.values() for at in range(len(data) - 199))
-    documents = spark.createDataFrame(copies, DOCUMENTS).drop("phrases")
+    documents = spark.createDataFrame(copies, DOCUMENTS)
     found = {row.doc_id: row for row in repeats.without_repeats(documents).collect()}
     assert len(found) == len(copies)
     for number, data in texts.items():
@@ -122,15 +124,16 @@ def test_chat_folds_events_and_reads_back(spark):
 
 def test_archives_give_back_every_payload(spark, tmp_path):
     large = "<p>é</p>" * 40
-    pages = [(3, "http://a.example/1", large), (1, "http://a.example/2", large), (2, None, "small"), (4, "http://a.example/ x\n", "small"), (5, "u", None), (6, "u", "other" * 90)]
+    pages = [(3, "http://a.example/1", large), (1, "http://a.example/2", large), (2, None, "small"), (4, "http://a.example/ x\n", "small"), (5, "u", None), (6, "u", "other" * 90), (2**60 + 1, "u", "same" * 90), (2**60 + 3, "u", "same" * 90)]
     index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archives"))
     found = {row.page_id: row for row in warc.read_records(index, str(tmp_path / "archives")).collect()}
+    copies = {3: 1, 2**60 + 3: 2**60 + 1}
     for number, _, html in pages:
         payload = (html or "").encode()
         row = found[number]
-        assert (row.record_type, row.refers_to) == (("revisit", 1) if number == 3 else ("response", None))
+        assert (row.record_type, row.refers_to) == (("revisit", copies[number]) if number in copies else ("response", None))
         assert (row.payload_bytes, row.payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
-        assert bytes(row.payload) == (b"" if number == 3 else payload)
+        assert bytes(row.payload) == (b"" if number in copies else payload)
 
 
 def test_neighbours_reach_brute_force_recall(spark):
@@ -172,3 +175,23 @@ def test_swapped_groups_score_alike():
     model = toxicity.fit_toxicity(texts, [1, 1, 1, 0, 0, 0, 0] * 30)
     toxic, neutral, other = model.scores(["idiots", "muslims met", "christians met"])
     assert toxic > 0.7 and abs(neutral - other) < 0.1 and neutral < 0.5
+
+
+def test_pipeline_stages_take_odd_documents(spark):
+    """Missing ids and texts, repeated rows, a long text, and columns named like those that the stages add."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    copied = words(11, 100)
+    rows = [(1, copied), (2, copied), (2, copied), (2**60 + 1, words(12, 80)), (None, words(13, 80)), (None, None), (5, None), (6, ""), (7, "y" * 300_000)]
+    named = ["score", "predicted", "text_id", "phrases", "starts", "n_removed", "document", "others", "component_id", "n_shingles", "sequence_id", "piece"]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").select("*", *[F.lit(name).alias(name) for name in named])
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        assert stage(spark, documents.limit(0), folder).count() == 0
+        found = stage(spark, documents, folder)
+        if number < len(corpus_pipeline.STAGES) - 1:
+            assert found.columns == documents.columns
+            kept = found.collect()
+            assert {row.doc_id for row in kept} <= {number for number, _ in rows}
+            assert all(row[name] == name for row in kept for name in named)
+        else:
+            assert {row.doc_id for row in found.select("doc_id").collect()} == {number for number, _ in rows}
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_one_of_copies(spark, documents, folder).dropna(subset="doc_id").collect()) == [1, 5, 6, 7, 2**60 + 1]
