@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
 from array import array
 from collections.abc import Iterator, Sequence
 
@@ -79,7 +78,7 @@ def cut_points(tokens: int, limit: int = SEQUENCE_TOKENS) -> list[int]:
 
 
 def token_pieces(df: DataFrame, key: str, column: str, definition: str) -> DataFrame:
-    """Pieces of every text, ended by `END_ID`: key, piece, start, length and the CRC-32 of the packed ids.
+    """Pieces of every text, ended by `END_ID`: key, piece, start, length and ``ids``, see `TextTokens.packed_ids`.
 
     A missing text counts as empty and gives one piece with the end id alone.
     """
@@ -90,11 +89,11 @@ def token_pieces(df: DataFrame, key: str, column: str, definition: str) -> DataF
             ids = tokens.packed_ids(text) + END_ID.to_bytes(4, "little")
             cuts = [*cut_points(len(ids) // 4), len(ids) // 4]
             yield ([
-                {"piece": place, "start": start, "length": end - start, "ids_crc32": zlib.crc32(ids[4 * start : 4 * end])}
+                {"piece": place, "start": start, "length": end - start, "ids": ids[4 * start : 4 * end]}
                 for place, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
             ],)
 
-    fields = "pieces array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
+    fields = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
     return map_texts(df.select(key, column), column, pieces, fields).select(key, F.inline("pieces"))
 
 
@@ -170,33 +169,40 @@ def pack_pieces(pieces: DataFrame, key: str, limit: int = SEQUENCE_TOKENS) -> Da
     """``pieces`` with the ``sequence_id`` each goes to and its ``offset`` there; no row is lost or changed.
 
     Pieces of different groups never share a sequence, so each group may leave one
-    sequence partly filled.
+    sequence partly filled. Only lengths are sent to the tasks that pack; the places found
+    are then joined to the stored pieces.
     """
+    columns = pieces.columns
+    pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
     groups = pieces.where(F.col("length") < limit).count() // GROUP_PIECES + 1
-    schema = pieces.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema
 
     def place(group: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(key, "ascending"), ("piece", "ascending")])
+        rows = rows.sort_by([(key, "ascending"), ("piece", "ascending"), ("piece_id", "ascending")])
         sizes = rows["length"].to_numpy()
         number, offset = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
         for at, sequence in enumerate(pack(sizes, limit)):
             number[sequence] = at * groups + group[0].as_py()
             offset[sequence] = np.cumsum([0, *sizes[sequence[:-1]]])
-        return rows.drop_columns("packing_group").append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
+        return pa.table({"piece_id": rows["piece_id"], "sequence_id": number, "offset": offset})
 
-    short = pieces.where(F.col("length") < limit).withColumn("packing_group", F.pmod(F.xxhash64(key, "piece"), F.lit(groups)))
-    packed = short.groupBy("packing_group").applyInArrow(place, schema)
-    whole = pieces.where(F.col("length") >= limit).withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
-    return packed.unionByName(whole)
+    short = pieces.where(F.col("length") < limit)
+    dealt = short.select(key, "piece", "length", "piece_id", F.pmod(F.xxhash64(key, "piece"), F.lit(groups)).alias("packing_group"))
+    places = dealt.groupBy("packing_group").applyInArrow(place, "piece_id long, sequence_id long, offset long")
+    whole = pieces.where(F.col("length") >= limit).withColumns({"sequence_id": -1 - F.col("piece_id"), "offset": F.lit(0).cast("long")})
+    return short.join(places, "piece_id").unionByName(whole).select(*columns, "sequence_id", "offset")
 
 
 def pack_documents(documents: DataFrame, definition_path: str) -> DataFrame:
-    """Sequences for all ``documents`` (doc_id, text): one row for each piece, see `token_pieces` and `pack_pieces`."""
+    """Sequences for all ``documents`` (doc_id, text): one row for each piece, see `token_pieces` and `pack_pieces`.
+
+    The ``ids`` of a sequence's pieces, in order of ``offset``, are its tokens.
+    """
     with open(definition_path, encoding="utf-8") as file:
         definition = file.read()
-    return pack_pieces(stored(token_pieces(documents, "doc_id", "text", definition)), "doc_id")
+    return pack_pieces(token_pieces(documents, "doc_id", "text", definition), "doc_id")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of ``folder`` packed, with the byte-level tokenizer in ``$TOKENIZER_DIR``."""
-    return pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """All documents of ``folder`` packed, with the byte-level tokenizer in ``$TOKENIZER_DIR``; a CRC-32 stands for the ids."""
+    packed = pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -58,6 +58,7 @@ def test_packed_pieces_hold_all_tokens_without_gaps(spark):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         assert [row.start for row in own] == np.cumsum([0, *[row.length for row in own[:-1]]]).tolist()
         assert sum(row.length for row in own) == len(ids) and all(row.length == 1024 for row in own[1:])
+        assert b"".join(row.ids for row in own) == struct.pack(f"<{len(ids)}I", *ids)
     for sequence in {row.sequence_id for row in rows}:
         own = sorted((row for row in rows if row.sequence_id == sequence), key=lambda row: row.offset)
         assert [row.offset for row in own] == np.cumsum([0, *[row.length for row in own[:-1]]]).tolist()
