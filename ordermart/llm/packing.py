@@ -39,7 +39,7 @@ def _byte_of_character() -> dict[str, int]:
 
 
 class TextTokens:
-    """Token ids of whole texts by a byte-level BPE tokenizer; strings of special tokens are ordinary text.
+    """Token ids of whole texts by a byte-level BPE tokenizer; strings of its added tokens get the ids of those.
 
     ``definition`` is the tokenizer's JSON file. Its merges must stand in the order of
     the ids they give, as in vocabularies where a token's id is its merge rank.
@@ -47,18 +47,22 @@ class TextTokens:
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        special = {token["content"] for token in parts["added_tokens"]}
+        added = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in parts["added_tokens"]):
+            raise ValueError("only added tokens that match their exact text anywhere are supported")
+        if any(one != other and other.startswith(one) for one in added for other in added):
+            raise ValueError("added tokens that begin with another one are not supported")
         merges = [merge if isinstance(merge, str) else " ".join(merge) for merge in parts["model"]["merges"]]
         merged = [parts["model"]["vocab"][merge.replace(" ", "")] for merge in merges]
         if merged != sorted(merged) or parts["normalizer"] or parts["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("only plain byte-level BPE tokenizers with ids in merge order are supported")
         byte = _byte_of_character()
-        ranks = {bytes(map(byte.__getitem__, token)): number for token, number in parts["model"]["vocab"].items() if token not in special}
-        self._encoding = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        ranks = {bytes(map(byte.__getitem__, token)): number for token, number in parts["model"]["vocab"].items() if token not in added}
+        self._encoding = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
     def packed_ids(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
-        return array("I", self._encoding.encode_ordinary(text)).tobytes()
+        return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
 
 
 _TOKENIZERS: dict[int, TextTokens] = {}

@@ -50,8 +50,7 @@ def test_sentencepieces_equal_the_library():
 def test_packed_pieces_hold_all_tokens_without_gaps(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    texts = [*ODD_TEXTS, words(8, 2000), None]
+    texts = [*ODD_TEXTS, "a  <|endoftext|><|endoftext|> b <|endoftext", words(8, 2000), None]
     rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
     for number, text in enumerate(texts):
         own = sorted((row for row in rows if row.doc_id == number), key=lambda row: row.piece)
