@@ -16,7 +16,7 @@ from ordermart.llm.ngram_join import similar_groups
 from ordermart.llm.packing import pack_documents
 from ordermart.llm.quality import score_quality, train_quality
 from ordermart.llm.repeats import without_repeats
-from ordermart.llm.tables import read_table
+from ordermart.llm.tables import read_table, stored
 from ordermart.llm.toxicity import score_toxicity, train_toxicity
 from ordermart.sources.tables import shared_root
 
@@ -39,9 +39,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    groups = similar_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, keep one row: that with the smallest id, or any if all lack one.
+
+    Ids may repeat or be missing, so rows are told apart by numbers of their own.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -195,3 +195,11 @@ def test_pipeline_stages_take_odd_documents(spark):
         else:
             assert {row.doc_id for row in found.select("doc_id").collect()} == {number for number, _ in rows}
     assert sorted(row.doc_id for row in corpus_pipeline.keep_one_of_copies(spark, documents, folder).dropna(subset="doc_id").collect()) == [1, 5, 6, 7, 2**60 + 1]
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    """Also where the smallest id is repeated, or copies lack an id."""
+    copied, nameless = words(14, 100), words(15, 100)
+    rows = [(1, copied), (1, copied), (None, copied), (2, copied), (None, nameless), (None, nameless), (3, None)]
+    kept = corpus_pipeline.keep_one_of_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(row) for row in kept.collect()} == {(1, copied), (None, nameless), (3, None)} and kept.count() == 3
