@@ -27,7 +27,7 @@ CENTRE_VECTORS, LINKS = 160, 24
 COPY_RATIO, MAX_COPIES = 1.05, 4
 #: Centres that a walk keeps in view, and how much farther than the nearest a searched one may be.
 WALK_CENTRES, SEARCH_RATIO = 96, 1.12
-#: Vectors of one list that a task compares at a time; longer lists are split.
+#: Vectors of one list, and queries that read it, that a task compares at a time, about; more are split.
 LIST_VECTORS = 20_000
 
 
@@ -164,15 +164,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     schema = "vec_id long, embedding array<float>, list long"
     known = sized.where(right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
     postings = stored(known.mapInPandas(listed(False), schema))
-    sizes = [(row["list"], -(-row["count"] // LIST_VECTORS)) for row in postings.groupBy("list").count().collect()]  # one for each centre
+    asked = queries.where(usable & right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
+    asked = stored(asked.where(F.exists("embedding", lambda value: value != 0)).mapInPandas(listed(True), schema))
 
-    def parts() -> DataFrame:
-        return F.broadcast(spark.createDataFrame(sizes, "list long, parts long"))
+    def splits(table: DataFrame) -> dict[int, int]:
+        return {row["list"]: -(-row["count"] // LIST_VECTORS) for row in table.groupBy("list").count().collect()}  # one for each centre
 
-    parted = postings.join(parts(), "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    asked = queries.where(usable & right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
-    asked = asked.where(F.exists("embedding", lambda value: value != 0)).mapInPandas(listed(True), schema)
-    asked = asked.join(parts(), "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    parts, blocks = splits(postings), splits(asked)
+    sizes = [(number, parts[number], blocks[number]) for number in sorted(parts.keys() & blocks.keys())]
+
+    def dealt(table: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        """Each row in one split of its own table, for every split of the other one."""
+        counts = F.broadcast(spark.createDataFrame(sizes, "list long, parts long, blocks long"))
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1))
+        return table.join(counts, "list").withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count)).withColumn(other, every)
+
+    parted = dealt(postings, "part", "parts", "block", "blocks")
+    asked = dealt(asked, "block", "blocks", "part", "parts")
 
     def compare(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if vectors.empty or queries.empty:
@@ -187,7 +195,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
             "score": np.concatenate([scores for _, scores in found]),
         })
 
-    found = parted.groupBy("list", "part").cogroup(asked.groupBy("list", "part")).applyInPandas(compare, "query_id long, vec_id long, score double")
+    found = parted.groupBy("list", "part", "block").cogroup(asked.groupBy("list", "part", "block")).applyInPandas(compare, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -155,6 +155,23 @@ def test_neighbours_reach_brute_force_recall(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_neighbours_split_the_queries_of_a_long_list(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(400, 8)).astype(np.float32)
+    vectors[:200] = vectors[0]
+    table = spark.createDataFrame([(number, vector.tolist()) for number, vector in enumerate(vectors)], "vec_id long, embedding array<float>")
+    whole = sorted(map(tuple, neighbours.nearest_neighbours(table, table, 5).collect()))
+    nearest = neighbours.nearest
+
+    def bounded(ids, vectors, queries, own, count):
+        if max(len(ids), len(queries)) > 100:
+            raise ValueError(f"{len(ids)} vectors meet {len(queries)} queries")
+        return nearest(ids, vectors, queries, own, count)
+
+    monkeypatch.setattr(neighbours, "nearest", bounded)
+    monkeypatch.setattr(neighbours, "LIST_VECTORS", 50)
+    assert sorted(map(tuple, neighbours.nearest_neighbours(table, table, 5).collect())) == whole
+
+
 @pytest.mark.parametrize(("train", "score", "label", "least"), [(quality.train_quality, quality.score_quality, "quality", 0.9), (toxicity.train_toxicity, toxicity.score_toxicity, "toxic", 0.95)])
 def test_classifiers_on_held_out_labels(spark, train, score, label, least):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
