@@ -6,9 +6,7 @@ written query itself reads, and count the rows written in the same pass."""
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,14 +75,38 @@ def _shape(schema) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def _plain(path: str) -> str:
-    """A local path without its scheme; other addresses as they are."""
-    return re.sub(r"^file:/*", "/", path)
+def _has_method(thing, method: str) -> bool:
+    return any(m.getName() == method for m in thing.getClass().getMethods())
+
+
+def _location(spark: SparkSession, path) -> str:
+    """The one full address of a path, however it is written (relative, with ``..``, ``//`` or no scheme)."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path) if isinstance(path, str) else path
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString().rstrip("/") + "/"
+
+
+def scanned_locations(df: DataFrame) -> set[str]:
+    """Addresses of the stored tables that ``df`` reads, subqueries included. No files are listed."""
+    plan = df._jdf.queryExecution().analyzed()
+    nested = plan.subqueriesAll()
+    found = set()
+    for part in [plan, *[nested.apply(at) for at in range(nested.size())]]:
+        leaves = part.collectLeaves()
+        for leaf in [leaves.apply(at) for at in range(leaves.size())]:
+            kind = leaf.getClass().getSimpleName()
+            if kind == "LogicalRelation" and _has_method(leaf.relation(), "location"):
+                roots = leaf.relation().location().rootPaths()
+            elif kind == "DataSourceV2Relation" and _has_method(leaf.table(), "fileIndex"):
+                roots = leaf.table().fileIndex().rootPaths()
+            else:
+                continue
+            found |= {_location(df.sparkSession, roots.apply(at)) for at in range(roots.size())}
+    return found
 
 
 def _reads_target(df: DataFrame, path: str) -> bool:
-    target = _plain(path).rstrip("/") + "/"
-    return any(_plain(unquote(f)).startswith(target) for f in df.inputFiles())
+    target = _location(df.sparkSession, path)
+    return any(found.startswith(target) or target.startswith(found) for found in scanned_locations(df))
 
 
 def table_overwrite(

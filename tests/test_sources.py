@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -35,11 +37,22 @@ def test_csv_sources_keep_headers_out_and_every_value(spark, tmp_path):
 
 
 def test_overwriting_a_table_that_is_read_is_refused(spark, tmp_path):
+    """However the table's path is written, and also when only a subquery reads it, the table stays as it was."""
     path = f"{tmp_path}/with space/t"
     spark.range(3).write.parquet(path)
-    for name in (path, f"file:{path}", f"file://{path}"):
+    table = spark.read.parquet(path)
+    relative = os.path.relpath(path)
+    same = [path, f"{path}/", f"file:{path}", f"file://{path}", relative, f"./{relative}", f"{tmp_path}/with space/x/../t", f"{tmp_path}//with space//t", f"{tmp_path}/with space"]
+    for name in same:
         with pytest.raises(SelfOverwriteRefused):
-            table_overwrite(spark.read.parquet(path), name)
+            table_overwrite(table, name)
+    table.createOrReplaceTempView("read_table")
+    with pytest.raises(SelfOverwriteRefused):
+        table_overwrite(spark.sql("SELECT 1 AS id WHERE (SELECT max(id) FROM read_table) > 0"), relative)
+    with pytest.raises(SelfOverwriteRefused):
+        table_overwrite(spark.read.parquet(relative), path)
+    assert sorted(row.id for row in spark.read.parquet(path).collect()) == [0, 1, 2]
+    assert table_overwrite(table, f"{path}-copy") == 3
 
 
 def test_samples_do_not_depend_on_partitions(spark):
