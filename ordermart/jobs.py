@@ -425,15 +425,25 @@ def upsert_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.store_upserted_orders(spark, raw.shop_orders, raw.order_updates, workspace(spark, folder, "order_state"))
 
 
+def _current_tables(spark: SparkSession, folder: str, job: str, with_marts: bool = False) -> incremental.CurrentTables:
+    """Tables kept current from the change feed, after a run over the rows that have landed since the last one."""
+    raw = RawTables(spark, folder)
+    tables = incremental.CurrentTables(
+        spark, workspace(spark, folder, job), raw.shop_orders, raw.order_items, raw.customers, raw.products, raw.sellers, raw.reviews if with_marts else None
+    )
+    tables.refresh(raw.order_updates)
+    return tables
+
+
 def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored fact table up to date with feed rows landed since the last
     run; the first run builds it from the snapshot."""
-    raw = RawTables(spark, folder)
-    job = incremental.IncrementalFact(
-        spark, workspace(spark, folder, "current_fact"), raw.shop_orders, raw.order_items, raw.customers, raw.products, raw.sellers
-    )
-    job.refresh(raw.order_updates)
-    return job.read()
+    return _current_tables(spark, folder, "current_fact").read()
+
+
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored marts up to date with feed rows landed since the last run; the customer mart."""
+    return _current_tables(spark, folder, "current_marts", with_marts=True).read_mart("customer_summary")
 
 
 def _stream_root(spark: SparkSession, folder: str, job: str) -> str:
@@ -472,7 +482,7 @@ def stream_dedup_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the change feed, passing each distinct row once."""
     root = _stream_root(spark, folder, "stream_dedup_order_updates")
     feeds.dedup_updates(feeds.feed_stream(spark, folder, "order_updates"), root)
-    return table_scan(spark, f"{root}/table")
+    return feeds.read_dedup_updates(spark, root)
 
 
 def stream_seller_line_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,23 +1,20 @@
 """Change-feed merges into stored tables.
 
-Order state and fact rows are kept in tables dealt by ``order_id``
-(:class:`~ordermart.sources.keyed.KeyedTable`), so a run rewrites only the folders
-that hold changed orders and survives a stop at any point. Merging keeps the
-newest version of each order, so taking in a feed row twice changes nothing."""
+Orders, fact lines and mart sums are kept in tables to which each run adds only what
+changed (:class:`~ordermart.sources.runs.RunTable`). The newest version of an order counts,
+so taking in a feed row twice changes nothing."""
 
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import changes, facts
-from ordermart.operators.clean import clean_orders, deduplicated_orders
-from ordermart.sources.keyed import KeyedTable
-
-#: Orders in one folder of a new table, about.
-FOLDER_ORDERS = 1_000_000
+from ordermart.operators import changes, facts, mart_sums
+from ordermart.operators.clean import deduplicated_orders
+from ordermart.sources.runs import RunTable
 
 # Columns of the incrementally maintained fact table.
 INCREMENTAL_FACT_COLUMNS = (
@@ -35,77 +32,106 @@ def _newest(updates: DataFrame) -> DataFrame:
     return changes.latest_versions(usable.select(*changes.ORDER_COLUMNS, *changes.VERSION_COLUMNS))
 
 
-def _versions(state: DataFrame, name: str) -> DataFrame:
+def _state_rows(state: DataFrame, name: str) -> DataFrame:
     others = [c for c in changes.ORDER_COLUMNS if c != "order_id"]
     return state.select("order_id", F.struct(*changes.VERSION_COLUMNS, *others).alias(name))
 
 
-def store_upserted_orders(
-    spark: SparkSession, shop_orders: DataFrame, updates: DataFrame, root: str, folder_orders: int = FOLDER_ORDERS
-) -> DataFrame:
+def _current_states(rows: DataFrame, run: int) -> DataFrame:
+    """The last state stored of every order; those whose last state is missing are gone."""
+    last = rows.groupBy("order_id").agg(F.max_by("state", "changed_in").alias("state"), F.max("changed_in").alias("changed_in"))
+    return last.where("state IS NOT NULL")
+
+
+def store_upserted_orders(spark: SparkSession, shop_orders: DataFrame, updates: DataFrame, root: str) -> DataFrame:
     """Merge a snapshot and a feed into the stored order state by key; return its cleaned orders.
 
     Versions from earlier feeds stay until a newer one comes. Orders known from
-    snapshots only follow the snapshot given, and go when it lacks them. Only
-    folders with an order that changes are rewritten, so applying the same input
-    again writes nothing."""
+    snapshots only follow the snapshot given, and go when it lacks them. Only orders
+    whose state changes are written, so applying the same input again adds no rows."""
     base = changes.base_state(deduplicated_orders(shop_orders))
-    incoming = changes.latest_versions(base.unionByName(_newest(updates)))
-    table = KeyedTable(spark, root, "order_id", shop_orders.count() // folder_orders + 1)
-    if not table.step:
-        table.replace(incoming, ())
-        return changes.kept_orders(table.read())
-    state = F.when(F.col("old.updated_at").isNull(), F.col("new")).otherwise(F.greatest("old", "new"))
-    both = _versions(table.read(), "old").join(_versions(incoming, "new"), "order_id", "full").withColumn("state", state)
-    changed = both.where(~F.col("state").eqNullSafe(F.col("old"))).select("order_id", "state").checkpoint()
-    folders = table.folders_of(changed)
-    if folders:
-        same = table.read(folders).join(changed, "order_id", "left_anti")
-        table.replace(same.unionByName(changed.where("state IS NOT NULL").select("order_id", "state.*")), folders)
-    return changes.kept_orders(table.read())
-
-
-class IncrementalFact:
-    """An order-line fact table kept current from the change feed.
-
-    ``root`` holds the order state and the fact rows. The mark of the fact table is
-    the last ``landed_at`` taken in; it moves together with the rows."""
+    incoming = _state_rows(changes.latest_versions(base.unionByName(_newest(updates))), "new")
+    table = RunTable(spark, root, _current_states)
+    run = 0 if table.last is None else table.last + 1
+    if run:
+        state = F.when(F.col("old.updated_at").isNull(), F.col("new")).otherwise(F.greatest("old", "new"))
+        both = table.read().withColumnRenamed("state", "old").join(incoming, "order_id", "full").withColumn("state", state)
+        changed = both.where(~F.col("state").eqNullSafe(F.col("old")))
+    else:
+        changed = incoming.withColumnRenamed("new", "state")
+    table.write(run, changed.select("order_id", "state", F.lit(run).alias("changed_in")))
+    return changes.kept_orders(table.read().select("order_id", "state.*"))
+
+
+class CurrentTables:
+    """An order-line fact table, and on request the marts over it, kept current from the change feed.
+
+    A run takes in the feed rows landed since the last one. It stores the orders that
+    change, their new lines, and what these change in the marts' sums; last, it notes how
+    far it has read, which makes the run count. So a stop at any point neither loses nor
+    repeats rows, and nothing is rebuilt from all orders.
+
+    ``root`` holds the stored tables. With ``reviews``, the marts are kept too; an order's
+    reviews then count as they were when the order last changed."""
 
     def __init__(
         self, spark: SparkSession, root: str, shop_orders: DataFrame, items: DataFrame, customers: DataFrame,
-        products: DataFrame, sellers: DataFrame, folder_orders: int = FOLDER_ORDERS,
+        products: DataFrame, sellers: DataFrame, reviews: DataFrame | None = None,
     ):
-        """Open the table; one that isn't there yet is built from the snapshot."""
-        self.sources = items, customers, products, sellers
-        folders = shop_orders.count() // folder_orders + 1
-        self.state = KeyedTable(spark, f"{root}/state", "order_id", folders)
-        self.fact = KeyedTable(spark, f"{root}/fact", "order_id", folders)
-        if not self.fact.step:
-            self.state.replace(changes.base_state(deduplicated_orders(shop_orders)), range(self.state.folders))
-            self.fact.replace(self._fact_rows(clean_orders(shop_orders)), ())
-
-    def _fact_rows(self, orders: DataFrame) -> DataFrame:
-        return facts.orders_consolidated(orders, *self.sources).select(*INCREMENTAL_FACT_COLUMNS)
+        """Open the tables; those that aren't there yet are built from the snapshot."""
+        self.spark, self.sources, self.reviews = spark, (items, customers, products, sellers), reviews
+        self.orders = RunTable(spark, f"{root}/orders", lambda rows, run: changes.latest_versions(rows))
+        self.lines = RunTable(spark, f"{root}/lines", self._current_lines)
+        names = () if reviews is None else ("customer_summary", "product_summary", "seller_summary")
+        self.sums = {name: RunTable(spark, f"{root}/{name}", partial(self._current_sums, name)) for name in names}
+        self.taken = RunTable(spark, f"{root}/taken")
+        if self.taken.last is None:
+            self._store(0, changes.base_state(deduplicated_orders(shop_orders)), None)
+
+    def _current_lines(self, rows: DataFrame, run: int) -> DataFrame:
+        """Lines written when their order last changed; an order that isn't kept any more wrote none then."""
+        return rows.join(self.orders.read(run).select("order_id", "changed_in"), ["order_id", "changed_in"])
+
+    @staticmethod
+    def _current_sums(mart: str, rows: DataFrame, run: int) -> DataFrame:
+        return mart_sums.combined_sums(rows, mart)
+
+    def _store(self, run: int, orders: DataFrame, landed: int | None) -> None:
+        """Store run number ``run``: new versions of orders and all that follows from them."""
+        self.orders.write(run, orders.withColumn("changed_in", F.lit(run)))
+        changed = self.orders.changes(run)
+        lines = facts.orders_consolidated(changes.kept_orders(changed).drop("updated_at"), *self.sources).select(*INCREMENTAL_FACT_COLUMNS)
+        if self.reviews is not None:
+            lines = mart_sums.with_review_stats(lines, self.reviews)
+        self.lines.write(run, lines.withColumn("changed_in", F.lit(run)))
+        new = self.lines.changes(run)
+        old = self.lines.read(run - 1).join(changed, "order_id", "left_semi") if run else new.limit(0)
+        for name, table in self.sums.items():
+            table.write(run, mart_sums.changed_sums(new, old, name))
+        self.taken.write(run, self.spark.createDataFrame([(landed,)], "landed long").coalesce(1))
 
     def refresh(self, updates: DataFrame, until: datetime.datetime | None = None) -> int:
         """Take in feed rows landed after the last run (and not after ``until``,
-        when given) and rebuild the fact rows of their orders. Returns feed rows
-        processed."""
+        when given). Returns feed rows processed."""
+        done = self.taken.last
+        mark = self.taken.read(done).agg(F.max("landed")).first()[0]
         new = updates
-        if self.fact.mark is not None:
-            new = new.where(F.col("landed_at") > F.timestamp_micros(F.lit(self.fact.mark)))
+        if mark is not None:
+            new = new.where(F.col("landed_at") > F.timestamp_micros(F.lit(mark)))
         if until is not None:
             new = new.where(F.col("landed_at") <= F.lit(until))
-        rows, last = new.agg(F.count(F.lit(1)), F.max(F.unix_micros("landed_at"))).first()
-        if not rows:
-            return 0
-        newest = _newest(new).checkpoint()
-        self.state.merge(newest, changes.latest_versions, last)
-        folders = self.fact.folders_of(newest)
-        orders = self.state.read(self.state.folders_of(newest)).join(newest, "order_id", "left_semi")
-        others = self.fact.read(folders).join(newest, "order_id", "left_anti")
-        self.fact.replace(others.unionByName(self._fact_rows(changes.kept_orders(orders).drop("updated_at"))), folders, last)
+        rows, landed = new.agg(F.count(F.lit(1)), F.max(F.unix_micros("landed_at"))).first()
+        if rows:
+            newest = _newest(new)
+            stored = _state_rows(self.orders.read(done), "old")
+            newer = _state_rows(newest, "new").join(stored, "order_id", "left").where("old IS NULL OR new > old")
+            self._store(done + 1, newer.select("order_id", "new.*").select(*newest.columns), landed)
         return rows
 
     def read(self) -> DataFrame:
-        return self.fact.read().select(*INCREMENTAL_FACT_COLUMNS)
+        """The fact table after the last complete run."""
+        return self.lines.read(self.taken.last).select(*INCREMENTAL_FACT_COLUMNS)
+
+    def read_mart(self, name: str) -> DataFrame:
+        """A stored mart after the last complete run."""
+        return mart_sums.finished_mart(self.sums[name].read(self.taken.last), name)

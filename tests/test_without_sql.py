@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_dir, duck, rows_of, same_rows, sql_rows
 from ordermart import jobs
 from ordermart.functions.columns import MILESTONES, valid_score_text
-from ordermart.operators import changes, facts, models, reports
+from ordermart.operators import changes, facts, marts, models, reports
 from ordermart.operators.marts import category_column
 from ordermart.plans import incremental, refresh
-from ordermart.sources.keyed import KeyedTable
-from ordermart.sources.raw import RawTables
+from ordermart.sources import runs
+from ordermart.sources.raw import RAW_SCHEMAS, RawTables
 from ordermart.sources.tables import Warehouse
+from ordermart.streaming import feeds
 
 
 def _fold(s: str) -> str:
@@ -157,56 +158,96 @@ def test_hourly_status_counts_match_brute_force(spark, small):
 FACT_OF_MERGED_ORDERS = f"SELECT {', '.join(incremental.INCREMENTAL_FACT_COLUMNS)} FROM ({facts.fact_sql(changes.UPSERT_ORDER_UPDATES_SQL)})"
 
 
-def _fact_job(spark, folder, root):
+def _current_tables(spark, folder, root):
     raw = RawTables(spark, folder)
-    return incremental.IncrementalFact(spark, root, raw.shop_orders, raw.order_items, raw.customers, raw.products, raw.sellers, 50), raw.order_updates
+    return incremental.CurrentTables(spark, root, raw.shop_orders, raw.order_items, raw.customers, raw.products, raw.sellers, raw.reviews), raw.order_updates
 
 
-def test_incremental_refresh_equals_rebuild_from_merged_orders(spark, small, tmp_path, monkeypatch):
-    """In parts, with a stop while fact rows are put in place and a second one between both tables."""
-    job, updates = _fact_job(spark, small, str(tmp_path))
+def test_current_tables_equal_a_rebuild_after_stops(spark, small, tmp_path, monkeypatch):
+    """In parts, with a stop after each of the tables that a run writes, and the whole tables stored anew on the way."""
+    monkeypatch.setattr(runs, "WHOLE_EVERY", 3)
+    tables, updates = _current_tables(spark, small, str(tmp_path))
     days = sorted(r.landed_at for r in updates.select("landed_at").distinct().collect())
-    assert job.refresh(updates, until=days[len(days) // 3]) > 0
-    place, replace = KeyedTable._place, KeyedTable.replace
-
-    def stop(table, note):
-        if table.root.endswith("fact"):
-            raise InterruptedError
-        place(table, note)
-
-    monkeypatch.setattr(KeyedTable, "_place", stop)
-    with pytest.raises(InterruptedError):
-        job.refresh(updates, until=days[len(days) // 2])
-    monkeypatch.undo()
-    job, _ = _fact_job(spark, small, str(tmp_path))
-    monkeypatch.setattr(KeyedTable, "replace", lambda table, *rest: stop(table, None) if table.root.endswith("fact") else replace(table, *rest))
-    with pytest.raises(InterruptedError):
-        job.refresh(updates)
-    monkeypatch.undo()
-    job, _ = _fact_job(spark, small, str(tmp_path))
-    assert 0 < job.refresh(updates) < updates.count()
-    assert job.refresh(updates) == 0
-    assert_same_rows(job.read(), small, FACT_OF_MERGED_ORDERS)
-
-
-def test_stored_fact_goes_on_from_the_last_run(spark, small):
+    write = runs.RunTable.write
+    assert tables.refresh(updates, until=days[len(days) // 6]) > 0
+    for part, name in enumerate(["lines", "customer_summary", "seller_summary", "taken"], 2):
+
+        def stop(table, run, rows, name=name):
+            if table.path.endswith(name):
+                raise InterruptedError
+            write(table, run, rows)
+
+        before = rows_of(tables.read_mart("seller_summary"))
+        monkeypatch.setattr(runs.RunTable, "write", stop)
+        with pytest.raises(InterruptedError):
+            tables.refresh(updates, until=days[part * len(days) // 6])
+        monkeypatch.setattr(runs.RunTable, "write", write)
+        tables, _ = _current_tables(spark, small, str(tmp_path))
+        assert rows_of(tables.read_mart("seller_summary")) == before
+        assert 0 < tables.refresh(updates, until=days[part * len(days) // 6]) < updates.count()
+    assert tables.refresh(updates) > 0 and tables.refresh(updates) == 0
+    assert_same_rows(tables.read(), small, FACT_OF_MERGED_ORDERS)
+    reviews = RawTables(spark, small).reviews
+    for name, mart in (("customer_summary", marts.customer_summary), ("seller_summary", marts.seller_summary), ("product_summary", lambda fact, _: marts.product_summary(fact))):
+        want = mart(tables.read(), reviews)
+        got = tables.read_mart(name)
+        assert got.columns == want.columns and got.dtypes == want.dtypes
+        assert len(rows_of(got)) == want.count() and same_rows(rows_of(got), rows_of(want)) == []
+
+
+def test_orders_that_move_or_end_change_their_groups(spark, tmp_path):
+    """Made-up orders: one changes its buyer, one is canceled, one is new; the price of one line is missing."""
+    at = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    milestones = (None,) * 5
+    orders = [("o1", "a", "delivered", *milestones), ("o2", "a", "delivered", *milestones), ("o4", "b", "shipped", *milestones)]
+    feed = [("o1", "b", "delivered", *milestones, at, at), ("o2", "a", "canceled", *milestones, at, at), ("o3", "b", "shipped", *milestones, at, at)]
+    lines = [(f"o{number}", 1, "p", "s", None, None if number == 4 else 10.1 * number, 0.2) for number in range(1, 5)]
+    frames = [spark.createDataFrame(rows, RAW_SCHEMAS[name]) for name, rows in (
+        ("shop_orders", orders), ("order_items", lines), ("customers", [("a", "A", "1", "x", "SP"), ("b", "B", "1", "x", "SP")]),
+        ("products", [("p", "toys", 1, 1)]), ("sellers", [("s", "1", "x", "SP")]), ("reviews", [("r", "o1", "4", None, None, None, None)] * 2))]
+    tables = incremental.CurrentTables(spark, str(tmp_path), *frames)
+    tables.refresh(spark.createDataFrame([], RAW_SCHEMAS["order_updates"]))
+    assert {r.customer_id: r.total_orders for r in tables.read_mart("customer_summary").collect()} == {"A": 2, "B": 1}
+    assert [r.total_revenue for r in tables.read_mart("customer_summary").where("customer_id = 'B'").collect()] == [None]
+    tables.refresh(spark.createDataFrame(feed, RAW_SCHEMAS["order_updates"]))
+    (row,) = tables.read_mart("customer_summary").collect()
+    assert (row.customer_id, row.total_orders, row.avg_review_score) == ("B", 3, 4.0) and abs(row.total_revenue - (2 * 10.3 + 30.5)) < 1e-9
+
+
+def test_stored_tables_go_on_from_the_last_run(spark, small):
     assert_same_rows(jobs.incremental_fact_refresh(spark, small), small, FACT_OF_MERGED_ORDERS)
     assert_same_rows(jobs.incremental_fact_refresh(spark, small), small, FACT_OF_MERGED_ORDERS)
+    first = rows_of(jobs.incremental_gold_refresh(spark, small))
+    assert rows_of(jobs.incremental_gold_refresh(spark, small)) == first
 
 
-def test_upsert_follows_a_new_snapshot_and_rewrites_only_changes(spark, small, tmp_path):
+def test_upsert_follows_a_new_snapshot_and_writes_only_changes(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "WHOLE_EVERY", 2)
     raw = RawTables(spark, small)
     half = raw.shop_orders.where(F.xxhash64("order_id") % 2 == 0)
-    incremental.store_upserted_orders(spark, half, raw.order_updates, str(tmp_path), 50)
-    whole = rows_of(incremental.store_upserted_orders(spark, raw.shop_orders, raw.order_updates, str(tmp_path), 50))
+    incremental.store_upserted_orders(spark, half, raw.order_updates, str(tmp_path))
+    whole = rows_of(incremental.store_upserted_orders(spark, raw.shop_orders, raw.order_updates, str(tmp_path)))
     assert same_rows(whole, sql_rows(small, changes.UPSERT_ORDER_UPDATES_SQL)) == [] and len(whole) > half.count() / 2
-    step = KeyedTable(spark, str(tmp_path), "order_id").step
     assert rows_of(incremental.store_upserted_orders(spark, raw.shop_orders, raw.order_updates, str(tmp_path))) == whole
-    assert KeyedTable(spark, str(tmp_path), "order_id").step == step
+    assert runs.RunTable(spark, str(tmp_path)).changes(2).isEmpty()
     gone = incremental.store_upserted_orders(spark, raw.shop_orders.limit(0), raw.order_updates, str(tmp_path))
     assert gone.where("updated_at IS NULL").count() == 0 and gone.count() > 0
 
 
+def test_feed_files_may_arrive_in_any_order(spark, small, tmp_path):
+    """The newer half of the feed is read first, and both halves repeat some rows of the other."""
+    updates = RawTables(spark, small).order_updates
+    middle = updates.selectExpr("percentile_approx(landed_at, 0.5)").first()[0]
+    for place, rows in enumerate([updates.where(F.col("landed_at") >= F.lit(middle)), updates.where(F.col("landed_at") <= F.lit(middle)), updates.limit(40)]):
+        rows.coalesce(1).write.parquet(f"{tmp_path}/order_updates-{place}.parquet")
+        stream = feeds.feed_stream(spark, str(tmp_path), "order_updates", max_files_per_batch=1)
+        feeds.dedup_updates(stream, f"{tmp_path}/distinct")
+        feeds.latest_order_status(stream, f"{tmp_path}/latest")
+    assert_same_rows(feeds.read_dedup_updates(spark, f"{tmp_path}/distinct"), small, "SELECT DISTINCT * FROM order_updates")
+    latest = "SELECT order_id, customer_id, order_status, updated_at, landed_at FROM (" + changes.LATEST_ORDER_VERSIONS_SQL + ")"
+    assert_same_rows(feeds.read_latest_order_status(spark, f"{tmp_path}/latest"), small, latest)
+
+
 def test_clustered_rewrite_keeps_rows_and_prunes_months(spark, small):
     stored = jobs.clustered_fact_rewrite(spark, small)
     cols = ["order_id", "order_item_id", "seller_id", "product_id", "customer_id", "customer_state",
