@@ -14,11 +14,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import approx, baskets, buyers, changes, clean, facts, forecast, logistics, marts, models, quality, reports, sales
+from ordermart.operators import approx, baskets, buyers, changes, clean, facts, forecast, logistics, marts, models, purchases, quality, reports, sales
 from ordermart.operators import reviews as reviews_ops
 from ordermart.plans import incremental, refresh
 from ordermart.sources.raw import RawTables
-from ordermart.sources.tables import Warehouse, row_counts, shared_root, table_scan
+from ordermart.sources.tables import Warehouse, row_counts, shared_root, table_overwrite, table_scan
 from ordermart.streaming import feeds
 
 
@@ -344,6 +344,12 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return changes.order_status_history(RawTables(spark, folder).order_updates)
 
 
+def review_order_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The status each order had when its review was written."""
+    raw = RawTables(spark, folder)
+    return changes.review_order_status(raw.reviews, raw.shop_orders, raw.order_updates)
+
+
 def upsert_order_updates_view(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders merged with the change feed, computed without storing."""
     raw = RawTables(spark, folder)
@@ -531,6 +537,35 @@ def category_association_rules(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.category_association_rules(_fact(RawTables(spark, folder)))
 
 
+# ------------------------------------------------------------------ purchases online and in stores
+
+def _purchase_times(raw: RawTables) -> DataFrame:
+    return purchases.purchase_times(_clean(raw), raw.customers, raw.store_purchases)
+
+
+def next_purchase_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long buyers take to return after their first purchase."""
+    return purchases.next_purchase_survival(_purchase_times(RawTables(spark, folder)))
+
+
+def store_shopping_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's shopping sessions in stores."""
+    return purchases.store_shopping_sessions(RawTables(spark, folder).store_purchases)
+
+
+def omnichannel_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Store monthly summaries of the buyers of each channel; estimate buyers per period from them alone."""
+    path = f"{workspace(spark, folder, 'buyer_summaries')}/months"
+    table_overwrite(purchases.buyer_summaries(_purchase_times(RawTables(spark, folder))), path)
+    return purchases.omnichannel_buyers(table_scan(spark, path))
+
+
+def category_purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of categories that buyers follow over time."""
+    raw = RawTables(spark, folder)
+    return purchases.category_purchase_sequences(purchases.category_purchases(_sold_lines(raw), raw.store_purchases))
+
+
 # ------------------------------------------------------------------ models
 
 def buyer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.columns import KEPT_STATUSES, MILESTONES, status_text
+from ordermart.functions.columns import KEPT_STATUSES, MILESTONES, parse_wall_clock, status_text
 from ordermart.operators.clean import DEDUPLICATED_ORDERS_SQL, deduplicated_orders, parse_timestamps, wall_clock_sql
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_status", *MILESTONES)
@@ -49,6 +49,41 @@ def order_status_history(updates: DataFrame) -> DataFrame:
     return periods.select("order_id", "status", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(in_time).alias("valid_to"))
 
 
+#: Status that an order has from each milestone on.
+MILESTONE_STATUSES = {
+    "order_purchase_timestamp": "created", "order_approved_at": "approved",
+    "order_delivered_carrier_date": "shipped", "order_delivered_customer_date": "delivered",
+}
+
+
+def status_changes(shop_orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """All known status changes: order_id, ``status``, ``changed_at`` and their ``weight`` among changes at the same time.
+
+    The feed counts more than the snapshot's milestones, and what landed last most."""
+    reached = F.array(*[
+        F.struct(parse_wall_clock(milestone).alias("changed_at"), F.lit(place).alias("source"), F.lit(None).cast("timestamp").alias("landed_at"), F.lit(status).alias("status"))
+        for place, (milestone, status) in enumerate(MILESTONE_STATUSES.items())
+    ])
+    snapshot = shop_orders.select("order_id", F.inline(reached))
+    feed = updates.select("order_id", F.col("updated_at").alias("changed_at"), F.lit(len(MILESTONE_STATUSES)).alias("source"), "landed_at", status_text().alias("status"))
+    found = snapshot.unionByName(feed).where("order_id IS NOT NULL AND changed_at IS NOT NULL").distinct()
+    return found.select("order_id", "status", "changed_at", F.struct("source", "landed_at", "status").alias("weight"))
+
+
+def review_order_status(reviews: DataFrame, shop_orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The status that each reviewed order had when the review was written, and since when.
+
+    An as-of join: reviews and status changes of an order are sorted by time together, and
+    every review takes the latest change at or before it. Reviews without a time, or
+    written before any change, have none."""
+    changes = status_changes(shop_orders, updates).select("order_id", F.col("changed_at").alias("at"), "weight", F.struct("status", "changed_at").alias("change"))
+    written = reviews.select("order_id", parse_wall_clock("review_creation_date").alias("at"), F.struct("review_id").alias("review"))
+    both = changes.unionByName(written, allowMissingColumns=True)
+    sofar = Window.partitionBy("order_id").orderBy("at", F.col("review").isNotNull(), "weight").rowsBetween(Window.unboundedPreceding, 0)
+    matched = both.withColumn("last", F.last("change", ignorenulls=True).over(sofar)).where("review IS NOT NULL")
+    return matched.select("review.review_id", "order_id", F.col("at").alias("reviewed_at"), "last.status", "last.changed_at")
+
+
 def base_state(base: DataFrame) -> DataFrame:
     """Snapshot orders as a state with no feed version (NULL version columns)."""
     return base.select(*ORDER_COLUMNS).withColumns(
@@ -128,3 +163,13 @@ p AS (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY updated_at) AS
 SELECT order_id, status, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS valid_to
 FROM p WHERE status IS DISTINCT FROM before
 """
+
+# DuckDB reference: status of the order when its review was written.
+REVIEW_ORDER_STATUS_SQL = f"""
+WITH e AS (
+  SELECT order_id, updated_at AS at, {{'source': 4, 'landed': landed_at, 'status': lower(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g'))}} AS w FROM order_updates
+  {" ".join(f"UNION ALL SELECT order_id, {wall_clock_sql(m)}, {{'source': {n}, 'landed': CAST(NULL AS TIMESTAMPTZ), 'status': '{s}'}} FROM shop_orders" for n, (m, s) in enumerate(MILESTONE_STATUSES.items()))}),
+r AS (SELECT row_number() OVER () AS n, review_id, order_id, {wall_clock_sql("review_creation_date")} AS at FROM reviews),
+b AS (SELECT r.n, max({{'at': e.at, 'w': e.w}}) AS last FROM r JOIN e ON e.order_id = r.order_id AND e.at <= r.at GROUP BY 1)
+SELECT r.review_id, r.order_id, r.at AS reviewed_at, b.last.w.status AS status, b.last.at AS changed_at FROM r LEFT JOIN b USING (n)
+"""

@@ -45,6 +45,8 @@ RAW_SCHEMAS: dict[str, str] = {
         "review_id string, order_id string, review_score string, review_comment_title string, "
         "review_comment_message string, review_creation_date string, review_answer_timestamp string"
     ),
+    "shipping_quotes": "order_id string, service_level string, route_km double",
+    "store_purchases": "customer_unique_id string, product_category_name string, purchased_at timestamp",
     "category_translation": "product_category_name string, product_category_name_english string",
 }
 
