@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import approx, baskets, buyers, changes, clean, facts, forecast, logistics, marts, models, purchases, quality, reports, sales
+from ordermart.operators import approx, baskets, buyers, changes, clean, effects, facts, forecast, logistics, marts, models, purchases, quality, reports, sales, sellers
 from ordermart.operators import reviews as reviews_ops
 from ordermart.plans import incremental, refresh
 from ordermart.sources.raw import RawTables
@@ -498,6 +498,13 @@ def stream_seller_line_totals(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.read_seller_line_totals(spark, root)
 
 
+def stream_reviewed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Match streamed deliveries with the streamed reviews of the 30 days after them."""
+    root = _stream_root(spark, folder, "stream_reviewed_deliveries")
+    feeds.reviewed_deliveries(feeds.feed_stream(spark, folder, "order_updates"), feeds.feed_stream(spark, folder, "reviews"), root)
+    return feeds.read_reviewed_deliveries(spark, root)
+
+
 # ------------------------------------------------------------------ approximate answers
 
 def approx_distinct_buyers_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -566,6 +573,22 @@ def category_purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.category_purchase_sequences(purchases.category_purchases(_sold_lines(raw), raw.store_purchases))
 
 
+def seller_sales_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a seller's daily sales changed level."""
+    return sellers.seller_sales_changes(_fact(RawTables(spark, folder)))
+
+
+def seller_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers ranked by how strongly buyers move on to them."""
+    return sellers.seller_influence(_fact(RawTables(spark, folder)))
+
+
+def late_delivery_repeat_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Late orders paired with comparable ones delivered on time, and whether their buyers returned."""
+    raw = RawTables(spark, folder)
+    return effects.late_delivery_pairs(effects.comparable_orders(_clean(raw), raw.order_items, raw.customers, raw.store_purchases))
+
+
 # ------------------------------------------------------------------ models
 
 def buyer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
