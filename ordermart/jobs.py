@@ -567,10 +567,13 @@ def omnichannel_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.omnichannel_buyers(table_scan(spark, path))
 
 
+def _category_purchases(raw: RawTables) -> DataFrame:
+    return purchases.category_purchases(_sold_lines(raw), raw.store_purchases)
+
+
 def category_purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Sequences of categories that buyers follow over time."""
-    raw = RawTables(spark, folder)
-    return purchases.category_purchase_sequences(purchases.category_purchases(_sold_lines(raw), raw.store_purchases))
+    return purchases.category_purchase_sequences(_category_purchases(RawTables(spark, folder)))
 
 
 def seller_sales_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -610,7 +613,7 @@ def review_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted days from purchase to delivery."""
     raw = RawTables(spark, folder)
-    return models.delivery_days_model(_clean(raw), _fact(raw), raw.customers)
+    return models.delivery_days_model(_clean(raw), _fact(raw), raw.customers, raw.shipping_quotes)
 
 
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -620,4 +623,4 @@ def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Categories each buyer has not bought, recommended from similar buyers."""
-    return models.category_recommendations(_fact(RawTables(spark, folder)))
+    return models.category_recommendations(_category_purchases(RawTables(spark, folder)))

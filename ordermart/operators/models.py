@@ -210,10 +210,29 @@ def _usual_days(data: DataFrame, keys: list[str], name: str, weight: float = 20.
     return data.join(known, keys, "left").withColumn(name, mean).drop("_days", "_orders")
 
 
-def delivery_days_model(orders_clean: DataFrame, fact: DataFrame, customers: DataFrame) -> DataFrame:
+#: Service levels that carriers offer.
+SERVICES = ("express", "standard", "economy")
+
+
+def _route_inputs(quotes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per order, the length of the carrier's route and its root, for each service level in columns of their own.
+
+    Time grows with the route, faster at first and by the service chosen. A quote without
+    a known service or route counts for none."""
+    service, km = F.lower(F.trim("service_level")), F.col("route_km")
+    one = quotes.groupBy("order_id").agg(F.min(service).alias("service"), F.min(km).alias("route_km"))
+    found = {}
+    for level in SERVICES:
+        chosen = (F.col("service") == level) & F.col("route_km").isNotNull()
+        for name, value in (("chosen", F.lit(1.0)), ("km", F.col("route_km")), ("root_km", F.sqrt("route_km"))):
+            found[f"{level}_{name}"] = F.when(chosen, value).otherwise(0.0)
+    return one.select("order_id", *[value.alias(name) for name, value in found.items()]), list(found)
+
+
+def delivery_days_model(orders_clean: DataFrame, fact: DataFrame, customers: DataFrame, quotes: DataFrame) -> DataFrame:
     """Predicted days from purchase to delivery for delivered orders, from the
-    usual time of the seller and of the route between the two states, products,
-    freight and promised date. Returns the actual days beside the prediction so
+    carrier's service and route, the usual time of the seller and of the route between
+    the two states, products, freight and promised date. Returns the actual days beside the prediction so
     error can be measured on held-out orders.
 
     Half of the training orders give the usual times and the other half fit a
@@ -222,8 +241,10 @@ def delivery_days_model(orders_clean: DataFrame, fact: DataFrame, customers: Dat
     with no telling input at all the prediction is the mean."""
     feats, numeric = _order_features(delivered_orders(orders_clean), fact, customers)
     sellers = fact.groupBy("order_id").agg(F.min(F.struct("seller_id", "seller_state")).alias("s")).select("order_id", "s.*")
+    routes, route_inputs = _route_inputs(quotes)
     data = (
         feats.join(sellers, "order_id", "left")
+        .join(routes, "order_id", "left").fillna(0.0, route_inputs)
         .fillna("unknown", ["seller_id", "seller_state"])
         .withColumn("holdout", holdout_flag("order_id"))
         .withColumn("past", ~F.col("holdout") & (F.xxhash64("order_id") % 2 == 0))
@@ -231,7 +252,7 @@ def delivery_days_model(orders_clean: DataFrame, fact: DataFrame, customers: Dat
     )
     data = _usual_days(_usual_days(data, ["seller_id"], "seller_days"), ["seller_state", "state"], "route_days")
     inputs = [c for c in numeric if c not in ("actual_days", "delay_days", "late_flag", "handoff_days")]
-    inputs += ["seller_days", "route_days"]
+    inputs += ["seller_days", "route_days", *route_inputs]
     fitted = data.where(~F.col("holdout") & ~F.col("past"))
     spread, orders = fitted.agg(F.coalesce(F.stddev("actual_days"), F.lit(0.0)), F.count(F.lit(1))).first()
     chance = spread * math.sqrt(2 * math.log(len(inputs)) / max(orders, 1))
@@ -248,18 +269,19 @@ def delivery_days_model(orders_clean: DataFrame, fact: DataFrame, customers: Dat
 # ------------------------------------------------------------------ category recommendations
 
 
-def category_recommendations(fact: DataFrame, k: int = 5, weight: float = 20.0) -> DataFrame:
+def category_recommendations(purchases: DataFrame, k: int = 5, weight: float = 20.0) -> DataFrame:
     """Up to ``k`` categories per buyer that the buyer has not bought, ranked by
-    how likely buyers of the same categories are to buy them.
+    how likely buyers of the same categories are to buy them, from purchases (buyer, category)
+    anywhere; those without a buyer or category don't count.
 
     The likelihood of one category given another is drawn towards its overall
     share as if ``weight`` more buyers had bought by it, so rare pairs do not win
     by chance. Scores depend only on the set of categories bought: they are
     computed once per distinct set and joined to the buyers with that set."""
     buyers = (
-        fact.where(F.col("customer_unique_id").isNotNull())
-        .groupBy(F.col("customer_unique_id").alias("buyer_id"))
-        .agg(F.sort_array(F.collect_set(category_column())).alias("bought"))
+        purchases.where("buyer IS NOT NULL AND category IS NOT NULL")
+        .groupBy(F.col("buyer").alias("buyer_id"))
+        .agg(F.sort_array(F.collect_set("category")).alias("bought"))
         .checkpoint()
     )
     sets = buyers.groupBy("bought").agg(F.count(F.lit(1)).alias("buyers"))

@@ -21,6 +21,7 @@ from ordermart import jobs
 from ordermart.functions.columns import MILESTONES, valid_score_text
 from ordermart.operators import changes, facts, marts, models, reports
 from ordermart.operators.marts import category_column
+from ordermart.operators.purchases import category_purchases
 from ordermart.plans import incremental, refresh
 from ordermart.sources import runs
 from ordermart.sources.raw import RAW_SCHEMAS, RawTables
@@ -308,17 +309,17 @@ def _held_out_error(scored):
     return ((held[:, 0] - held[:, 1]) ** 2).sum() / ((held[:, 0] - mean) ** 2).sum()
 
 
-def test_delivery_days_follow_sellers_and_ignore_noise(spark):
-    """These orders' times depend on nothing that is known; a second set is made to depend on the seller."""
+def test_delivery_days_follow_routes_and_sellers(spark):
+    """Service and route explain most of the variance; a second set of times is made to depend on the seller alone."""
     folder = data_dir("sf0.01")
-    assert _held_out_error(jobs.delivery_days_model(spark, folder)) < 1.02
+    assert _held_out_error(jobs.delivery_days_model(spark, folder)) < 0.4
     raw = RawTables(spark, folder)
     fact = jobs.orders_consolidated(spark, folder)
     seller = fact.groupBy("order_id").agg(F.min("seller_id").alias("seller"))
     days = F.coalesce(F.xxhash64("seller") % 10, F.lit(0)) + 15
     orders = jobs.clean_orders(spark, folder).join(seller, "order_id", "left").withColumn(
         "order_delivered_customer_date", F.col("order_purchase_timestamp") + F.make_dt_interval(days.cast("int"))).drop("seller")
-    assert _held_out_error(models.delivery_days_model(orders, fact, raw.customers)) < 0.6
+    assert _held_out_error(models.delivery_days_model(orders, fact, raw.customers, raw.shipping_quotes.limit(0))) < 0.6
 
 
 def test_forecast_beats_repeating_the_last_week(spark):
@@ -358,8 +359,8 @@ def test_low_review_risk_model_beats_chance_on_held_out_orders(spark):
 
 def test_recommendations_exclude_bought_categories(spark, small):
     recs = jobs.category_recommendations(spark, small)
-    bought = jobs.orders_consolidated(spark, small).select(
-        F.col("customer_unique_id").alias("buyer_id"), category_column().alias("category")).distinct()
+    raw = RawTables(spark, small)
+    bought = category_purchases(jobs.orders_consolidated(spark, small), raw.store_purchases).withColumnRenamed("buyer", "buyer_id")
     assert recs.join(bought, ["buyer_id", "category"]).count() == 0
     assert recs.groupBy("buyer_id").count().where("count > 5").count() == 0
 
@@ -372,14 +373,32 @@ def test_recommendations_beat_popularity_where_tastes_differ(spark):
         bought = draw.sample(range(taste, taste + 10), 4)
         hidden[str(buyer)] = f"c{bought.pop()}"
         lines += [(str(buyer), f"c{category}") for category in bought]
-    fact = spark.createDataFrame(lines, "customer_unique_id string, product_category_name string")
-    hits = sum(hidden[r.buyer_id] == r.category for r in models.category_recommendations(fact).collect())
+    hits, plain = _recommended(spark, lines, hidden)
+    assert hits > 1.2 * plain
+
+
+def _recommended(spark, lines, hidden):
+    """Buyers whose hidden category is among their five recommendations, and among the five most popular ones they lack."""
+    found = models.category_recommendations(spark.createDataFrame(lines, "buyer string, category string")).collect()
     owned = defaultdict(set)
     for buyer, category in lines:
         owned[buyer].add(category)
     popular = [category for category, _ in Counter(category for _, category in lines).most_common()]
-    plain = sum(hidden[b] in [c for c in popular if c not in owned[b]][:5] for b in owned)
-    assert hits > 1.2 * plain
+    plain = sum(hidden[b] in [c for c in popular if c not in owned[b]][:5] for b in owned if b in hidden)
+    return sum(hidden.get(r.buyer_id) == r.category for r in found), plain
+
+
+def test_recommendations_beat_popularity_on_the_tables(spark):
+    """The category that a buyer took up last is hidden and asked for."""
+    folder = data_dir("sf0.01")
+    first = category_purchases(jobs.orders_consolidated(spark, folder), RawTables(spark, folder).store_purchases).groupBy("buyer", "category").agg(F.min("at").alias("at"))
+    taken_up = defaultdict(list)
+    for row in first.orderBy("at", "category").collect():
+        taken_up[row.buyer].append(row.category)
+    hidden = {buyer: categories[-1] for buyer, categories in taken_up.items() if len(categories) > 2}
+    lines = [(buyer, category) for buyer, categories in taken_up.items() for category in categories if hidden.get(buyer) != category]
+    hits, plain = _recommended(spark, lines, hidden)
+    assert hits > 1.2 * plain, (hits, plain, len(hidden))
 
 
 def test_stored_summary_equals_the_computed_one(spark, small):
