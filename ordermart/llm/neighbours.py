@@ -3,30 +3,36 @@
 Vectors lie in balanced posting lists, one for each of many centres; a vector near a
 boundary lies in several. A query finds the nearest centres by walking a graph that
 links each centre to those around it, and reads the lists whose centres are not much
-farther than the nearest one. With one more component that gives all vectors equal
-length, nearest means largest inner product.
+farther than the nearest one. With one more component that gives vectors equal length,
+nearest means largest inner product. As that component would drown out all others of
+short vectors, vectors of similar length have centres and a graph of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.tables import read_table, stored
 
-#: Vectors that the centres are fitted on, at most.
-MAX_SAMPLE = 40_000
-#: Sampled vectors for each centre, and the links of each centre in the graph.
-CENTRE_VECTORS, LINKS = 160, 24
+#: Vectors that the centres are fitted on, about, and the least from each band of lengths.
+MAX_SAMPLE, BAND_SAMPLE = 40_000, 1_000
+#: Each band ends where vectors are shorter than its longest one by this factor; the last one takes all shorter vectors.
+BAND_RATIO, LAST_BAND = 1.25, 12
+#: Vectors of one list, about, while the sample has at least `LEAST_SAMPLED` for each centre; lists of larger tables are longer.
+CENTRE_VECTORS, LEAST_SAMPLED = 160, 20
+#: Links of each centre in the graph, and the centres from which searches start.
+LINKS, ENTRIES = 24, 32
 #: A vector also joins lists whose centres are at most this much farther than its nearest one, up to `MAX_COPIES`.
 COPY_RATIO, MAX_COPIES = 1.05, 4
-#: Centres that a walk keeps in view, and how much farther than the nearest a searched one may be.
-WALK_CENTRES, SEARCH_RATIO = 96, 1.12
+#: How much farther than the nearest centre a searched one may be.
+SEARCH_RATIO = 1.12
 #: Vectors of one list, and queries that read it, that a task compares at a time, about; more are split.
 LIST_VECTORS = 20_000
 
@@ -57,16 +63,16 @@ def balanced_centres(points: np.ndarray, size: int = CENTRE_VECTORS) -> np.ndarr
 
 @dataclass(frozen=True)
 class CentreGraph:
-    """Centres and, for each, the places of its nearest other centres."""
+    """Centres of vectors that are at most ``longest`` long and, for each, the places of its nearest other centres."""
 
     centres: np.ndarray
     links: np.ndarray
     longest: float
 
     @classmethod
-    def build(cls, vectors: np.ndarray, longest: float) -> CentreGraph:
-        """A graph of the centres of sampled ``vectors``; ``longest`` is the length of the longest vector of all."""
-        centres = balanced_centres(lengthened(vectors, longest))
+    def build(cls, vectors: np.ndarray, longest: float, size: int = CENTRE_VECTORS) -> CentreGraph:
+        """A graph of the centres of sampled ``vectors``, with about ``size`` of them each."""
+        centres = balanced_centres(lengthened(vectors, longest), size)
         return cls(centres, np.argsort(_squares(centres, centres), axis=1, kind="stable")[:, 1 : LINKS + 1], longest)
 
     def lists(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
@@ -78,34 +84,26 @@ class CentreGraph:
         return (row[keep] for row, keep in zip(order, near, strict=True))
 
     def search(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """The lists to read for each query, found by a best-first walk over the graph for all queries at once."""
-        queries = np.column_stack([queries, np.zeros(len(queries))])
-        count, view = len(queries), min(WALK_CENTRES, len(self.centres))
-        rows = np.arange(count)
-        entries = np.linspace(0, len(self.centres) - 1, view).astype(np.int64)
-        seen = np.zeros((count, len(self.centres)), dtype=bool)
-        seen[:, entries] = True
-        places = np.tile(entries, (count, 1))
-        squares = _squares(queries, self.centres[entries])
-        walked = np.zeros((count, len(self.centres)), dtype=bool)
-        lengths = (self.centres**2).sum(1)
-        while True:
-            open_squares = np.where(walked[rows[:, None], places], np.inf, squares)
-            best = open_squares.argmin(1)
-            going = np.flatnonzero(np.isfinite(open_squares[rows, best]))
-            if not len(going) or not self.links.shape[1]:
-                break
-            at = places[going, best[going]]
-            walked[going, at] = True
-            near = self.links[at]
-            found = (queries[going] ** 2).sum(1)[:, None] - 2 * np.einsum("qd,qnd->qn", queries[going], self.centres[near]) + lengths[near]
-            found = np.where(seen[going[:, None], near], np.inf, np.maximum(0, found))
-            seen[going[:, None], near] = True
-            both, all_places = np.hstack([squares[going], found]), np.hstack([places[going], near])
-            kept = np.argpartition(both, view - 1, axis=1)[:, :view]
-            squares[going], places[going] = np.take_along_axis(both, kept, 1), np.take_along_axis(all_places, kept, 1)
-        near = squares <= SEARCH_RATIO**2 * squares.min(1)[:, None]
-        return (row[keep] for row, keep in zip(places, near, strict=True))
+        """The lists to read for each query: a best-first walk over the graph goes on until all centres near enough are passed.
+
+        A query's length changes no order, so queries are made as long as the vectors."""
+        queries = np.column_stack([queries * (self.longest / np.sqrt((queries**2).sum(1)))[:, None], np.zeros(len(queries))])
+        entries = np.unique(np.linspace(0, len(self.centres) - 1, ENTRIES).astype(np.int64))
+        squares = np.full((len(queries), len(self.centres)), np.inf)
+        squares[:, entries] = _squares(queries, self.centres[entries])
+        waiting, rows, lengths = squares.copy(), np.arange(len(queries)), (self.centres**2).sum(1)
+        while len(rows):
+            best = waiting[rows].argmin(1)
+            going = waiting[rows, best] <= SEARCH_RATIO**2 * squares[rows].min(1)
+            rows, best = rows[going], best[going]
+            waiting[rows, best] = np.inf
+            near = self.links[best]
+            place = rows[:, None], near
+            found = (queries[rows] ** 2).sum(1)[:, None] - 2 * np.einsum("qd,qnd->qn", queries[rows], self.centres[near]) + lengths[near]
+            new = np.isinf(squares[place])
+            waiting[place] = np.where(new, np.maximum(0, found), waiting[place])
+            squares[place] = np.where(new, np.maximum(0, found), squares[place])
+        return (np.flatnonzero(row <= SEARCH_RATIO**2 * row.min()) for row in squares)
 
 
 def lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -128,6 +126,18 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, own: np.n
             yield ids[close][best], exact[best]
 
 
+def _samples(banded: DataFrame, rows: int) -> Iterator[tuple[Row, float, np.ndarray]]:
+    """For each band of lengths: its number and longest vector, the share of it that was sampled, and the sample."""
+    bands = {row["band"]: row for row in banded.groupBy("band").agg(F.count("*").alias("rows"), F.max("length").alias("longest")).collect()}
+    rates = {number: min(1.0, max(MAX_SAMPLE / rows, BAND_SAMPLE / row["rows"])) for number, row in bands.items()}
+    rate = F.create_map(*[F.lit(part) for pair in rates.items() for part in pair])[F.col("band")]
+    chosen = banded.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * rate).orderBy("band", "vec_id").select("band", "embedding").toPandas()
+    for number in sorted(bands):
+        own = chosen["embedding"][chosen["band"] == number]
+        if len(own):
+            yield bands[number], rates[number], np.stack(own).astype(np.float64)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` vectors with the largest inner products found for each query: query_id, rank, vec_id, score.
 
@@ -146,26 +156,42 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     if common is None:
         return spark.createDataFrame([], result)
     right = F.size("embedding") == common["size"]
-    sample = sized.where(right).orderBy(F.xxhash64("vec_id"), "vec_id").limit(MAX_SAMPLE).select("embedding").toPandas()
-    graph = CentreGraph.build(np.stack(sample["embedding"]).astype(np.float64), common["longest"])
-
-    def listed(search: bool):
+    band = F.least(F.lit(LAST_BAND), F.floor(F.log(F.lit(common["longest"]) / F.col("length")) / math.log(BAND_RATIO))).cast("int")
+    banded = sized.where(right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"), "length", band.alias("band"))
+    graphs, first_list = {}, 0
+    for row, rate, sample in _samples(banded, common["rows"]):
+        size = max(LEAST_SAMPLED, int(CENTRE_VECTORS * rate))
+        graphs[row["band"]] = first_list, CentreGraph.build(sample, row["longest"], size)
+        first_list += len(graphs[row["band"]][1].centres)
+
+    def members(bands: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of vectors, and the lists that they lie in."""
+        for number in np.unique(bands):
+            first, graph = graphs[number]
+            places = np.flatnonzero(bands == number)
+            lists = list(graph.lists(vectors[places]))
+            yield np.repeat(places, [len(row) for row in lists]), first + np.concatenate(lists)
+
+    def readers(_: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of queries, and the lists that they read in each band."""
+        for first, graph in graphs.values():
+            lists = list(graph.search(queries))
+            yield np.repeat(np.arange(len(queries)), [len(row) for row in lists]), first + np.concatenate(lists)
+
+    def listed(choose: Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for begin in range(0, len(batch), 2_000):
-                    part = batch.iloc[begin : begin + 2_000]
-                    matrix = np.stack(part["embedding"]).astype(np.float64)
-                    lists = list((graph.search if search else graph.lists)(matrix))
-                    repeats = np.repeat(np.arange(len(part)), [len(row) for row in lists])
-                    yield part.iloc[repeats].assign(list=np.concatenate(lists))
+                for begin in range(0, len(batch), 1_000):
+                    part = batch.iloc[begin : begin + 1_000]
+                    for places, lists in choose(part["band"].to_numpy(), np.stack(part["embedding"]).astype(np.float64)):
+                        yield part[["vec_id", "embedding"]].iloc[places].assign(list=lists)
 
         return run
 
     schema = "vec_id long, embedding array<float>, list long"
-    known = sized.where(right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
-    postings = stored(known.mapInPandas(listed(False), schema))
-    asked = queries.where(usable & right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
-    asked = stored(asked.where(F.exists("embedding", lambda value: value != 0)).mapInPandas(listed(True), schema))
+    postings = stored(banded.select("vec_id", "embedding", "band").mapInPandas(listed(members), schema))
+    asked = queries.where(usable & right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"), F.lit(0).alias("band"))
+    asked = stored(asked.where(F.exists("embedding", lambda value: value != 0)).mapInPandas(listed(readers), schema))
 
     def splits(table: DataFrame) -> dict[int, int]:
         return {row["list"]: -(-row["count"] // LIST_VECTORS) for row in table.groupBy("list").count().collect()}  # one for each centre

@@ -155,6 +155,34 @@ def test_neighbours_reach_brute_force_recall(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+@pytest.mark.parametrize(("groups", "noise", "lengths"), [(150, 0.5, 0.5), (40, 0.2, 0.7), (150, 0.4, 0.0)])
+def test_index_finds_neighbours_of_any_length_and_reads_few_vectors(spark, monkeypatch, groups, noise, lengths):
+    """Clustered vectors whose lengths differ widely, moderately or not at all."""
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(groups, 32))[random.integers(0, groups, 20_000)] + noise * random.normal(size=(20_000, 32))
+    vectors = (vectors * np.exp(lengths * random.normal(size=(20_000, 1)))).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    compared = spark.sparkContext.accumulator(0)
+    nearest = neighbours.nearest
+
+    def counted(ids, vectors, queries, own, count):
+        compared.add(len(ids) * len(queries))
+        return nearest(ids, vectors, queries, own, count)
+
+    monkeypatch.setattr(neighbours, "nearest", counted)
+    found: dict[int, set[int]] = {}
+    for row in neighbours.nearest_neighbours(table, table.where("vec_id % 200 = 0"), 20).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    exact = vectors.astype(float)
+    hits = 0
+    for query in range(0, 20_000, 200):
+        scores = exact @ exact[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & found[query])
+    assert hits >= 0.95 * 20 * len(found) and len(found) == 100
+    assert 0 < compared.value <= 0.4 * 20_000 * 100, compared.value
+
+
 def test_neighbours_split_the_queries_of_a_long_list(spark, monkeypatch):
     vectors = np.random.default_rng(4).normal(size=(400, 8)).astype(np.float32)
     vectors[:200] = vectors[0]
