@@ -102,7 +102,9 @@ def with_proofs(leaves: DataFrame, key: str, group: str) -> DataFrame:
     """
     columns = [name for name in leaves.columns if name not in ("subroot", "root", "proof")]
     row = F.struct(*[F.col(f"`{name}`") for name in columns]).alias("row")
-    placed = stored(_placed(leaves.select(row, F.col(group).alias("group"), F.col(key).alias("key"), F.col("leaf").alias("digest")), "group", ["key", "digest"]))
+    # Stored first: finding the ranges reads all leaves once more, but not the records behind them.
+    digests = stored(leaves.select(row, F.col(group).alias("group"), F.col(key).alias("key"), F.col("leaf").alias("digest")))
+    placed = stored(_placed(digests, "group", ["key", "digest"]))
     runs, tops = _climb(placed.select("tree", "place", "digest", "width"))
     subroots = stored(_placed(tops.select(F.lit(0).alias("all"), F.col("tree").alias("own_tree"), F.col("top").alias("digest")), "all", ["own_tree"]))
     top_runs, root = _climb(subroots.select("tree", "place", "digest", "width"))

@@ -3,8 +3,8 @@
 Documents longer than a sequence are cut into full-length pieces after a shorter first
 one; everything else stays whole. Full pieces are sequences of their own. The others
 are dealt into groups of bounded size, placed best fit first, and improved by local
-search: pieces move or change places between sequences with room left (one for one, or
-one for two) whenever that raises the sum of squared fills, until sequences run empty.
+search: pieces move or change places between sequences with room left, so that the sum
+of squared fills rises until sequences run empty.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -121,52 +122,106 @@ def _best_fit(sizes: np.ndarray, limit: int) -> list[list[int]]:
     return sequences
 
 
-def _exchange(giver: list[int], taker: list[int], sizes: Sequence[int], room: int) -> bool:
-    """One change that fills ``taker`` further from the emptier ``giver``; false if there is none.
+class UnderfullSequences:
+    """Sequences with room left, whose pieces are found by size and change places until sequences are full or empty.
 
-    The most useful one is taken: moving a piece, or giving one or two for one.
+    The fullest sequence is filled up from emptier ones: by moving a piece to it, or by changing one for one, one
+    for two or two for one. Each change moves tokens to the fuller side and so raises the sum of squared fills.
     """
-    best, chosen = 0, None
-    singles = [(0, None), *[(sizes[item], item) for item in taker]]
-    for first, item in enumerate(giver):
-        groups = [(sizes[item], (item,)), *[(sizes[item] + sizes[other], (item, other)) for other in giver[first + 1 :]]]
-        for size, given in groups:
-            for returned, back in singles:
-                gain = size - returned
-                if best < gain <= room and (back is not None or len(given) == 1):
-                    best, chosen = gain, (given, back)
-    if chosen is None:
-        return False
-    given, back = chosen
-    for item in given:
-        giver.remove(item)
-    taker.extend(given)
-    if back is not None:
-        taker.remove(back)
-        giver.append(back)
-    return True
-
-
-def pack(sizes: np.ndarray, limit: int = SEQUENCE_TOKENS, neighbours: int = 64) -> list[list[int]]:
-    """Sequences of item places whose sizes sum to ``limit`` at most, as few as best fit and local search find.
-
-    The search empties the least filled sequence into up to ``neighbours`` of the
-    emptiest others at a time, and ends when a whole round changes nothing.
-    """
-    sequences = _best_fit(sizes, limit)
+
+    def __init__(self, sequences: list[list[int]], sizes: Sequence[int], limit: int):
+        self.sizes, self.limit = sizes, limit
+        self.sequences = {place: sequence for place, sequence in enumerate(sequences)}
+        self.fills = np.array([sum(sizes[item] for item in sequence) for sequence in sequences], dtype=np.int64)
+        self.holders: list[dict[int, int]] = [{} for _ in range(limit + 1)]  # by size: pieces and their sequences
+        self.known = np.zeros(limit + 1, dtype=np.int64)
+        for place, sequence in self.sequences.items():
+            for item in sequence:
+                self._offer(item, place)
+
+    def _offer(self, item: int, place: int) -> None:
+        self.holders[self.sizes[item]][item] = place
+        self.known[self.sizes[item]] += 1
+
+    def _withdraw(self, item: int) -> None:
+        del self.holders[self.sizes[item]][item]
+        self.known[self.sizes[item]] -= 1
+
+    def _largest(self, above: int, most: int) -> int:
+        """The largest size offered that is over ``above`` and at most ``most``; 0 if there is none."""
+        found = np.flatnonzero(self.known[above + 1 : min(most, self.limit) + 1])
+        return above + 1 + int(found[-1]) if len(found) else 0
+
+    def _change(self, own: list[int], room: int) -> tuple[tuple[int, ...], tuple[int, ...]] | None:
+        """Pieces to give and sizes to take that fill ``room`` best."""
+        best, chosen = 0, None
+        groups = [(), *[(item,) for item in own], *combinations(own, 2)]
+        for given in groups:
+            size = sum(self.sizes[item] for item in given)
+            taken = self._largest(size, size + room)
+            if taken - size > best:
+                best, chosen = taken - size, (given, (taken,))
+                if best == room:
+                    return chosen
+        for item in own:
+            whole, size = self.sizes[item] + room, self.sizes[item]
+            if whole > self.limit:
+                continue
+            pairs = np.flatnonzero((self.known[: whole + 1] > 0) & (self.known[: whole + 1][::-1] > 0))
+            pairs = pairs[(pairs >= size) & (2 * pairs > whole)]
+            if len(pairs):
+                return (item,), (int(pairs[-1]), whole - int(pairs[-1]))
+        return chosen
+
+    def _fill(self, target: int) -> None:
+        own = self.sequences.pop(target)
+        for item in own:
+            self._withdraw(item)
+        while self.fills[target] < self.limit:
+            change = self._change(own, self.limit - int(self.fills[target]))
+            if change is None:
+                break
+            given, taken = change
+            for number, size in enumerate(taken):
+                item, giver = min(self.holders[size].items(), key=lambda held: (self.fills[held[1]], held))
+                self._withdraw(item)
+                self.sequences[giver].remove(item)
+                own.append(item)
+                self.fills[giver] -= size
+                self.fills[target] += size
+                for back in given if number == 0 else ():
+                    own.remove(back)
+                    self.sequences[giver].append(back)
+                    self._offer(back, giver)
+                    self.fills[giver] += self.sizes[back]
+                    self.fills[target] -= self.sizes[back]
+        self.done.append(own)
+
+    def filled(self) -> list[list[int]]:
+        """All pieces in as few sequences as the search finds."""
+        self.done: list[list[int]] = []
+        waiting = self.fills.copy()
+        while self.sequences:
+            waiting[:] = np.where(waiting >= 0, self.fills, -1)
+            target = int(waiting.argmax())
+            waiting[target] = -1
+            if self.fills[target]:
+                self._fill(target)
+            else:
+                del self.sequences[target]
+        return self.done
+
+
+def pack(sizes: np.ndarray, limit: int = SEQUENCE_TOKENS) -> list[list[int]]:
+    """Sequences of item places whose sizes sum to ``limit`` at most, as few as best fit and local search find."""
     plain = sizes.tolist()
-    fills = [sum(plain[item] for item in sequence) for sequence in sequences]
-    fewest = -(-int(sizes.sum()) // limit)
-    changed = True
-    while changed and sum(map(bool, sequences)) > fewest:
-        changed = False
-        order = sorted((fill, place) for place, fill in enumerate(fills) if 0 < fill < limit)[: neighbours + 1]
-        for at, (_, giver) in enumerate(order):
-            for _, taker in order[at + 1 :]:
-                while sequences[giver] and fills[taker] >= fills[giver] and _exchange(sequences[giver], sequences[taker], plain, limit - fills[taker]):
-                    fills[giver], fills[taker] = (sum(plain[item] for item in sequences[place]) for place in (giver, taker))
-                    changed = True
-    return [sequence for sequence in sequences if sequence]
+    sequences = _best_fit(sizes, limit)
+    if len(sequences) <= -(-sum(plain) // limit):
+        return sequences
+    full = [sequence for sequence in sequences if sum(plain[item] for item in sequence) == limit]
+    others = [sequence for sequence in sequences if sum(plain[item] for item in sequence) < limit]
+    improved = full + UnderfullSequences(others, plain, limit).filled()
+    return min(sequences, improved, key=len)
 
 
 def pack_pieces(pieces: DataFrame, key: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -25,6 +25,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Words searched together, about, and the most that may share a key before it is made longer.
 INDEX_WORDS = 5_000
 MAX_SHARED = 10_000
+#: Groups of words that one task searches, about.
+TASK_BINS = 16
 
 
 def letter_runs(text: Column) -> Column:
@@ -105,7 +107,9 @@ def near_words(words: DataFrame) -> DataFrame:
         whole = (F.col("words") <= MAX_SHARED) | (F.col("end") - F.col("begin") <= 1)
         ready = together.where(whole)
         bins = ready.count() // INDEX_WORDS + 1
-        near = ready.groupBy(F.pmod("key", F.lit(bins)).alias("bin")).applyInArrow(_near_in_bin, "word string, near string, near_n long")
+        # A fixed number of tasks, as bins are small to move but long to search.
+        dealt = ready.withColumn("bin", F.pmod("key", F.lit(bins))).repartition(bins // TASK_BINS + 1, "bin")
+        near = dealt.groupBy("bin").applyInArrow(_near_in_bin, "word string, near string, near_n long")
         found = near if found is None else found.unionByName(near)
         keys = together.where(~whole).drop("key", "words")
         if keys.isEmpty():

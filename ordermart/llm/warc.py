@@ -28,14 +28,16 @@ LEAST_SHARED_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 #: Records closer than this are fetched together, up to this much at a time.
 GAP_BYTES, REQUEST_BYTES = 1 << 16, 1 << 23
-ROWS_OUT = 1_000
+#: Archived bytes that one task reads, at most about.
+TASK_BYTES = 1 << 27
 
 INDEX = "page_id long, url string, payload_digest string, record_type string, refers_to long, archive string, offset long, length long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
 def _storage(uri: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of an address; a plain path or ``file:/path`` is local."""
+    """File system and path of an address; a plain path or ``file:/path`` is local. Spark's names for S3 stand for it too."""
+    uri = re.sub(r"^s3[an]://", "s3://", uri)
     if re.match(r"^[A-Za-z][\w+.-]*://", uri):
         return fs.FileSystem.from_uri(uri)
     return fs.LocalFileSystem(), uri.removeprefix("file:")
@@ -156,7 +158,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     places = index.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInPandas(read, RECORDS)
+    # Index rows are small: the number of tasks must follow the bytes that they point to.
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
+    return places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInPandas(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import re
 import struct
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -65,6 +66,18 @@ def test_packed_pieces_hold_all_tokens_without_gaps(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
 
 
+def test_local_search_needs_fewer_sequences_than_best_fit():
+    """Without small pieces to fill gaps, changing places saves sequences; no piece is lost or split."""
+    random = np.random.default_rng(12)
+    for sizes in (random.integers(200, 600, 4000), np.clip(random.lognormal(5.8, 0.7, 6000), 150, 1023).astype(int)):
+        packed = packing.pack(sizes)
+        assert sorted(item for sequence in packed for item in sequence) == list(range(len(sizes)))
+        assert max(sizes[sequence].sum() for sequence in packed) <= 1024
+        plain, least = len(packing._best_fit(sizes, 1024)), -(-sizes.sum() // 1024)
+        assert least <= len(packed) < plain
+    assert packing.pack(np.array([], dtype=int)) == []
+
+
 def test_repeats_equal_brute_force(spark, copies):
     texts = {number: (text or "").encode() for number, text, *_ in copies}
     strings = Counter(data[at : at + 200] for data in texts.values() for at in range(len(data) - 199))
@@ -136,6 +149,11 @@ def test_archives_give_back_every_payload(spark, tmp_path):
         assert bytes(row.payload) == (b"" if number in copies else payload)
 
 
+def test_archives_have_spark_addresses(monkeypatch):
+    monkeypatch.setattr(warc.fs, "FileSystem", SimpleNamespace(from_uri=lambda uri: uri))
+    assert [warc._storage(f"{scheme}://bucket/folder") for scheme in ("s3a", "s3", "hdfs")] == ["s3://bucket/folder"] * 2 + ["hdfs://bucket/folder"]
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(1500, 16)).astype(np.float32)
