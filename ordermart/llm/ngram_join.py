@@ -53,12 +53,17 @@ def _ranges(parts: int):
                 owner = np.repeat(np.arange(len(sets)), [len(one) for one in sets.values()])
                 place = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 order = np.argsort(place, kind="stable")
-                ends = np.searchsorted(place[order], np.arange(parts + 1))
-                ids, short, owner = np.array(list(sets), dtype="<i8"), hashes[order].astype("<u4"), owner[order]
-                for part, (low, high) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-                    if high > low:
-                        present, counts = np.unique(owner[low:high], return_counts=True)
-                        yield pd.DataFrame({"part": [part], "sets": [ids[present].tobytes()], "counts": [counts.astype("<u4").tobytes()], "shingles": [short[low:high].tobytes()]})
+                place, owner, short = place[order], owner[order], hashes[order].astype("<u4").tobytes()
+                runs = np.flatnonzero((np.diff(place, prepend=place[0] + np.uint64(1)) != 0) | (np.diff(owner, prepend=-1) != 0))
+                ids = np.array(list(sets), dtype="<i8")[owner[runs]].tobytes()
+                counts = np.diff(runs, append=len(place)).astype("<u4").tobytes()
+                first = np.flatnonzero(np.diff(place[runs], prepend=place[0] + np.uint64(1)))  # runs with which a range begins
+                spans = list(zip(first.tolist(), [*first[1:].tolist(), len(runs)], strict=True))
+                starts = [*runs[first].tolist(), len(place)]
+                yield pd.DataFrame({
+                    "part": place[runs[first]].astype(np.int32), "sets": [ids[8 * low : 8 * high] for low, high in spans],
+                    "counts": [counts[4 * low : 4 * high] for low, high in spans], "shingles": [short[4 * low : 4 * high] for low, high in zip(starts[:-1], starts[1:], strict=True)],
+                })
 
     return run
 
@@ -77,9 +82,12 @@ def _alone(buckets: int):
         first = np.flatnonzero(np.diff(shingles, prepend=shingles[0] ^ np.uint32(1)))
         single = np.minimum.reduceat(owner, first) == np.maximum.reduceat(owner, first)
         alone = np.bincount(owner[first[single]], minlength=len(ids)).astype("<u4")
-        bucket = ids.view(np.uint64) % np.uint64(buckets)
-        chosen = [(alone > 0) & (bucket == one) for one in range(buckets)]
-        return pd.DataFrame({"bucket": range(buckets), "sets": [ids[one].tobytes() for one in chosen], "alone": [alone[one].tobytes() for one in chosen]})
+        ids, alone = ids[alone > 0], alone[alone > 0]
+        bucket = (ids.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        found, first = np.unique(bucket[order], return_index=True)
+        spans = [order[low:high] for low, high in zip(first, [*first[1:], len(order)], strict=True)]
+        return pd.DataFrame({"bucket": found, "sets": [ids[one].tobytes() for one in spans], "alone": [alone[one].tobytes() for one in spans]})
 
     return run
 
