@@ -33,8 +33,10 @@ LINKS, ENTRIES = 24, 32
 COPY_RATIO, MAX_COPIES = 1.05, 4
 #: How much farther than the nearest centre a searched one may be.
 SEARCH_RATIO = 1.12
-#: Vectors of one list, and queries that read it, that a task compares at a time, about; more are split.
+#: Vectors of neighbouring lists, and queries that read them, that a task compares, about; more are split.
 LIST_VECTORS = 20_000
+#: Tasks that lists are dealt to, at least.
+LEAST_TASKS = 16
 
 
 def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -193,35 +195,41 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     asked = queries.where(usable & right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"), F.lit(0).alias("band"))
     asked = stored(asked.where(F.exists("embedding", lambda value: value != 0)).mapInPandas(listed(readers), schema))
 
+    # Neighbouring lists share a task, which returns only the best of them all for each query.
+    tasks = max(LEAST_TASKS, postings.count() // LIST_VECTORS + 1)
+    task = F.floor(F.col("list") * tasks / first_list).alias("task")
+    postings, asked = postings.select("*", task), asked.select("*", task)
+
     def splits(table: DataFrame) -> dict[int, int]:
-        return {row["list"]: -(-row["count"] // LIST_VECTORS) for row in table.groupBy("list").count().collect()}  # one for each centre
+        return {row["task"]: -(-row["count"] // LIST_VECTORS) for row in table.groupBy("task").agg(F.count_distinct("vec_id").alias("count")).collect()}  # one for each task
 
     parts, blocks = splits(postings), splits(asked)
     sizes = [(number, parts[number], blocks[number]) for number in sorted(parts.keys() & blocks.keys())]
 
     def dealt(table: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
         """Each row in one split of its own table, for every split of the other one."""
-        counts = F.broadcast(spark.createDataFrame(sizes, "list long, parts long, blocks long"))
+        counts = F.broadcast(spark.createDataFrame(sizes, "task long, parts long, blocks long"))
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1))
-        return table.join(counts, "list").withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count)).withColumn(other, every)
+        return table.join(counts, "task").withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count)).withColumn(other, every)
 
     parted = dealt(postings, "part", "parts", "block", "blocks")
     asked = dealt(asked, "block", "blocks", "part", "parts")
 
     def compare(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if vectors.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-        vectors = vectors.drop_duplicates("vec_id")
-        matrix, wanted = (np.stack(rows["embedding"]).astype(np.float64) for rows in (vectors, queries))
-        own = queries["vec_id"].to_numpy()
-        found = list(nearest(vectors["vec_id"].to_numpy(), matrix, wanted, own, count))
-        return pd.DataFrame({
-            "query_id": np.repeat(own, [len(ids) for ids, _ in found]),
-            "vec_id": np.concatenate([ids for ids, _ in found]),
-            "score": np.concatenate([scores for _, scores in found]),
-        })
-
-    found = parted.groupBy("list", "part", "block").cogroup(asked.groupBy("list", "part", "block")).applyInPandas(compare, "query_id long, vec_id long, score double")
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})]
+        readers = dict(list(queries.groupby("list")))
+        for number, members in vectors.groupby("list"):
+            if number in readers:
+                members, own = members.drop_duplicates("vec_id"), readers[number]["vec_id"].to_numpy()
+                matrix, wanted = (np.stack(rows["embedding"]).astype(np.float64) for rows in (members, readers[number]))
+                near = list(nearest(members["vec_id"].to_numpy(), matrix, wanted, own, count))
+                found.append(pd.DataFrame({
+                    "query_id": np.repeat(own, [len(ids) for ids, _ in near]), "vec_id": np.concatenate([ids for ids, _ in near]), "score": np.concatenate([scores for _, scores in near]),
+                }))
+        ranked = pd.concat(found).drop_duplicates(["query_id", "vec_id"]).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return ranked.groupby("query_id").head(count)
+
+    found = parted.groupBy("task", "part", "block").cogroup(asked.groupBy("task", "part", "block")).applyInPandas(compare, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")
