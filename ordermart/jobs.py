@@ -13,10 +13,11 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.operators import approx, baskets, buyers, changes, clean, effects, facts, forecast, logistics, marts, models, purchases, quality, reports, sales, sellers
 from ordermart.operators import reviews as reviews_ops
-from ordermart.plans import incremental, refresh
+from ordermart.plans import incremental, privacy, refresh
 from ordermart.sources.raw import RawTables
 from ordermart.sources.tables import Warehouse, row_counts, shared_root, table_overwrite, table_scan
 from ordermart.streaming import feeds
@@ -411,6 +412,21 @@ def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.export_marts(spark, wh, f"{wh.root}/exports")
 
 
+def buyer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the layers, then erase the buyers whose id ends in 0 from all of them; rows per table before and after."""
+    wh = _warehouse(spark, folder, "erasure")
+    refresh.full_refresh(spark, refresh.raw_sources(spark, folder), wh)
+    return privacy.erase_buyers(spark, wh, RawTables(spark, folder).customers.where(F.col("customer_unique_id").endswith("0")))
+
+
+def seller_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored fact table and publish each seller's lines as a share of its own."""
+    wh = _warehouse(spark, folder, "layers")
+    refresh.bronze_ingest(refresh.raw_sources(spark, folder), wh)
+    refresh.silver_refresh(spark, wh)
+    return privacy.publish_seller_shares(spark, wh, f"{wh.root}/shares")
+
+
 def quarantine_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Store valid and quarantined payments; returns the stored quarantine."""
     wh = _warehouse(spark, folder, "quarantine")

@@ -66,6 +66,12 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet"):
         return None
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write to ``path`` has ended: Spark marks it then."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Current contents of a stored table."""
     return spark.read.format(fmt).load(path)
