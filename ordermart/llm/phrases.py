@@ -34,19 +34,13 @@ def _join(left: np.ndarray, right: np.ndarray, level: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Phrases:
-    """Phrases of several texts: their text, first and last string, and digests of core and whole phrase.
-
-    ``strings`` has the digest of the string that begins at each byte of ``starts_at``,
-    the texts' places in the joined bytes, onwards.
-    """
+    """Phrases of several texts: their text, first and last string, and digests of core and whole phrase."""
 
     text: np.ndarray
     first: np.ndarray
     last: np.ndarray
     core: np.ndarray
     whole: np.ndarray
-    strings: np.ndarray
-    starts_at: np.ndarray
 
 
 def parse(parts: Sequence[bytes]) -> Phrases:
@@ -57,7 +51,7 @@ def parse(parts: Sequence[bytes]) -> Phrases:
     count = len(data) - REPEAT_BYTES + 1
     none = np.zeros(0, dtype=np.int64)
     if count <= 0 or sizes.max() < REPEAT_BYTES:
-        return Phrases(none, none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(np.uint64), begins)
+        return Phrases(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
     by_size = {1: _BYTES[data]}
     for level, size in enumerate((1, 2, 4, 8, 16, 32, 64)):
         by_size[2 * size] = _join(by_size[size][:-size], by_size[size][size:], level)
@@ -81,4 +75,4 @@ def parse(parts: Sequence[bytes]) -> Phrases:
     last = np.flatnonzero(ends)
     whole = mix(_join(strings[first], strings[last], 11) + (last - first).astype(np.uint64))
     text = owner[first]
-    return Phrases(text, first - begins[text], last - begins[text], mix(cores[trigger[first]]), whole, strings, begins)
+    return Phrases(text, first - begins[text], last - begins[text], mix(cores[trigger[first]]), whole)

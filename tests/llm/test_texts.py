@@ -78,7 +78,10 @@ def test_local_search_needs_fewer_sequences_than_best_fit():
     assert packing.pack(np.array([], dtype=int)) == []
 
 
-def test_repeats_equal_brute_force(spark, copies):
+@pytest.mark.parametrize("crowd", [1_000, 1])
+def test_repeats_equal_brute_force(spark, copies, crowd, monkeypatch):
+    """Also where every shared core counts as crowded."""
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     texts = {number: (text or "").encode() for number, text, *_ in copies}
     strings = Counter(data[at : at + 200] for data in texts.values() for at in range(len(data) - 199))
     documents = spark.createDataFrame(copies, DOCUMENTS)
@@ -93,6 +96,21 @@ def test_repeats_equal_brute_force(spark, copies):
         assert found[number].text.encode() == bytes(np.frombuffer(data, dtype=np.uint8)[~gone])
 
 
+@pytest.mark.parametrize("crowd", [1_000, 1])
+def test_one_copy_of_repeats_stays(spark, crowd, monkeypatch):
+    """A passage in several texts, twice in one of them, stays once; other words all stay."""
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    passage = words(20, 70)
+    own = [words(21 + number, 60) for number in range(12)]
+    texts = [f"{own[number]} {passage} {own[number + 1]}" for number in range(0, 10, 2)] + [f"{passage} {own[10]} {passage} {own[11]}", None, "short"]
+    found = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), keep_first=True).collect()
+    left = {row.doc_id: row.text for row in found}
+    assert sum(text.count(passage) for text in left.values()) == 1
+    assert all(one[1:-1] in "\n".join(left.values()) for one in own) and left[6] == "" and left[7] == "short"
+    strings = Counter(text[at : at + 200] for text in left.values() for at in range(len(text) - 199))
+    assert max(strings.values()) == 1
+
+
 def test_similar_groups_equal_brute_force(spark, copies):
     sets = {}
     for number, text, *_ in copies:
