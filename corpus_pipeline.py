@@ -51,9 +51,9 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages that occur more than once out of the texts; documents without any text left go."""
+    """Keep one copy of each passage that occurs more than once; documents without any text left go."""
     others = F.struct(*[name for name in docs.columns if name != "text"]).alias("document")
-    left = without_repeats(docs.select("doc_id", "text", others)).where("n_removed = 0 OR trim(text) != ''")
+    left = without_repeats(docs.select("doc_id", "text", others), keep_first=True).where("n_removed = 0 OR trim(text) != ''")
     return left.select("text", "document.*").select(docs.columns)
 
 
