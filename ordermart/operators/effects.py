@@ -10,7 +10,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,8 +93,10 @@ def late_delivery_pairs(orders: DataFrame) -> DataFrame:
         return orders.sparkSession.createDataFrame([], schema)
     assembled = VectorAssembler(inputCols=[f"scaled_{name}" for name in TRAITS], outputCol="traits").transform(scaled)
     model = LogisticRegression(featuresCol="traits", labelCol="late").fit(assembled)
+    # Only the weights are used to score: the fitted model holds the session, which can't always be sent to executors.
+    odds = sum((F.col(f"scaled_{name}") * float(weight) for name, weight in zip(TRAITS, model.coefficients, strict=True)), F.lit(float(model.intercept)))
     # A tiny share that depends on the order alone keeps equal orders from gathering in one stratum.
-    likely = vector_to_array("rawPrediction")[1] + F.pmod(F.xxhash64("order_id"), F.lit(1_000_003)) * 1e-12
-    scored = model.transform(assembled).withColumn("likely", likely).drop("traits", "rawPrediction", "probability", "prediction").checkpoint()
+    likely = odds + F.pmod(F.xxhash64("order_id"), F.lit(1_000_003)) * 1e-12
+    scored = scaled.withColumn("likely", likely).checkpoint()
     levels = value_levels(scored, "likely", weight="late").select("likely", F.floor(F.col("before_weight") / STRATUM_ORDERS).alias("stratum"))
     return scored.join(levels, "likely").groupBy("stratum").applyInPandas(_paired, schema)

@@ -7,6 +7,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
@@ -119,6 +120,7 @@ def test_pairs_recover_a_planted_effect(spark):
     again = random.uniform(size=6000) < 0.4 + 0.5 * value - 0.3 * late
     rows = [(str(at), int(late[at]), float(at % 97), 9.0, float(value[at]), 0.0, bool(again[at])) for at in range(6000)]
     orders = spark.createDataFrame(rows, "order_id string, late int, purchased double, promised_days double, order_value double, earlier_purchases double, bought_again boolean")
+    spark.range(1).observe(Observation(), F.count("*")).collect()  # as every table write does; the session then can't be sent to executors
     pairs = effects.late_delivery_pairs(orders).toPandas()
     assert abs(pairs["late_bought_again"].mean() - pairs["on_time_bought_again"].mean() + 0.3) < 0.07
     assert effects.late_delivery_pairs(orders.where("late = 0")).count() == 0
