@@ -6,6 +6,10 @@ Among them, a partner must share one of the text's rarest shingles, which gives
 groups. Inside a group, each text is looked up in the inverted lists of its shingles: the
 short lists are merged and counted, and texts with enough hits are probed in the long
 ones by binary search, until the required overlap is reached or out of reach.
+
+A group too large for one task mostly consists of near copies of one text, its hub. Texts
+similar to the hub are linked with it first; they needn't be compared with each other then,
+only with the few that are left.
 """
 
 from __future__ import annotations
@@ -98,8 +102,10 @@ def _total(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"set_id": ids, "alone": np.bincount(place, np.frombuffer(b"".join(rows["alone"]), dtype="<u4"), len(ids)).astype(np.int64)})
 
 
-def similar_pairs(ids: Sequence[int], sets: Sequence[np.ndarray]) -> list[tuple[int, int]]:
-    """Links between similar sets of sorted hashes, enough to connect all that are connected."""
+def similar_pairs(ids: Sequence[int], sets: Sequence[np.ndarray], linked: Sequence[int] | None = None) -> list[tuple[int, int]]:
+    """Links between similar sets of sorted hashes, enough to connect all that are connected.
+
+    Sets with equal numbers in ``linked`` are connected already."""
     order = sorted(range(len(sets)), key=lambda place: len(sets[place]))
     sets = [sets[place] for place in order]
     sizes = np.array([len(one) for one in sets])
@@ -111,7 +117,7 @@ def similar_pairs(ids: Sequence[int], sets: Sequence[np.ndarray]) -> list[tuple[
     place = np.empty(len(ranked), dtype=np.int64)
     place[ranked] = np.arange(len(ranked))
     set_start = np.cumsum(sizes) - sizes
-    root = np.arange(len(sets))
+    root = np.arange(len(sets)) if linked is None else np.asarray(linked)[order]
     links = []
     for query, (one, size) in enumerate(zip(sets, sizes, strict=True)):
         ends = place[set_start[query] : set_start[query] + size]
@@ -127,7 +133,7 @@ def similar_pairs(ids: Sequence[int], sets: Sequence[np.ndarray]) -> list[tuple[
         spans = lengths[merged]
         entries = np.repeat(starts[merged] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
         others, hits = np.unique(listed[entries], return_counts=True)
-        fit = (hits >= needed - probed) & (4 * sizes[others] >= 3 * size)
+        fit = (hits >= needed - probed) & (4 * sizes[others] >= 3 * size) & (root[others] != root[query])
         others, hits = others[fit], hits[fit]
         probes = np.sort(one[long])
         best = np.argsort(-hits, kind="stable")
@@ -152,7 +158,7 @@ def _linked(rows: pd.DataFrame) -> pd.DataFrame:
     """Links within one group of candidates."""
     rows = rows.drop_duplicates("doc_id")
     sets = [np.sort(np.asarray(one, dtype=np.int64).view(np.uint64)) for one in rows["shingles"]]
-    return pd.DataFrame(similar_pairs(rows["doc_id"].tolist(), sets), columns=["a", "b"], dtype="int64")
+    return pd.DataFrame(similar_pairs(rows["doc_id"].tolist(), sets, rows["hub"].to_numpy()), columns=["a", "b"], dtype="int64")
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
@@ -166,6 +172,51 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return rarest.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
 
 
+def _hub_links(sets: DataFrame, large: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Links (a, b) between texts of large groups and their group's hub, where similar.
+
+    The hub is the text with which most others share a rare shingle. It meets every block
+    of its group separately, so that no task gets more than one block. ``large`` holds doc_id,
+    group and ``blocks``, the number of tasks that the group fills."""
+    followers = candidates.groupBy(F.col("b").alias("doc_id")).agg(F.count("*").alias("followers"))
+    best = F.max_by("doc_id", F.struct(F.coalesce("followers", F.lit(0)), "doc_id")).alias("hub")
+    hubs = large.join(followers, "doc_id", "left").groupBy("group", "blocks").agg(best)
+    hub_sets = hubs.join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+    dealt = hub_sets.select("group", "hub", "of_hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    texts = sets.join(large, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    overlap = F.size(F.array_intersect("shingles", "of_hub"))
+    near = 7 * overlap >= 3 * (F.size("shingles") + F.size("of_hub"))
+    return texts.select("doc_id", "shingles", "group", "block").join(dealt, ["group", "block"]).where(near & (F.col("doc_id") != F.col("hub"))).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+
+
+def _numbers(count: str) -> F.Column:
+    """The numbers from 0 to one less than the column ``count``; none if that is 0."""
+    return F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda number: number < F.col(count))
+
+
+def _large_group_tasks(large: DataFrame, near: DataFrame) -> DataFrame:
+    """Tasks in which every two texts of a large group meet, other than two that are linked with its hub.
+
+    Texts linked with the hub and open ones lie in blocks of their own; a task holds two blocks, one of them open."""
+    hubs = near.select(F.col("a").alias("doc_id"), F.col("b").alias("hub")).unionByName(near.select(F.col("b").alias("doc_id"), F.col("b").alias("hub")).distinct())
+    texts = large.join(hubs, "doc_id", "left")
+    closed = F.col("hub").isNotNull()
+
+    def blocks(chosen: F.Column) -> F.Column:
+        return F.ceil(F.coalesce(F.sum(F.when(chosen, F.col("n_shingles"))), F.lit(0)) / RANGE_SHINGLES)
+
+    texts = texts.join(texts.groupBy("group").agg(blocks(closed).alias("closed_blocks"), blocks(~closed).alias("open_blocks")), "group")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(closed, F.col("closed_blocks")).otherwise(F.col("open_blocks")))
+
+    def task(kind: str, one: F.Column, other: F.Column) -> F.Column:
+        return -1 - F.abs(F.xxhash64("group", F.lit(kind), one, other) % (1 << 60))
+
+    with_open = F.transform(_numbers("open_blocks"), lambda other: F.when(closed, task("closed", other, own)).otherwise(task("open", F.least(own, other), F.greatest(own, other))))
+    with_closed = F.when(closed, F.array().cast("array<bigint>")).otherwise(F.transform(_numbers("closed_blocks"), lambda other: task("closed", own, other)))
+    dealt = texts.withColumn("task", F.explode(F.concat(with_open, with_closed)))
+    return dealt.select("doc_id", F.coalesce("hub", "doc_id").alias("hub"), "task")
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """Every document's doc_id, ``n_shingles`` and ``component_id``: the smallest doc_id that links lead to.
 
@@ -192,19 +243,18 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         return ((one.view(np.int64),) for one in shingle_sets(texts))
 
     sets = stored(map_texts(documents.join(chosen, "doc_id"), "text", listed, "shingles array<long>"))
-    groups = connected_components(_candidates(sets))
+    candidates = stored(_candidates(sets))
+    groups = connected_components(candidates)
     group = F.coalesce("component", "doc_id")
-    sizes = sets.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("group", group)
-    weights = sizes.groupBy("group").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("sets")).where("sets > 1")
-    tasks = total // RANGE_SHINGLES + 1
-    # A group too large for one task is cut into blocks, and every pair of blocks meets in some task.
-    blocks = F.ceil(F.col("weight") / RANGE_SHINGLES)
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
-    task = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("group"), F.lit(tasks)))).otherwise(F.transform(met, lambda pair: -1 - F.abs(F.xxhash64("group", pair) % (1 << 60))))
-    dealt = sizes.join(weights.withColumn("blocks", blocks), "group").select("doc_id", F.explode(task).alias("task"))
+    sizes = sets.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", group.alias("group"))
+    blocks = F.ceil(F.sum("n_shingles") / RANGE_SHINGLES).alias("blocks")
+    placed = stored(sizes.join(sizes.groupBy("group").agg(blocks, F.count("*").alias("sets")).where("sets > 1"), "group").drop("sets"))
+    large = placed.where("blocks > 1")
+    near = stored(_hub_links(sets, large.select("doc_id", "group", "blocks"), candidates))
+    small = placed.where("blocks = 1").select("doc_id", F.col("doc_id").alias("hub"), F.pmod(F.xxhash64("group"), F.lit(parts)).alias("task"))
+    dealt = small.unionByName(_large_group_tasks(large, near))
     links = sets.select("doc_id", "shingles").join(dealt, "doc_id").groupBy("task").applyInPandas(_linked, "a long, b long")
-    components = connected_components(links)
+    components = connected_components(links.unionByName(near))
     classes = first.join(components, F.col("first_id") == F.col("node"), "left").select("set_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
     found = members.join(classes, ["set_id", "n_shingles"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -111,7 +111,14 @@ def test_one_copy_of_repeats_stays(spark, crowd, monkeypatch):
     assert max(strings.values()) == 1
 
 
-def test_similar_groups_equal_brute_force(spark, copies):
+@pytest.mark.parametrize("task_shingles", [ngram_join.RANGE_SHINGLES, 150])
+def test_similar_groups_equal_brute_force(spark, monkeypatch, copies, task_shingles):
+    """Also with tasks so small that groups are divided among them."""
+    monkeypatch.setattr(ngram_join, "RANGE_SHINGLES", task_shingles)
+    drifting = words(11, 120).split(" ")
+    for number in range(100, 120):  # each like the one before; the first and the last have little in common
+        drifting[6 * (number - 100)] = f"new{number}"
+        copies = [*copies, (number, " ".join(drifting), "en", None)]
     sets = {}
     for number, text, *_ in copies:
         own = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
