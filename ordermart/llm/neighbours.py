@@ -2,21 +2,24 @@
 
 Vectors lie in balanced posting lists, one for each of many centres; a vector near a
 boundary lies in several. A query finds the nearest centres by walking a graph that
-links each centre to those around it, and reads the lists whose centres are not much
-farther than the nearest one. With one more component that gives vectors equal length,
-nearest means largest inner product. As that component would drown out all others of
-short vectors, vectors of similar length have centres and a graph of their own.
+links each centre to those around it, and reads their lists. With one more component that
+gives vectors equal length, nearest means largest inner product. As that component would
+drown out all others of short vectors, vectors of similar length have centres and a graph
+of their own.
+
+How many lists a query must read depends on how the vectors lie. So some of the queries are
+first compared with all vectors, and as many lists are read as hold nearly all they found.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.tables import read_table, stored
@@ -31,8 +34,12 @@ CENTRE_VECTORS, LEAST_SAMPLED = 160, 20
 LINKS, ENTRIES = 24, 32
 #: A vector also joins lists whose centres are at most this much farther than its nearest one, up to `MAX_COPIES`.
 COPY_RATIO, MAX_COPIES = 1.05, 4
-#: How much farther than the nearest centre a searched one may be.
-SEARCH_RATIO = 1.12
+#: Queries that are compared with all vectors: one of `PROBED_EVERY`, within these bounds.
+LEAST_PROBES, MOST_PROBES, PROBED_EVERY = 16, 256, 10
+#: Share of what they find that the lists read must hold.
+FOUND_SHARE = 0.99
+#: Queries that walk a graph together.
+WALKERS = 128
 #: Vectors of neighbouring lists, and queries that read them, that a task compares, about; more are split.
 LIST_VECTORS = 20_000
 #: Tasks that lists are dealt to, at least.
@@ -65,7 +72,9 @@ def balanced_centres(points: np.ndarray, size: int = CENTRE_VECTORS) -> np.ndarr
 
 @dataclass(frozen=True)
 class CentreGraph:
-    """Centres of vectors that are at most ``longest`` long and, for each, the places of its nearest other centres."""
+    """Centres of vectors that are at most ``longest`` long and, for each, the places of its nearest other centres.
+
+    Each is also linked to the next one, so that a walk can reach them all."""
 
     centres: np.ndarray
     links: np.ndarray
@@ -75,7 +84,8 @@ class CentreGraph:
     def build(cls, vectors: np.ndarray, longest: float, size: int = CENTRE_VECTORS) -> CentreGraph:
         """A graph of the centres of sampled ``vectors``, with about ``size`` of them each."""
         centres = balanced_centres(lengthened(vectors, longest), size)
-        return cls(centres, np.argsort(_squares(centres, centres), axis=1, kind="stable")[:, 1 : LINKS + 1], longest)
+        near = np.argsort(_squares(centres, centres), axis=1, kind="stable")[:, 1 : LINKS + 1]
+        return cls(centres, np.column_stack([near, np.roll(np.arange(len(centres)), -1)]), longest)
 
     def lists(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """The lists that each vector belongs to."""
@@ -85,27 +95,47 @@ class CentreGraph:
         near = near <= COPY_RATIO**2 * near[:, :1]
         return (row[keep] for row, keep in zip(order, near, strict=True))
 
-    def search(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """The lists to read for each query: a best-first walk over the graph goes on until all centres near enough are passed.
-
-        A query's length changes no order, so queries are made as long as the vectors."""
-        queries = np.column_stack([queries * (self.longest / np.sqrt((queries**2).sum(1)))[:, None], np.zeros(len(queries))])
+    def _headed(self, queries: np.ndarray) -> np.ndarray:
+        """Queries as long as the longest vector, which changes no order."""
+        return np.column_stack([queries * (self.longest / np.sqrt((queries**2).sum(1)))[:, None], np.zeros(len(queries))])
+
+    def width(self, queries: np.ndarray, vectors: np.ndarray) -> int:
+        """Lists that each query must read so that `FOUND_SHARE` of them find the vector in the same place of ``vectors``."""
+        queries, own = np.unique(queries, axis=0, return_inverse=True)
+        places = np.argsort(np.argsort(_squares(self._headed(queries), self.centres), axis=1, kind="stable"), axis=1)
+        lists = list(self.lists(vectors))
+        width = 1 + int(np.quantile([places[query, held].min() for query, held in zip(own, lists, strict=True)], FOUND_SHARE, method="higher"))
+        while width < len(self.centres):
+            # The walk may miss some of the nearest centres.
+            read = list(self.search(queries, width))
+            if np.mean([np.isin(held, read[query]).any() for query, held in zip(own, lists, strict=True)]) >= FOUND_SHARE:
+                break
+            width = min(len(self.centres), width + 1 + width // 8)
+        return width
+
+    def search(self, queries: np.ndarray, width: int) -> Iterator[np.ndarray]:
+        """The ``width`` lists to read for each query: a walk over the graph goes on from the nearest centres found until it has passed them and as many more."""
+        passed = min(len(self.centres), 2 * width)
         entries = np.unique(np.linspace(0, len(self.centres) - 1, ENTRIES).astype(np.int64))
-        squares = np.full((len(queries), len(self.centres)), np.inf)
-        squares[:, entries] = _squares(queries, self.centres[entries])
-        waiting, rows, lengths = squares.copy(), np.arange(len(queries)), (self.centres**2).sum(1)
-        while len(rows):
-            best = waiting[rows].argmin(1)
-            going = waiting[rows, best] <= SEARCH_RATIO**2 * squares[rows].min(1)
-            rows, best = rows[going], best[going]
-            waiting[rows, best] = np.inf
-            near = self.links[best]
-            place = rows[:, None], near
-            found = (queries[rows] ** 2).sum(1)[:, None] - 2 * np.einsum("qd,qnd->qn", queries[rows], self.centres[near]) + lengths[near]
-            new = np.isinf(squares[place])
-            waiting[place] = np.where(new, np.maximum(0, found), waiting[place])
-            squares[place] = np.where(new, np.maximum(0, found), squares[place])
-        return (np.flatnonzero(row <= SEARCH_RATIO**2 * row.min()) for row in squares)
+        lengths = (self.centres**2).sum(1)
+        for begin in range(0, len(queries), WALKERS):
+            part = self._headed(queries[begin : begin + WALKERS])
+            squares = np.full((len(part), len(self.centres)), np.inf)
+            squares[:, entries] = _squares(part, self.centres[entries])
+            waiting = np.isfinite(squares)
+            while True:
+                limits = np.partition(squares, passed - 1, axis=1)[:, passed - 1 : passed]
+                rows, best = np.nonzero(waiting & (squares <= limits))
+                if not len(rows):
+                    break
+                waiting[rows, best] = False
+                reached = np.zeros_like(waiting)
+                reached[rows[:, None], self.links[best]] = True
+                rows, new = np.nonzero(reached & np.isinf(squares))
+                found = (part[rows] ** 2).sum(1) - 2 * np.einsum("nd,nd->n", part[rows], self.centres[new]) + lengths[new]
+                squares[rows, new] = np.maximum(0, found)
+                waiting[rows, new] = True
+            yield from np.argpartition(squares, width - 1, axis=1)[:, :width]
 
 
 def lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -140,6 +170,29 @@ def _samples(banded: DataFrame, rows: int) -> Iterator[tuple[Row, float, np.ndar
             yield bands[number], rates[number], np.stack(own).astype(np.float64)
 
 
+def _probed(banded: DataFrame, asked: DataFrame, count: int) -> pd.DataFrame:
+    """What some of the queries find among all vectors: ``place`` of the query, its ``query``, and the ``band`` and ``embedding`` found."""
+    probes = min(MOST_PROBES, max(LEAST_PROBES, asked.count() // PROBED_EVERY))
+    probes = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(probes).toPandas()
+    if probes.empty:
+        return pd.DataFrame({"query": [], "band": [], "embedding": []})
+    own, wanted = probes["vec_id"].to_numpy(), np.stack(probes["embedding"]).astype(np.float64)
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for begin in range(0, len(batch), LIST_VECTORS):
+                part = batch.iloc[begin : begin + LIST_VECTORS]
+                near = nearest(part["vec_id"].to_numpy(), np.stack(part["embedding"]).astype(np.float64), wanted, own, count)
+                for place, (found, scores) in enumerate(near):
+                    yield pd.DataFrame({"place": place, "vec_id": found, "score": scores})
+
+    first = Window.partitionBy("place").orderBy(F.desc("score"), "vec_id")
+    found = banded.select("vec_id", "embedding").mapInPandas(best, "place int, vec_id long, score double").distinct()
+    found = found.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= count)
+    rows = banded.join(F.broadcast(found.select("place", "vec_id")), "vec_id").select("place", "band", "embedding").toPandas()
+    return rows.assign(query=[wanted[place] for place in rows["place"]])
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` vectors with the largest inner products found for each query: query_id, rank, vec_id, score.
 
@@ -165,40 +218,45 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
         size = max(LEAST_SAMPLED, int(CENTRE_VECTORS * rate))
         graphs[row["band"]] = first_list, CentreGraph.build(sample, row["longest"], size)
         first_list += len(graphs[row["band"]][1].centres)
-
-    def members(bands: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places of vectors, and the lists that they lie in."""
-        for number in np.unique(bands):
-            first, graph = graphs[number]
-            places = np.flatnonzero(bands == number)
-            lists = list(graph.lists(vectors[places]))
-            yield np.repeat(places, [len(row) for row in lists]), first + np.concatenate(lists)
-
-    def readers(_: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places of queries, and the lists that they read in each band."""
-        for first, graph in graphs.values():
-            lists = list(graph.search(queries))
-            yield np.repeat(np.arange(len(queries)), [len(row) for row in lists]), first + np.concatenate(lists)
-
-    def listed(choose: Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for begin in range(0, len(batch), 1_000):
-                    part = batch.iloc[begin : begin + 1_000]
-                    for places, lists in choose(part["band"].to_numpy(), np.stack(part["embedding"]).astype(np.float64)):
-                        yield part[["vec_id", "embedding"]].iloc[places].assign(list=lists)
-
-        return run
-
-    schema = "vec_id long, embedding array<float>, list long"
-    postings = stored(banded.select("vec_id", "embedding", "band").mapInPandas(listed(members), schema))
     asked = queries.where(usable & right).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"), F.lit(0).alias("band"))
-    asked = stored(asked.where(F.exists("embedding", lambda value: value != 0)).mapInPandas(listed(readers), schema))
+    asked = asked.where(F.exists("embedding", lambda value: value != 0))
+    probed = {number: rows for number, rows in _probed(banded, asked, count).groupby("band")}
+    widths = {number: graphs[number][1].width(*(np.stack(rows[name]).astype(np.float64) for name in ("query", "embedding"))) for number, rows in probed.items()}
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+        for batch in batches:
+            for begin in range(0, len(batch), 1_000):
+                part = batch.iloc[begin : begin + 1_000]
+                yield part, np.stack(part["embedding"]).astype(np.float64)
+
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each vector once for every list that it lies in."""
+        for part, vectors in parts(batches):
+            bands = part["band"].to_numpy()
+            for number in np.unique(bands):
+                first, graph = graphs[number]
+                places = np.flatnonzero(bands == number)
+                lists = list(graph.lists(vectors[places]))
+                yield part[["vec_id", "embedding"]].iloc[np.repeat(places, [len(row) for row in lists])].assign(list=first + np.concatenate(lists))
+
+    def readers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each query once for every band of lengths, with the lists that it reads there."""
+        for part, vectors in parts(batches):
+            for number, (first, graph) in graphs.items():
+                yield part[["vec_id", "embedding"]].assign(lists=[first + row for row in graph.search(vectors, widths.get(number, 1))])
+
+    postings = stored(banded.select("vec_id", "embedding", "band").mapInPandas(members, "vec_id long, embedding array<float>, list long"))
+    asked = stored(asked.mapInPandas(readers, "vec_id long, embedding array<float>, lists array<long>"))
 
     # Neighbouring lists share a task, which returns only the best of them all for each query.
     tasks = max(LEAST_TASKS, postings.count() // LIST_VECTORS + 1)
-    task = F.floor(F.col("list") * tasks / first_list).alias("task")
-    postings, asked = postings.select("*", task), asked.select("*", task)
+
+    def task(number: Column) -> Column:
+        return F.floor(number * tasks / first_list)
+
+    postings = postings.withColumn("task", task(F.col("list")))
+    asked = asked.withColumn("task", F.explode(F.array_distinct(F.transform("lists", task))))
+    asked = asked.withColumn("lists", F.filter("lists", lambda number: task(number) == F.col("task")))
 
     def splits(table: DataFrame) -> dict[int, int]:
         return {row["task"]: -(-row["count"] // LIST_VECTORS) for row in table.groupBy("task").agg(F.count_distinct("vec_id").alias("count")).collect()}  # one for each task
@@ -217,11 +275,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
 
     def compare(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})]
-        readers = dict(list(queries.groupby("list")))
+        readers = queries.drop(columns="embedding").assign(place=np.arange(len(queries))).explode("lists").groupby("lists")["place"]
+        readers = {number: places.to_numpy() for number, places in readers}
         for number, members in vectors.groupby("list"):
             if number in readers:
-                members, own = members.drop_duplicates("vec_id"), readers[number]["vec_id"].to_numpy()
-                matrix, wanted = (np.stack(rows["embedding"]).astype(np.float64) for rows in (members, readers[number]))
+                members, asking = members.drop_duplicates("vec_id"), queries.iloc[readers[number]]
+                own = asking["vec_id"].to_numpy()
+                matrix, wanted = (np.stack(rows["embedding"]).astype(np.float64) for rows in (members, asking))
                 near = list(nearest(members["vec_id"].to_numpy(), matrix, wanted, own, count))
                 found.append(pd.DataFrame({
                     "query_id": np.repeat(own, [len(ids) for ids, _ in near]), "vec_id": np.concatenate([ids for ids, _ in near]), "score": np.concatenate([scores for _, scores in near]),

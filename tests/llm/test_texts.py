@@ -226,6 +226,20 @@ def test_index_finds_neighbours_of_any_length_and_reads_few_vectors(spark, monke
     assert 0 < compared.value <= 0.4 * 20_000 * 100, compared.value
 
 
+def test_neighbours_are_found_where_a_few_vectors_are_far_longer_or_lie_in_small_groups(spark):
+    random = np.random.default_rng(1)
+    heavy = random.standard_t(1.5, size=(6_000, 32))
+    small = random.normal(size=(1_000, 32))[np.arange(6_000) % 1_000] + 0.02 * random.normal(size=(6_000, 32))
+    for vectors in (heavy.astype(np.float32), small.astype(np.float32)):
+        table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+        found = {(row.query_id, row.vec_id) for row in neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect()}
+        exact = vectors.astype(float)
+        scores = exact[::20] @ exact.T
+        scores[np.arange(300), np.arange(0, 6_000, 20)] = -np.inf
+        hits = sum((20 * place, number) in found for place, row in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist()) for number in row)
+        assert hits >= 0.96 * 20 * 300
+
+
 def test_neighbours_split_the_queries_of_a_long_list(spark, monkeypatch):
     vectors = np.random.default_rng(4).normal(size=(400, 8)).astype(np.float32)
     vectors[:200] = vectors[0]
