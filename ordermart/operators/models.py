@@ -11,7 +11,10 @@ from __future__ import annotations
 import math
 import sys
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +22,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.columns import days_between, hours_between, line_revenue, valid_score_text
@@ -268,6 +271,10 @@ def delivery_days_model(orders_clean: DataFrame, fact: DataFrame, customers: Dat
 
 # ------------------------------------------------------------------ category recommendations
 
+#: Buyers that a task scores at a time.
+SCORED_BUYERS = 1_000
+
+
 
 def category_recommendations(purchases: DataFrame, k: int = 5, weight: float = 20.0) -> DataFrame:
     """Up to ``k`` categories per buyer that the buyer has not bought, ranked by
@@ -276,36 +283,45 @@ def category_recommendations(purchases: DataFrame, k: int = 5, weight: float = 2
 
     The likelihood of one category given another is drawn towards its overall
     share as if ``weight`` more buyers had bought by it, so rare pairs do not win
-    by chance. Scores depend only on the set of categories bought: they are
-    computed once per distinct set and joined to the buyers with that set."""
+    by chance. Only these likelihoods, one for each pair of categories, are brought
+    together; each task then scores its own buyers with them."""
     buyers = (
         purchases.where("buyer IS NOT NULL AND category IS NOT NULL")
         .groupBy(F.col("buyer").alias("buyer_id"))
         .agg(F.sort_array(F.collect_set("category")).alias("bought"))
         .checkpoint()
     )
-    sets = buyers.groupBy("bought").agg(F.count(F.lit(1)).alias("buyers"))
     both = (
-        sets.select("bought", "buyers", F.explode("bought").alias("given"))
-        .select("given", "buyers", F.explode("bought").alias("category"))
-        .groupBy("given", "category").agg(F.sum("buyers").alias("both"))
-        .checkpoint()
-    )
-    alone = both.where("given = category")
-    total = buyers.agg(F.count(F.lit(1))).scalar()
-    likely = (
-        both.where("given != category")
-        .join(alone.select("given", F.col("both").alias("of_given")), "given")
-        .join(alone.select("category", (F.col("both") / total).alias("share")), "category")
-        .select("given", "category", ((F.col("both") + weight * F.col("share")) / (F.col("of_given") + weight)).alias("likely"))
-    )
-    by_set = Window.partitionBy("bought").orderBy(F.desc("score"), "category")
-    best = (
-        sets.select("bought", F.explode("bought").alias("given"))
-        .join(likely, "given")
-        .where(~F.array_contains("bought", F.col("category")))
-        .groupBy("bought", "category").agg(F.sum("likely").alias("score"))
-        .withColumn("rank", F.row_number().over(by_set))
-        .where(F.col("rank") <= k)
+        buyers.select("bought", F.explode("bought").alias("given"))
+        .select("given", F.explode("bought").alias("category"))
+        .groupBy("given", "category").agg(F.count(F.lit(1)).alias("both"))
+        .toPandas()
     )
-    return buyers.join(best, "bought").select("buyer_id", "category", "score", "rank")
+    total = buyers.count()
+    categories = np.array(sorted(both["category"].unique()), dtype=object)
+    pairs = both.assign(given=np.searchsorted(categories, both["given"]), category=np.searchsorted(categories, both["category"])).sort_values(["given", "category"])
+    alone = pairs.loc[pairs["given"] == pairs["category"], "both"].to_numpy()
+    others = pairs[pairs["given"] != pairs["category"]]
+    given, other = others["given"].to_numpy(), others["category"].to_numpy()
+    likely = (others["both"].to_numpy() + weight * (alone[other] / max(total, 1))) / (alone[given] + weight)
+    begins = np.searchsorted(given, np.arange(len(categories) + 1))
+
+    def recommend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for begin in range(0, len(batch), SCORED_BUYERS):
+                part = batch.iloc[begin : begin + SCORED_BUYERS]
+                buyer = np.repeat(np.arange(len(part)), part["bought"].map(len))
+                bought = np.searchsorted(categories, np.concatenate(part["bought"].to_list()))
+                # All pairs of a bought category and another one, then one sum for each buyer and category.
+                sizes = begins[bought + 1] - begins[bought]
+                places = np.arange(sizes.sum()) + np.repeat(begins[bought] - np.cumsum(sizes) + sizes, sizes)
+                keys, own = np.unique(np.repeat(buyer, sizes) * len(categories) + other[places], return_inverse=True)
+                scores = np.bincount(own, likely[places], len(keys))
+                new = ~np.isin(keys, buyer * len(categories) + bought)
+                (rows, found), scores = np.divmod(keys[new], len(categories)), scores[new]
+                order = np.lexsort((found, -scores, rows))
+                rank = 1 + np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+                order, rank = order[rank <= k], rank[rank <= k]
+                yield pd.DataFrame({"buyer_id": part["buyer_id"].to_numpy()[rows[order]], "category": categories[found[order]], "score": scores[order], "rank": rank})
+
+    return buyers.mapInPandas(recommend, "buyer_id string, category string, score double, rank int")

@@ -403,3 +403,12 @@ def test_recommendations_beat_popularity_on_the_tables(spark):
 
 def test_stored_summary_equals_the_computed_one(spark, small):
     assert_same_rows(jobs.stored_executive_summary(spark, small), small, reports.EXECUTIVE_SUMMARY_SQL)
+
+
+def test_recommendations_are_scored_where_the_buyers_are(spark):
+    """Lists of categories are long: they are neither dealt again nor sorted to find the best."""
+    bought = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x")], "buyer string, category string")
+    found = models.category_recommendations(bought)
+    assert "Exchange" not in found._jdf.queryExecution().toString()
+    assert [(row.buyer_id, row.category, row.rank) for row in found.collect()] == [("b", "y", 1)]
+    assert models.category_recommendations(bought.limit(0)).count() == 0
