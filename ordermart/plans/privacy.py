@@ -74,10 +74,10 @@ def publish_seller_shares(spark: SparkSession, warehouse: Warehouse, path: str)
 
     Columns that identify buyers are left out. All shares are replaced, so a seller
     without lines has none. A large seller's lines are written by several tasks.
-    Returns lines, orders and revenue of each share."""
+    Returns lines, orders and revenue of each share, counted on the fact table: with many
+    sellers, to open every folder again would take longer than to write them."""
     fact = table_scan(spark, warehouse.path("silver", "orders_consolidated"), warehouse.fmt).drop(*BUYER_COLUMNS)
     spread = fact.withColumn("share", F.col("seller_id")).repartitionByRange("share", "order_id")
     table_overwrite(spread, path, warehouse.fmt, partition_by=["share"], allow_schema_change=True)
-    shares = spark.read.schema(spread.schema).format(warehouse.fmt).load(path)
-    return shares.groupBy("seller_id").agg(
+    return fact.groupBy("seller_id").agg(
         F.count("*").alias("row_count"), F.count_distinct("order_id").alias("orders"), F.coalesce(F.sum(line_revenue()), F.lit(0.0)).alias("revenue"))

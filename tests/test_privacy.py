@@ -59,3 +59,8 @@ def test_shares_hold_all_lines_and_no_buyers(spark, small):
     share = spark.read.parquet(f"{jobs.workspace(spark, small, 'layers')}/shares/share={seller}")
     assert share.count() == lines and share.where(F.col("seller_id") != seller).isEmpty()
     assert not set(share.columns) & set(privacy.BUYER_COLUMNS) and "customer_state" in share.columns
+
+
+def test_totals_of_shares_do_not_open_every_share(spark, small):
+    files = jobs.seller_shares(spark, small).inputFiles()
+    assert files and not any("/shares/" in name for name in files)
