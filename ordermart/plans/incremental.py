@@ -90,7 +90,9 @@ class CurrentTables:
 
     def _current_lines(self, rows: DataFrame, run: int) -> DataFrame:
         """Lines written when their order last changed; an order that isn't kept any more wrote none then."""
-        return rows.join(self.orders.read(run).select("order_id", "changed_in"), ["order_id", "changed_in"])
+        # Only newer versions of an order are ever stored, so its last run has the current one.
+        last = self.orders.rows(run).groupBy("order_id").agg(F.max("changed_in").alias("changed_in"))
+        return rows.join(last, ["order_id", "changed_in"])
 
     @staticmethod
     def _current_sums(mart: str, rows: DataFrame, run: int) -> DataFrame:
@@ -123,7 +125,8 @@ class CurrentTables:
         rows, landed = new.agg(F.count(F.lit(1)), F.max(F.unix_micros("landed_at"))).first()
         if rows:
             newest = _newest(new)
-            stored = _state_rows(self.orders.read(done), "old")
+            known = self.orders.rows(done).join(newest.select("order_id"), "order_id", "left_semi")
+            stored = _state_rows(self.orders.combine(known, done), "old")
             newer = _state_rows(newest, "new").join(stored, "order_id", "left").where("old IS NULL OR new > old")
             self._store(done + 1, newer.select("order_id", "new.*").select(*newest.columns), landed)
         return rows

@@ -35,14 +35,18 @@ class RunTable:
         """The rows that one run wrote."""
         return self.spark.read.parquet(f"{self.path}/changes/run={run}")
 
-    def read(self, until: int | None = None) -> DataFrame:
-        """Current rows after the last run, or after run ``until``."""
-        until = self.last if until is None else until
+    def rows(self, until: int) -> DataFrame:
+        """All rows from which the current ones after run ``until`` are made."""
         whole = max((run for run in self._complete("whole") if run < until), default=-1)
         folders = [f"{self.path}/changes/run={run}" for run in self._complete("changes") if whole < run <= until]
         if whole >= 0:
             folders.append(f"{self.path}/whole/run={whole}")
-        return self.combine(self.spark.read.parquet(*folders), until)
+        return self.spark.read.parquet(*folders)
+
+    def read(self, until: int | None = None) -> DataFrame:
+        """Current rows after the last run, or after run ``until``."""
+        until = self.last if until is None else until
+        return self.combine(self.rows(until), until)
 
     def write(self, run: int, rows: DataFrame) -> None:
         """Store the rows that ``run`` adds, in place of any it wrote before it was stopped."""

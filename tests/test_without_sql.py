@@ -412,3 +412,8 @@ def test_recommendations_are_scored_where_the_buyers_are(spark):
     assert "Exchange" not in found._jdf.queryExecution().toString()
     assert [(row.buyer_id, row.category, row.rank) for row in found.collect()] == [("b", "y", 1)]
     assert models.category_recommendations(bought.limit(0)).count() == 0
+
+
+def test_current_lines_need_two_columns_of_the_orders(spark, small):
+    plan = jobs.incremental_fact_refresh(spark, small)._jdf.queryExecution().toString()
+    assert "ReadSchema: struct<order_id:string,changed_in:int>" in plan
