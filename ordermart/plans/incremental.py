@@ -107,7 +107,10 @@ class CurrentTables:
             lines = mart_sums.with_review_stats(lines, self.reviews)
         self.lines.write(run, lines.withColumn("changed_in", F.lit(run)))
         new = self.lines.changes(run)
-        old = self.lines.read(run - 1).join(changed, "order_id", "left_semi") if run else new.limit(0)
+        old = new.limit(0)
+        if run and self.sums:
+            touched = self.lines.rows(run - 1).join(changed, "order_id", "left_semi")
+            old = self._current_lines(touched, run - 1).checkpoint()
         for name, table in self.sums.items():
             table.write(run, mart_sums.changed_sums(new, old, name))
         self.taken.write(run, self.spark.createDataFrame([(landed,)], "landed long").coalesce(1))

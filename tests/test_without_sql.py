@@ -417,3 +417,12 @@ def test_recommendations_are_scored_where_the_buyers_are(spark):
 def test_current_lines_need_two_columns_of_the_orders(spark, small):
     plan = jobs.incremental_fact_refresh(spark, small)._jdf.queryExecution().toString()
     assert "ReadSchema: struct<order_id:string,changed_in:int>" in plan
+
+
+def test_marts_combine_the_old_lines_of_changed_orders_once(spark, small, tmp_path, monkeypatch):
+    raw, combined = RawTables(spark, small), []
+    tables = incremental.CurrentTables(spark, str(tmp_path), raw.shop_orders, raw.order_items, raw.customers, raw.products, raw.sellers, raw.reviews)
+    combine = tables._current_lines
+    monkeypatch.setattr(tables, "_current_lines", lambda rows, run: combined.append(rows.count()) or combine(rows, run))
+    tables.refresh(raw.order_updates)
+    assert len(combined) == 1 and 0 < combined[0] < tables.lines.changes(0).count()
