@@ -84,11 +84,13 @@ def seller_influence(lines: DataFrame, precision: float = 1e-3) -> DataFrame:
     Sellers that no buyer moved on from pass their influence to all alike. Steps go on
     until every influence is within ``precision`` of the exact solution: each step
     shrinks the remaining error to `FOLLOWED` of it at most."""
-    sellers = lines.where("seller_id IS NOT NULL").select("seller_id").distinct().checkpoint()
+    # Lines are read several times below: their few columns are stored once.
+    lines = lines.where("seller_id IS NOT NULL").select("customer_unique_id", "order_purchase_timestamp", "seller_id").checkpoint()
+    sellers = lines.select("seller_id").distinct().checkpoint()
     count = sellers.count()
     if not count:
         return lines.sparkSession.createDataFrame([], "seller_id string, influence double, position bigint")
-    moves = seller_moves(lines)
+    moves = seller_moves(lines).checkpoint()
     shares = moves.join(moves.groupBy("origin").agg(F.sum("moves").alias("all_moves")), "origin").select("origin", "seller_id", (F.col("moves") / F.col("all_moves")).alias("share")).checkpoint()
     left = shares.select(F.col("origin").alias("seller_id")).distinct().withColumn("left", F.lit(True))
     sellers = sellers.join(left, "seller_id", "left").select("seller_id", F.coalesce("left", F.lit(False)).alias("left")).checkpoint()

@@ -151,3 +151,16 @@ def test_reviewed_deliveries_equal_the_batch_join_after_restarts(spark, tmp_path
 
 def test_reviewed_deliveries_of_whole_tables(spark, small):
     assert_same_rows(jobs.stream_reviewed_deliveries(spark, small), small, REVIEWED_DELIVERIES_SQL)
+
+
+def test_influence_reads_the_lines_once(spark, small):
+    lines = jobs.orders_consolidated(spark, small).select("customer_unique_id", "order_purchase_timestamp", "seller_id")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    sellers.seller_influence(lines.mapInPandas(counted, lines.schema).repartition(4)).count()
+    assert read.value == lines.count()
