@@ -124,6 +124,7 @@ def _order_features(orders: DataFrame, fact: DataFrame, customers: DataFrame) ->
         F.avg("product_weight_g").alias("mean_weight"),
         F.avg("product_photos_qty").alias("mean_photos"),
         F.max(F.col("seller_state") != F.col("customer_state")).cast("int").alias("cross_state"),
+        F.min(F.struct("seller_id", "seller_state")).alias("seller"),
     )
     located = orders.join(distinct_accounts(customers).select("customer_id", "customer_state"), "customer_id", "left")
     feats = located.join(lines, "order_id", "left").select(
@@ -135,9 +136,9 @@ def _order_features(orders: DataFrame, fact: DataFrame, customers: DataFrame) ->
         days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("actual_days"),
         hours_between("order_purchase_timestamp", "order_approved_at").alias("approve_hours"),
         days_between("order_approved_at", "order_delivered_carrier_date").alias("handoff_days"),
-        "n_lines", "n_sellers", "total_price", "total_freight", "mean_weight", "mean_photos", "cross_state",
+        "n_lines", "n_sellers", "total_price", "total_freight", "mean_weight", "mean_photos", "cross_state", "seller.*",
     )
-    numeric = [c for c in feats.columns if c not in ("order_id", "state")]
+    numeric = [c for c in feats.columns if c not in ("order_id", "state", "seller_id", "seller_state")]
     return feats.fillna(0.0, subset=numeric).fillna(0, subset=numeric), numeric
 
 
@@ -243,11 +244,9 @@ def delivery_days_model(orders_clean: DataFrame, fact: DataFrame, customers: Dat
     level that chance reaches: an input that tells nothing gets no weight, and
     with no telling input at all the prediction is the mean."""
     feats, numeric = _order_features(delivered_orders(orders_clean), fact, customers)
-    sellers = fact.groupBy("order_id").agg(F.min(F.struct("seller_id", "seller_state")).alias("s")).select("order_id", "s.*")
     routes, route_inputs = _route_inputs(quotes)
     data = (
-        feats.join(sellers, "order_id", "left")
-        .join(routes, "order_id", "left").fillna(0.0, route_inputs)
+        feats.join(routes, "order_id", "left").fillna(0.0, route_inputs)
         .fillna("unknown", ["seller_id", "seller_state"])
         .withColumn("holdout", holdout_flag("order_id"))
         .withColumn("past", ~F.col("holdout") & (F.xxhash64("order_id") % 2 == 0))
@@ -271,11 +270,11 @@ def delivery_days_model(orders_clean: DataFrame, fact: DataFrame, customers: Dat
 
 # ------------------------------------------------------------------ category recommendations
 
+
 #: Buyers that a task scores at a time.
 SCORED_BUYERS = 1_000
 
 
-
 def category_recommendations(purchases: DataFrame, k: int = 5, weight: float = 20.0) -> DataFrame:
     """Up to ``k`` categories per buyer that the buyer has not bought, ranked by
     how likely buyers of the same categories are to buy them, from purchases (buyer, category)

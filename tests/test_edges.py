@@ -9,9 +9,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators import clean, marts, reports
+from ordermart import jobs
+from ordermart.operators import clean, marts, models, reports
 from ordermart.sources.export import csv_export_file
-from ordermart.sources.raw import RAW_SCHEMAS
+from ordermart.sources.raw import RAW_SCHEMAS, RawTables
 from ordermart.sources.tables import SchemaChangeRefused, SelfOverwriteRefused, shared_root, table_overwrite, table_overwrite_schema
 
 
@@ -107,3 +108,16 @@ def test_export_quotes_and_keeps_spaces(spark):
     csv_export_file(df, folder, "t.csv")
     lines = open(os.path.join(folder.replace("file:", ""), "t.csv")).read().splitlines()
     assert lines == ["x,y,z", ' sao paulo ,"a ""b"", c",']
+
+
+def test_delivery_days_read_the_lines_once(spark, small):
+    raw, lines = RawTables(spark, small), jobs.orders_consolidated(spark, small)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    models.delivery_days_model(jobs.clean_orders(spark, small), lines.mapInPandas(counted, lines.schema), raw.customers, raw.shipping_quotes).count()
+    assert read.value == lines.count()
