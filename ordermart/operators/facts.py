@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.columns import packed_id, unpacked_id
 from ordermart.operators.clean import CLEAN_ORDERS_SQL, clean_orders
 
 
@@ -51,6 +52,7 @@ def orders_consolidated(
     customers: DataFrame,
     products: DataFrame,
     sellers: DataFrame,
+    lines_first: bool = False,
 ) -> DataFrame:
     """Order-line fact table: cleaned orders with lines, buyer, product and seller.
 
@@ -58,7 +60,14 @@ def orders_consolidated(
     deduplicated, so repeated rows in any input multiply lines. Spark chooses
     each join's algorithm: dimension sides that turn out small at run time are
     broadcast by adaptive execution, others are sort-merge joined, with skewed
-    key partitions (a seller or product holding a large share of lines) split."""
+    key partitions (a seller or product holding a large share of lines) split.
+
+    With ``lines_first``, lines get product and seller before they meet their order. The rows are
+    the same. That suits a build from all orders: lines are then sorted by product and seller while
+    they are narrow. For a few orders, it would work on many lines that drop out later."""
+    if lines_first:
+        lines = items.transform(join_products, products).transform(join_sellers, sellers)
+        return orders_clean.transform(join_items, lines).transform(join_customers, customers).select(*FACT_COLUMNS)
     return sold_lines(orders_clean, items, customers, products).transform(join_sellers, sellers)
 
 
@@ -67,6 +76,22 @@ def fact_from_sources(shop_orders, items, customers, products, sellers) -> DataF
     return orders_consolidated(clean_orders(shop_orders), items, customers, products, sellers)
 
 
+ID_COLUMNS = ("order_id", "customer_id", "product_id", "seller_id", "customer_unique_id")
+
+
+def _with_ids(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({name: change(name) for name in ID_COLUMNS if name in df.columns})
+
+
+def rebuilt_fact(shop_orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The fact table of all orders, with ids packed while rows move between tasks, as ids are most of a line.
+
+    An order's copies are compared by their customer's text, so that is packed after cleaning."""
+    orders = clean_orders(shop_orders.withColumn("order_id", packed_id("order_id"))).withColumn("customer_id", packed_id("customer_id"))
+    others = [_with_ids(df, packed_id) for df in (items, customers, products, sellers)]
+    return _with_ids(orders_consolidated(orders, *others, lines_first=True), unpacked_id)
+
+
 def payment_type_partials(payments: DataFrame) -> DataFrame:
     """Payments combined per (order, type): value, parts with a sequence number
     and rows. Partials of disjoint slices of payments can be combined again,
@@ -116,7 +141,8 @@ def payments_summary(payments: DataFrame) -> DataFrame:
     Rows are first combined per (order, type), so the list is built from a
     handful of (type, count) pairs per order; an order with a huge number of
     payment rows never holds them all in one aggregation buffer."""
-    return _summarize(payment_type_partials(payments))
+    packed = payments.withColumn("order_id", packed_id("order_id"))
+    return _summarize(payment_type_partials(packed)).withColumn("order_id", unpacked_id("order_id"))
 
 
 # Columns of the fact table, in order.

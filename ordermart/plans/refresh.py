@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import month_text
 from ordermart.operators import facts, marts, quality, reports
-from ordermart.operators.clean import clean_orders
 from ordermart.sources.export import csv_export_file
 from ordermart.sources.raw import BRONZE_NAMES, read_raw
 from ordermart.sources.tables import (
@@ -86,9 +85,7 @@ def silver_refresh(spark: SparkSession, warehouse: Warehouse) -> list[tuple[str,
     def b(name: str) -> DataFrame:
         return read_bronze(spark, warehouse, name)
 
-    fact = facts.orders_consolidated(
-        clean_orders(b("orders")), b("order_items"), b("customers"), b("products"), b("sellers")
-    )
+    fact = facts.rebuilt_fact(b("orders"), b("order_items"), b("customers"), b("products"), b("sellers"))
     counts = [("orders_consolidated", table_overwrite(fact, warehouse.path("silver", "orders_consolidated"), warehouse.fmt))]
     summary = facts.payments_summary(b("payments"))
     counts.append(("payments_summary", table_overwrite(summary, warehouse.path("silver", "payments_summary"), warehouse.fmt)))
