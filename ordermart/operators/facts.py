@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.columns import packed_id, unpacked_id
+from ordermart.functions.columns import packed_id, packed_time, unpacked_id, unpacked_time
 from ordermart.operators.clean import CLEAN_ORDERS_SQL, clean_orders
 
 
@@ -53,6 +53,7 @@ def orders_consolidated(
     products: DataFrame,
     sellers: DataFrame,
     lines_first: bool = False,
+    few_sellers: bool = False,
 ) -> DataFrame:
     """Order-line fact table: cleaned orders with lines, buyer, product and seller.
 
@@ -62,12 +63,20 @@ def orders_consolidated(
     broadcast by adaptive execution, others are sort-merge joined, with skewed
     key partitions (a seller or product holding a large share of lines) split.
 
-    With ``lines_first``, lines get product and seller before they meet their order. The rows are
-    the same. That suits a build from all orders: lines are then sorted by product and seller while
-    they are narrow. For a few orders, it would work on many lines that drop out later."""
+    With ``lines_first``, lines get product and seller, and orders their buyer, before the two meet.
+    The rows are the same, as cleaned orders have one row each. That suits a build from all orders:
+    lines are then sorted by product and seller while they are narrow, and of an order only its two
+    ids are sorted by customer. For a few orders, it would work on many lines that drop out later.
+    With ``few_sellers`` too, every task gets all sellers, and lines needn't be sorted by seller at all."""
     if lines_first:
-        lines = items.transform(join_products, products).transform(join_sellers, sellers)
-        return orders_clean.transform(join_items, lines).transform(join_customers, customers).select(*FACT_COLUMNS)
+        lines = items.transform(join_products, products)
+        if not few_sellers:
+            lines = lines.transform(join_sellers, sellers)
+        buyers = orders_clean.select("order_id", "customer_id").transform(join_customers, customers).drop("customer_id")
+        fact = orders_clean.join(buyers, "order_id").transform(join_items, lines)
+        if few_sellers:
+            fact = fact.transform(join_sellers, F.broadcast(sellers))
+        return fact.select(*FACT_COLUMNS)
     return sold_lines(orders_clean, items, customers, products).transform(join_sellers, sellers)
 
 
@@ -79,17 +88,20 @@ def fact_from_sources(shop_orders, items, customers, products, sellers) -> DataF
 ID_COLUMNS = ("order_id", "customer_id", "product_id", "seller_id", "customer_unique_id")
 
 
-def _with_ids(df: DataFrame, change) -> DataFrame:
+def with_ids(df: DataFrame, change) -> DataFrame:
+    """The table with ``change`` (:func:`packed_id` or :func:`unpacked_id`) made to each id column it has."""
     return df.withColumns({name: change(name) for name in ID_COLUMNS if name in df.columns})
 
 
-def rebuilt_fact(shop_orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """The fact table of all orders, with ids packed while rows move between tasks, as ids are most of a line.
+def rebuilt_fact(shop_orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame, few_sellers: bool = False) -> DataFrame:
+    """The fact table of all orders, with ids and shipping limits packed while rows move between tasks, as they are most of a line.
 
     An order's copies are compared by their customer's text, so that is packed after cleaning."""
     orders = clean_orders(shop_orders.withColumn("order_id", packed_id("order_id"))).withColumn("customer_id", packed_id("customer_id"))
-    others = [_with_ids(df, packed_id) for df in (items, customers, products, sellers)]
-    return _with_ids(orders_consolidated(orders, *others, lines_first=True), unpacked_id)
+    items = items.withColumn("shipping_limit_date", packed_time("shipping_limit_date"))
+    others = [with_ids(df, packed_id) for df in (items, customers, products, sellers)]
+    fact = orders_consolidated(orders, *others, lines_first=True, few_sellers=few_sellers)
+    return with_ids(fact, unpacked_id).withColumn("shipping_limit_date", unpacked_time("shipping_limit_date"))
 
 
 def payment_type_partials(payments: DataFrame) -> DataFrame:

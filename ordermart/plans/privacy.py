@@ -14,19 +14,43 @@ from ordermart.sources.tables import Warehouse, is_complete, table_overwrite, ta
 BUYER_COLUMNS = ("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city")
 
 
+#: How many marks ids are hashed to. Every task holds the marks of all erased ids, so this bounds its memory.
+MARKS = 1 << 24
+
+
 class ErasureIncomplete(RuntimeError):
     """A stored table still holds an erased buyer, account or order."""
 
 
-def _replace_with_rest(spark: SparkSession, warehouse: Warehouse, name: str, erased: DataFrame, key: str) -> None:
-    """Remove the rows of a bronze table whose ``key`` is in ``erased``.
+def _marked(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    """Rows whose ``key`` shares its mark with one of ``ids`` (``left_semi``) or with none (``left_anti``)."""
+    mark = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    marks = ids.select(mark.alias("_mark")).distinct()
+    return rows.withColumn("_mark", mark).join(F.broadcast(marks), "_mark", how).drop("_mark")
+
+
+def rows_with(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is in ``ids``. Only rows that share a mark with an id move between tasks."""
+    return _marked(rows, ids, key, "left_semi").join(ids, key, "left_semi").select(*rows.columns)
+
+
+def rows_without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` isn't in ``ids``, NULL included. Those that share no mark with an id stay where they are read."""
+    doubtful = _marked(rows, ids, key, "left_semi").join(ids, key, "left_anti").select(*rows.columns)
+    return _marked(rows, ids, key, "left_anti").unionByName(doubtful)
+
+
+def _replace_with_rest(spark: SparkSession, warehouse: Warehouse, name: str, **erased: DataFrame) -> None:
+    """Remove the rows of a bronze table that hold an erased id in one of the columns named.
 
     The remaining rows are first stored aside. A table that isn't complete was being
     replaced when an earlier erasure stopped; what that one had stored aside is then the table."""
     path, aside = warehouse.path("bronze", name), f"{warehouse.root}/remaining/{name}"
     if is_complete(spark, path):
-        rest = table_scan(spark, path, warehouse.fmt).join(erased, key, "left_anti")
-        table_overwrite(rest.select(*table_scan(spark, path, warehouse.fmt).columns), aside, warehouse.fmt)
+        rest = table_scan(spark, path, warehouse.fmt)
+        for key, ids in erased.items():
+            rest = rows_without(rest, ids, key)
+        table_overwrite(rest, aside, warehouse.fmt)
     table_overwrite(table_scan(spark, aside, warehouse.fmt), path, warehouse.fmt)
 
 
@@ -49,13 +73,13 @@ def erase_buyers(spark: SparkSession, warehouse: Warehouse, buyers: DataFrame) -
         return table_scan(spark, path if is_complete(spark, path) else f"{warehouse.root}/remaining/{name}", warehouse.fmt)
 
     buyers = buyers.select("customer_unique_id").dropna().distinct().checkpoint()
-    accounts = bronze("customers").join(buyers, "customer_unique_id").select("customer_id").dropna().distinct().checkpoint()
-    orders = bronze("orders").join(accounts, "customer_id").select("order_id").dropna().distinct().checkpoint()
-    for name in ("order_items", "payments", "reviews", "orders"):
-        _replace_with_rest(spark, warehouse, name, orders, "order_id")
+    accounts = rows_with(bronze("customers"), buyers, "customer_unique_id").select("customer_id").dropna().distinct().checkpoint()
+    orders = rows_with(bronze("orders"), accounts, "customer_id").select("order_id").dropna().distinct().checkpoint()
+    for name in ("order_items", "payments", "reviews"):
+        _replace_with_rest(spark, warehouse, name, order_id=orders)
     # Orders without an id are only known by their account.
-    _replace_with_rest(spark, warehouse, "orders", accounts, "customer_id")
-    _replace_with_rest(spark, warehouse, "customers", buyers, "customer_unique_id")
+    _replace_with_rest(spark, warehouse, "orders", order_id=orders, customer_id=accounts)
+    _replace_with_rest(spark, warehouse, "customers", customer_unique_id=buyers)
     refresh.silver_refresh(spark, warehouse)
     refresh.gold_refresh(spark, warehouse)
     after = _sizes(spark, warehouse)
@@ -64,7 +88,7 @@ def erase_buyers(spark: SparkSession, warehouse: Warehouse, buyers: DataFrame) -
         stored = table_scan(spark, warehouse.path(*table), warehouse.fmt)
         keys = {"customer_id": buyers.withColumnRenamed("customer_unique_id", "customer_id")} if table == ("gold", "customer_summary") else erased
         for key in keys.keys() & set(stored.columns):
-            if not stored.join(keys[key], key, "left_semi").isEmpty():
+            if not rows_with(stored, keys[key], key).isEmpty():
                 raise ErasureIncomplete(f"{'.'.join(table)} still holds an erased {key}")
     return spark.createDataFrame([(*table, before[table], after[table]) for table in after], "layer string, table_name string, rows_before bigint, rows_after bigint")
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.columns import month_text
+from ordermart.functions.columns import month_text, packed_id, unpacked_id
 from ordermart.operators import facts, marts, quality, reports
 from ordermart.sources.export import csv_export_file
 from ordermart.sources.raw import BRONZE_NAMES, read_raw
@@ -28,6 +28,9 @@ from ordermart.sources.tables import (
 SILVER_TABLES = ("orders_consolidated", "payments_summary")
 GOLD_TABLES = ("customer_summary", "product_summary", "seller_summary")
 
+# Up to so many sellers (some 50 MB) are given to every task, which saves sorting all order lines by seller.
+FEW_SELLERS = 500_000
+
 # File name of each mart's CSV export.
 EXPORT_FILES = {
     "customer_summary": "gold_customer_summary_export.csv",
@@ -85,7 +88,8 @@ def silver_refresh(spark: SparkSession, warehouse: Warehouse) -> list[tuple[str,
     def b(name: str) -> DataFrame:
         return read_bronze(spark, warehouse, name)
 
-    fact = facts.rebuilt_fact(b("orders"), b("order_items"), b("customers"), b("products"), b("sellers"))
+    few_sellers = b("sellers").count() <= FEW_SELLERS
+    fact = facts.rebuilt_fact(b("orders"), b("order_items"), b("customers"), b("products"), b("sellers"), few_sellers)
     counts = [("orders_consolidated", table_overwrite(fact, warehouse.path("silver", "orders_consolidated"), warehouse.fmt))]
     summary = facts.payments_summary(b("payments"))
     counts.append(("payments_summary", table_overwrite(summary, warehouse.path("silver", "payments_summary"), warehouse.fmt)))
@@ -94,16 +98,20 @@ def silver_refresh(spark: SparkSession, warehouse: Warehouse) -> list[tuple[str,
 
 def gold_refresh(spark: SparkSession, warehouse: Warehouse) -> list[tuple[str, int]]:
     """Rebuild and store the three marts from the stored fact table and the
-    bronze reviews. Only the customer mart may change its stored schema."""
-    fact = table_scan(spark, warehouse.path("silver", "orders_consolidated"), warehouse.fmt)
-    reviews = read_bronze(spark, warehouse, "reviews")
+    bronze reviews. Only the customer mart may change its stored schema.
+
+    Ids are packed while rows move between tasks, as they are most of what the marts read."""
+    fact = facts.with_ids(table_scan(spark, warehouse.path("silver", "orders_consolidated"), warehouse.fmt), packed_id)
+    reviews = facts.with_ids(read_bronze(spark, warehouse, "reviews"), packed_id)
+    customers, sellers = (facts.with_ids(mart(fact, reviews), unpacked_id) for mart in (marts.customer_summary, marts.seller_summary))
+
     def path(name: str) -> str:
         return warehouse.path("gold", name)
 
     return [
-        ("customer_summary", table_overwrite_schema(marts.customer_summary(fact, reviews), path("customer_summary"), warehouse.fmt)),
+        ("customer_summary", table_overwrite_schema(customers, path("customer_summary"), warehouse.fmt)),
         ("product_summary", table_overwrite(marts.product_summary(fact), path("product_summary"), warehouse.fmt)),
-        ("seller_summary", table_overwrite(marts.seller_summary(fact, reviews), path("seller_summary"), warehouse.fmt)),
+        ("seller_summary", table_overwrite(sellers, path("seller_summary"), warehouse.fmt)),
     ]
 
 

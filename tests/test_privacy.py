@@ -51,6 +51,18 @@ def test_erasure_is_completed_after_a_stop(spark, tmp_path, monkeypatch, scale):
     assert again == {table: (after, after) for table, (_, after) in report.items()}
 
 
+def test_rows_that_stay_are_not_sorted_by_what_is_erased(spark, tmp_path, monkeypatch):
+    rows = [(f"{n % 500}" if n % 7 else None, n) for n in range(5000)]
+    spark.createDataFrame(rows, "id string, n int").write.parquet(f"{tmp_path}/table")
+    table, ids = spark.read.parquet(f"{tmp_path}/table"), spark.createDataFrame([("3",), ("44",), ("none",)], "id string")
+    joins = privacy.rows_without(table, ids, "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert joins.count("rightHint=(strategy=broadcast)") == 2
+    for marks in (privacy.MARKS, 1, 5):  # with few marks, ids that stay share one with an erased id
+        monkeypatch.setattr(privacy, "MARKS", marks)
+        assert rows_of(privacy.rows_without(table, ids, "id")) == rows_of(table.where("id IS NULL OR id NOT IN ('3', '44')"))
+        assert rows_of(privacy.rows_with(table, ids, "id")) == rows_of(table.where("id IN ('3', '44')"))
+
+
 def test_shares_hold_all_lines_and_no_buyers(spark, small):
     found = rows_of(jobs.seller_shares(spark, small))
     want = duck(small).execute(f"SELECT seller_id, count(*), count(DISTINCT order_id), coalesce(sum(price + freight_value), 0) FROM ({ORDERS_CONSOLIDATED_SQL}) GROUP BY 1 ORDER BY 1").fetchall()

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir, rows_of
-from ordermart.functions.columns import packed_id, unpacked_id
+from ordermart.functions.columns import packed_id, packed_time, unpacked_id, unpacked_time
 from ordermart.operators import facts
 from ordermart.plans import refresh
 from ordermart.sources.raw import RawTables
@@ -27,12 +27,23 @@ def test_packed_ids_stay_different_and_read_back(spark):
     assert len(rows[0].packed) == 16
 
 
+# Made up for the test: a time as the shop writes it, and texts that are close to one.
+TIMES = ["2018-01-22 14:09:53", "2018-01-22 14:09:53\n", "2018-01-22T14:09:53", "2018-01-22", "9999-99-99 99:99:99", "20180122140953", "", "é", "\x00" * 7, None]
+
+
+def test_packed_times_read_back(spark):
+    times = spark.createDataFrame([(one,) for one in TIMES], "time string").withColumn("packed", packed_time("time"))
+    rows = times.withColumn("text", unpacked_time("packed")).collect()
+    assert [row.text for row in rows] == TIMES and len(rows[0].packed) == 7
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_rebuilt_fact_holds_the_same_lines(spark, scale):
     raw = RawTables(spark, data_dir(scale))
     sources = [raw[name] for name in SOURCES]
     rebuilt, plain = facts.rebuilt_fact(*sources), facts.fact_from_sources(*sources)
     assert rebuilt.dtypes == plain.dtypes and rows_of(rebuilt) == rows_of(plain)
+    assert rows_of(facts.rebuilt_fact(*sources, few_sellers=True)) == rows_of(plain)
 
 
 def test_lines_meet_products_while_they_are_narrow(spark, small, tmp_path, monkeypatch):
